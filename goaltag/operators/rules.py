@@ -52,10 +52,13 @@ def _compile_batches(opts: MatchOptions):
                     rows.extend(tree_rows(rule_id, field, tree))
                 except RuleError as err:
                     rows.append({"rule_id": rule_id, "error": str(err)})
-            out = pd.DataFrame(rows, columns=[c.split()[0] for c in NODE_SCHEMA.split(", ")])
+            cols = [c.split()[0] for c in NODE_SCHEMA.split(", ")]
+            out = pd.DataFrame(rows, columns=cols)
             for col in ("node_id", "parent_id", "dist", "depth", "child_idx", "n_children"):
                 out[col] = out[col].astype("Int64")
-            out["need_span"] = out["need_span"].astype("boolean")
+            for col in ("kind", "value", "field", "error"):
+                out[col] = out[col].astype(object).where(out[col].notna(), None)
+            out["need_span"] = out["need_span"].astype(object).where(out["need_span"].notna(), None)
             yield out
 
     return run

@@ -119,8 +119,8 @@ def hits_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 def untagged_patents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patent rows that no rule matches, all four columns as read."""
     docs, rules = load_inputs(spark, data_dir)
-    tagged_keys = document_hits(docs, rules).select("doc_key")
-    return (docs.join(tagged_keys, "doc_key", "left_anti")
+    tagged_keys = document_hits(docs, rules).select("doc_key").distinct().cache()
+    return (docs.join(broadcast_if_small(tagged_keys), "doc_key", "left_anti")
             .select("publication_number", "title", "abstract", "filing_year"))
 
 
