@@ -54,7 +54,8 @@ def _pieces(token: Column, length: int) -> Column:
 def expand_wildcards(vocabulary: DataFrame, patterns: DataFrame) -> DataFrame:
     """Join distinct words ``(field, token)`` to wildcard leaves ``(field, kind, value, ...)``.
 
-    Returns ``(field, token, <other pattern columns>)`` for every word the pattern matches.
+    Returns ``(field, token, <other vocabulary and pattern columns>)`` for every word the
+    pattern matches.
     A prefix pattern matches words starting with its literal, a suffix pattern words ending
     with it and an infix pattern words containing it, the literal itself included.
     """
@@ -65,8 +66,9 @@ def expand_wildcards(vocabulary: DataFrame, patterns: DataFrame) -> DataFrame:
     all_pieces = F.array_distinct(F.flatten(F.filter(
         F.array(*[_pieces(F.col("token"), n) for n in sorted(lengths)]),
         lambda a: a.isNotNull())))
-    pieces = (vocabulary.select("field", "token", F.explode(all_pieces).alias("p"))
-              .select("field", "token", F.col("p.kind").alias("kind"),
+    extra = [c for c in vocabulary.columns if c not in ("field", "token")]
+    pieces = (vocabulary.select("field", "token", *extra, F.explode(all_pieces).alias("p"))
+              .select("field", "token", *extra, F.col("p.kind").alias("kind"),
                       F.col("p.piece").alias("value")))
     return pieces.join(F.broadcast(patterns), ["field", "kind", "value"])
 

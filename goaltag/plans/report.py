@@ -18,6 +18,8 @@ from goaltag.plans.tagging import (PreparedRules, document_hits, load_inputs, ta
 from goaltag.session import run_dir
 
 HIT_CARRY = ["publication_number", "filing_year"]
+# A whole NEAR/n operator word of a translated rule.
+NEAR_OPERATOR = r"(?<![^\s()|])NEAR/\d+(?![^\s()|])"
 
 
 def goal_names(spark: SparkSession) -> DataFrame:
@@ -217,25 +219,19 @@ def near_window_sweep(spark: SparkSession, data_dir: str, ks=(1, 2, 3, 6)) -> Da
 
     All variants are matched in one pass; a variant's id packs the rule id and k.
     """
-    from goaltag.functions.rule_syntax import set_near_distance
     from goaltag.plans.tagging import patent_documents
     from goaltag.sources.corpus import scan_corpus, table_path
-    from pyspark.sql.functions import pandas_udf
-    from pyspark.sql.types import StringType
-    import pandas as pd
 
     catalogue = load_catalogue(spark, data_dir)
     base = PreparedRules.from_catalogue(catalogue)
     accepted = catalogue.join(base.compiled.rejected, "rule_id", "left_anti") \
         .filter(F.col("text").contains("NEAR/"))
-
-    @pandas_udf(StringType())
-    def with_k(text: pd.Series, k: pd.Series) -> pd.Series:
-        return pd.Series([set_near_distance(t, int(n)) for t, n in zip(text, k)])
+    with_k = F.regexp_replace(
+        "text", NEAR_OPERATOR, F.concat(F.lit("NEAR/"), F.col("k").cast("string")))
 
     variants = (accepted.select("rule_id", "goal", "section", "text",
                                 F.explode(F.array(*[F.lit(k) for k in ks])).alias("k"))
-                .withColumn("text", with_k("text", "k"))
+                .withColumn("text", with_k)
                 .withColumn("orig", F.col("rule_id"))
                 .withColumn("rule_id", F.col("rule_id") * 100 + F.col("k")))
     rules = PreparedRules.from_catalogue(variants.select("rule_id", "goal", "section", "text"))
