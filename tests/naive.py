@@ -43,25 +43,35 @@ def tokens(text: str, blends: bool = True):
     return [(t, s, e) for t, s, e in out if t not in STOP]
 
 
-def term_spans(term: Term, toks):
+def index(toks) -> dict:
+    """Token -> set of its (start, end) spans."""
+    out: dict = {}
+    for t, s, e in toks:
+        out.setdefault(t, set()).add((s, e))
+    return out
+
+
+def term_spans(term: Term, idx: dict):
     v = term.value
-    test = {"word": lambda t: t == v, "prefix": lambda t: t.startswith(v),
-            "suffix": lambda t: t.endswith(v), "infix": lambda t: v in t}[term.kind]
-    return {(s, e) for t, s, e in toks if test(t)}
+    if term.kind == "word":
+        return set(idx.get(v, ()))
+    test = {"prefix": lambda t: t.startswith(v), "suffix": lambda t: t.endswith(v),
+            "infix": lambda t: v in t}[term.kind]
+    return set().union(*[spans for t, spans in idx.items() if test(t)])
 
 
-def spans(node, toks):
+def spans(node, idx):
     if isinstance(node, Term):
-        return term_spans(node, toks)
+        return term_spans(node, idx)
     if isinstance(node, Near):
-        left, right, n = spans(node.left, toks), spans(node.right, toks), node.dist
+        left, right, n = spans(node.left, idx), spans(node.right, idx), node.dist
         return {(min(a[0], b[0]), max(a[1], b[1])) for a in left for b in right
                 if 1 <= b[0] - a[1] <= n or 1 <= a[0] - b[1] <= n}
-    kids = [spans(c, toks) for c in node.children]
+    kids = [spans(c, idx) for c in node.children]
     if node.kind == "and" and not all(kids):
         return set()
     return set().union(*kids)
 
 
 def matches(tree, text: str) -> bool:
-    return bool(spans(tree, tokens(text)))
+    return bool(spans(tree, index(tokens(text))))
