@@ -185,6 +185,33 @@ def rule_quirk_report(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("goal", "quirk").agg(F.count("*").alias("lines")))
 
 
+def rule_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every query line of the rule files with its definition, section and whether it is kept.
+
+    A line is kept when it holds text and its definition has a section; the others are what
+    the catalogue drops.
+    """
+    files = read_rule_files(spark, table_path(data_dir, "rule_files"))
+    lines = rule_lines(files)
+    kept = F.col("section").isNotNull() & has_text(F.col("raw"))
+    return lines.select(F.col("goal").cast("int").alias("goal"), "file_name", "def_pos",
+                        "line_pos", "section", "raw", kept.alias("kept"))
+
+
+def rule_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The compiled form of every catalogue rule: one row per term or group, or the reason
+    a rule is rejected."""
+    catalogue = load_catalogue(spark, data_dir)
+    compiled = compile_rules(catalogue)
+    nodes = compiled.nodes.select("rule_id", "node_id", "parent_id", "depth", "kind", "value",
+                                  "dist", F.lit(None).cast("string").alias("error"))
+    rejected = compiled.rejected.select(
+        "rule_id", *[F.lit(None).cast(t).alias(c) for c, t in (
+            ("node_id", "bigint"), ("parent_id", "bigint"), ("depth", "int"),
+            ("kind", "string"), ("value", "string"), ("dist", "int"))], "error")
+    return nodes.unionByName(rejected)
+
+
 def export_rules_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-insert JSON lines of the stored rules, written as a text file and returned."""
     lines = bulk_lines(stored_rules(load_catalogue(spark, data_dir))).cache()
