@@ -8,10 +8,12 @@ Plan, for a corpus of any size and a rule catalogue that fits in a broadcast:
    suffixes and infixes of the pattern lengths in use, which are equi-joined to the patterns.
 3. Tokens join the term map (broadcast when its checked size allows), which drops every
    token that no rule mentions. Only these term hits are shuffled, hashed by document key.
-4. Each nesting level, deepest first, is one ``groupBy(doc_key, node)``: children are lifted
-   to their parent and combined (AND: all children present; OR: any; NEAR: a pair of spans
-   within the distance, either order). Nodes of other levels pass through the same grouping,
-   so the plan is a chain, and every grouping reuses the hash partitioning by ``doc_key``.
+4. Each nesting level, deepest first, is one ``groupBy(doc_key, parent)``: the nodes at that
+   depth are lifted to their parent and combined (AND: all children present; OR: any; NEAR:
+   a pair of spans within the distance, either order). A leaf enters at the level of its own
+   depth, so every row in a level is combined there and none waits for a later one; the
+   union of groups and leaves keeps the hash partitioning by ``doc_key``, so the levels add
+   no exchange.
 5. Roots are rule hits; a (document, rule) pair appears at most once.
 
 Spans are only carried for nodes under a NEAR; elsewhere a group records presence only.
@@ -74,34 +76,34 @@ def expand_wildcards(vocabulary: DataFrame, patterns: DataFrame) -> DataFrame:
 
 
 def term_map(tokens: DataFrame, compiled: CompiledRules) -> DataFrame:
-    """``(field, token, node_id, need_span)`` for every leaf and every word it matches."""
-    leaves = compiled.leaves.select("field", "kind", "value", "node_id", "need_span")
+    """``(field, token, node_id, depth, need_span)`` for every leaf and every word it matches."""
+    leaves = compiled.leaves.select("field", "kind", "value", "node_id", "depth", "need_span")
     exact = (leaves.filter(F.col("kind") == "word")
-             .select("field", F.col("value").alias("token"), "node_id", "need_span"))
+             .select("field", F.col("value").alias("token"), "node_id", "depth", "need_span"))
     wild = leaves.filter(F.col("kind") != "word")
     if wild.limit(1).count() == 0:
         return exact
     vocabulary = tokens.select("field", "token").distinct()
     expanded = (expand_wildcards(vocabulary, wild)
-                .select("field", "token", "node_id", "need_span"))
+                .select("field", "token", "node_id", "depth", "need_span"))
     return exact.unionByName(expanded).distinct()
 
 
 def term_hits(tokens: DataFrame, compiled: CompiledRules, keys: Sequence[str]) -> DataFrame:
-    """Tokens joined to the term map: ``keys..., node_id, start, end, need_span``."""
+    """Tokens joined to the term map: ``keys..., node_id, depth, start, end, need_span``."""
     tmap = term_map(tokens, compiled).cache()
     joined = tokens.join(broadcast_if_small(tmap), ["field", "token"])
-    return joined.select(*keys, "node_id", "start", "end", "need_span")
+    return joined.select(*keys, "node_id", "depth", "start", "end", "need_span")
 
 
 def _node_info(compiled: CompiledRules) -> DataFrame:
-    """Per node: its depth and position under its parent, and the parent's combine rule."""
+    """Per node: its parent, position under the parent, and the parent's combine rule."""
     n = compiled.nodes
     parent = n.select(F.col("node_id").alias("parent_id"), F.col("kind").alias("p_kind"),
                       F.col("n_children").alias("p_n"), F.col("dist").alias("p_dist"),
                       F.col("need_span").alias("p_need"))
-    return (n.select("node_id", "depth", "parent_id", "child_idx")
-            .join(parent, "parent_id", "left")
+    return (n.filter(F.col("depth") > 0).select("node_id", "parent_id", "child_idx")
+            .join(parent, "parent_id")
             .cache())
 
 
@@ -122,8 +124,7 @@ def _combine(kids: Column, kind: Column, n: Column, dist: Column, need: Column)
                            F.greatest(a["end"], b["end"]).alias("end"))))))
     near_any = F.exists(left, lambda a: F.exists(right, lambda b: _close(a, b, dist)))
     n_kids = F.size(F.array_distinct(F.transform(kids, lambda k: k["ci"])))
-    return (F.when(kind == "pass", kids[0]["spans"])
-            .when(kind == "or", F.when(need, all_spans).otherwise(empty))
+    return (F.when(kind == "or", F.when(need, all_spans).otherwise(empty))
             .when(kind == "and", F.when(n_kids == n, F.when(need, all_spans).otherwise(empty)))
             .when(kind == "near", F.when(need, F.when(F.size(near_spans) > 0, near_spans))
                   .otherwise(F.when(near_any, empty))))
@@ -136,29 +137,40 @@ def match(tokens: DataFrame, compiled: CompiledRules, key: str = "doc_key",
     ``tokens`` has ``key, carry..., field, token, start, end`` with stop words removed.
     ``carry`` columns must be functionally dependent on ``key``; they ride along the
     groupings, which avoids a join back to the corpus.
+
+    Level ``d`` combines exactly the nodes at depth ``d``: the groups made by level ``d + 1``
+    and the leaves that sit at depth ``d``, which enter only then. No row waits in the state
+    for a later level, and all inputs share the hash partitioning by ``key``.
     """
     keys = [key, *carry]
-    hits = term_hits(tokens, compiled, keys).repartition(key)
-    state = (hits.groupBy(*keys, "node_id")
-             .agg(F.array_distinct(F.collect_list(F.when(
-                 F.col("need_span"), F.struct("start", "end")))).cast(SPAN_TYPE)
-                  .alias("spans")))
-    info = _node_info(compiled)
-    info_b = broadcast_if_small(info)
+    tmap = term_map(tokens, compiled).cache()
+
+    def leaves_at(depth: int) -> DataFrame:
+        # Only the leaves at this depth join the tokens, so each level shuffles just its own
+        # term hits and, over all levels, every hit is shuffled once. Re-deriving the tokens
+        # per level is row-local work and cheaper than keeping all hits.
+        level_map = tmap.filter(F.col("depth") == depth)
+        hits = (tokens.join(broadcast_if_small(level_map), ["field", "token"])
+                .select(*keys, "node_id", "start", "end", "need_span")
+                .repartition(key))
+        return (hits.groupBy(*keys, "node_id")
+                .agg(F.array_distinct(F.collect_list(F.when(
+                    F.col("need_span"), F.struct("start", "end")))).cast(SPAN_TYPE)
+                     .alias("spans")))
+
+    info_b = broadcast_if_small(_node_info(compiled))
+    state = None
     for depth in range(compiled.max_depth, 0, -1):
-        lifted = F.col("depth") == depth
-        step = state.join(info_b, "node_id").select(
-            *keys,
-            F.when(lifted, F.col("parent_id")).otherwise(F.col("node_id")).alias("g"),
-            F.when(lifted, F.col("child_idx")).otherwise(F.lit(-1)).alias("ci"),
-            F.when(lifted, F.col("p_kind")).otherwise(F.lit("pass")).alias("g_kind"),
-            "p_n", "p_dist", "p_need", "spans")
-        grouped = step.groupBy(*keys, "g").agg(
-            F.collect_list(F.struct("ci", "spans")).alias("kids"),
-            F.first("g_kind").alias("g_kind"), F.first("p_n").alias("p_n"),
-            F.first("p_dist").alias("p_dist"), F.first("p_need").alias("p_need"))
-        state = (grouped.select(*keys, F.col("g").alias("node_id"), _combine(
-            F.col("kids"), F.col("g_kind"), F.col("p_n"), F.col("p_dist"),
+        level = leaves_at(depth) if state is None else state.unionByName(leaves_at(depth))
+        grouped = (level.join(info_b, "node_id")
+                   .groupBy(*keys, "parent_id")
+                   .agg(F.collect_list(F.struct(F.col("child_idx").alias("ci"), "spans"))
+                        .alias("kids"),
+                        F.first("p_kind").alias("p_kind"), F.first("p_n").alias("p_n"),
+                        F.first("p_dist").alias("p_dist"), F.first("p_need").alias("p_need")))
+        state = (grouped.select(*keys, F.col("parent_id").alias("node_id"), _combine(
+            F.col("kids"), F.col("p_kind"), F.col("p_n"), F.col("p_dist"),
             F.col("p_need")).alias("spans"))
                  .filter(F.col("spans").isNotNull()))
-    return state.select(*keys, F.shiftright("node_id", NODE_BITS).alias("rule_id"))
+    roots = leaves_at(0) if state is None else state.unionByName(leaves_at(0))
+    return roots.select(*keys, F.shiftright("node_id", NODE_BITS).alias("rule_id"))

@@ -19,8 +19,8 @@ from goaltag.operators.rules import CompiledRules, MatchOptions, compile_rules
 from goaltag.operators.tokens import field_tokens
 from goaltag.plans.catalogue import load_catalogue, with_tags
 from goaltag.session import run_dir
-from goaltag.sources.corpus import (PHRASE_SCHEMA, read_table, scan_corpus, table_path,
-                                    with_row_key)
+from goaltag.sources.corpus import (PHRASE_SCHEMA, read_table, scan_corpus, spread,
+                                    table_path, with_row_key)
 
 TAGGED_COLUMNS = ("publication_number", "title_available", "abstract_available", "sdg")
 
@@ -40,8 +40,11 @@ class PreparedRules:
 
 
 def patent_documents(corpus: DataFrame) -> DataFrame:
-    """Corpus rows with ``doc_key``, the match text ``doctext`` and the availability flags."""
-    return (with_row_key(corpus)
+    """Corpus rows with ``doc_key``, the match text ``doctext`` and the availability flags.
+
+    The key is taken from the scan, before any rebalancing, so it is stable under retries.
+    """
+    return (spread(with_row_key(corpus))
             .withColumn("doctext", T.match_text(F.col("title"), F.col("abstract")))
             .withColumn("title_available", T.present(F.col("title")))
             .withColumn("abstract_available", T.present(F.col("abstract"))))

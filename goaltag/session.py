@@ -9,9 +9,14 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "goaltag") -> SparkSession:
-    """A session with adaptive execution on and the web UI off."""
+                  app_name: str = "goaltag", driver_memory: str = "16g") -> SparkSession:
+    """A session with adaptive execution on and the web UI off.
+
+    ``driver_memory`` matters in local mode, where every task runs in the driver's JVM; it
+    takes effect only when this call starts the JVM.
+    """
     return (SparkSession.builder.master(master).appName(app_name)
+            .config("spark.driver.memory", driver_memory)
             .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
             .config("spark.sql.adaptive.enabled", "true")
             .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -44,3 +44,16 @@ def with_row_key(df: DataFrame, name: str = "doc_key") -> DataFrame:
     every task retry recomputes the same key for the same row.
     """
     return df.withColumn(name, F.monotonically_increasing_id())
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows over at least the cluster's parallelism when the scan gives fewer
+    splits (a small corpus in one Parquet row group would otherwise be analysed by one task).
+
+    A large corpus already has many more splits than cores and is left alone, so its text is
+    never shuffled for this.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
