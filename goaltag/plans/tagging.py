@@ -52,10 +52,16 @@ def patent_documents(corpus: DataFrame) -> DataFrame:
 
 def document_hits(docs: DataFrame, rules: PreparedRules, carry: Sequence[str] = (),
                   fields: dict | None = None, key: str = "doc_key") -> DataFrame:
-    """``key, carry..., rule_id, goal, section, tags``: one row per (document, matching rule)."""
+    """``key, carry..., rule_id, goal, section, tags``: one row per (document, matching rule).
+
+    Matching carries only the key; the ``carry`` columns are joined back once per hit, which
+    is far cheaper than riding them along every term hit.
+    """
     fields = fields or {"doctext": F.col("doctext")}
-    tokens = field_tokens(docs, [key, *carry], fields, rules.compiled.options.stop_words)
-    hits = match(tokens, rules.compiled, key, carry)
+    tokens = field_tokens(docs, [key], fields, rules.compiled.options.stop_words)
+    hits = match(tokens, rules.compiled, key)
+    if carry:
+        hits = hits.join(docs.select(key, *carry), key)
     return hits.join(broadcast_if_small(rules.tags), "rule_id")
 
 
