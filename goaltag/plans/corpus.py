@@ -10,6 +10,31 @@ from goaltag.operators import tokens as tok
 from goaltag.sources.corpus import PAGE_SCHEMA, read_table, scan_corpus, table_path
 
 
+# Reference SQL over a ``patents`` view, stating what the profiling jobs below return.
+DUPLICATE_PUBLICATIONS_SQL = """
+SELECT publication_number,
+       count(*) AS n_rows,
+       count(DISTINCT (title, abstract, filing_year)) AS versions
+FROM patents
+GROUP BY publication_number
+HAVING count(*) >= 2
+"""
+
+CORPUS_QUALITY_BY_YEAR_SQL = """
+SELECT filing_year,
+       count(*) AS n_rows,
+       count(*) FILTER (WHERE coalesce(length(title), 0) = 0) AS no_title,
+       count(*) FILTER (WHERE coalesce(length(abstract), 0) = 0) AS no_abstract,
+       count(*) FILTER (WHERE coalesce(length(title), 0) = 0
+                          AND coalesce(length(abstract), 0) = 0) AS no_text,
+       count(*) FILTER (WHERE coalesce(regexp_matches(abstract, '<[\\p{L}/!]'), false))
+           AS markup,
+       count(*) - count(DISTINCT (publication_number, title, abstract)) AS repeats
+FROM patents
+GROUP BY filing_year
+"""
+
+
 def fingerprint(*cols) -> F.Column:
     """A 128-bit fingerprint of a row's values (two 64-bit hashes; nulls hash alike)."""
     body = F.to_json(F.struct(*cols))
