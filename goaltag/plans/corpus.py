@@ -10,7 +10,7 @@ from goaltag.operators import tokens as tok
 from goaltag.sources.corpus import PAGE_SCHEMA, read_table, scan_corpus, table_path
 
 
-# Reference SQL over a ``patents`` view, stating what the profiling jobs below return.
+# Expected-result SQL over a ``patents`` view: what the profiling jobs below return.
 DUPLICATE_PUBLICATIONS_SQL = """
 SELECT publication_number,
        count(*) AS n_rows,

@@ -1,14 +1,15 @@
 """Read per-goal XML rule files and emit one row per query line.
 
-A rule file holds ``query-definition`` elements (namespace ``AQD_URI``), each with an optional
-``identifier`` (namespace ``DC_URI``; a URL whose last ``/`` segment is the section), an
-optional ``subquery-identifier`` and ``query-line`` elements, directly or inside one
-``query-lines`` wrapper. The goal is the number in the file name.
-
-Spark's XML parser matches element names literally, so each file's own prefixes for the two
-namespace URIs are looked up in its ``xmlns`` declarations and renamed to the canonical
-``aqd``/``dc`` before parsing with a declared schema (no inference: inference would read
-sections such as ``17.10`` and ``17.1`` as the same number).
+A rule file holds ``query-definition`` elements, each with an optional ``identifier`` (a URL
+whose last ``/`` segment is the section), an optional ``subquery-identifier`` and
+``query-line`` elements, directly or inside one ``query-lines`` wrapper. The goal is the
+number in the file name.
+
+Spark's XML parser matches element names literally, so each file's own namespace prefixes
+are found from the elements that carry them (the prefix on ``query-definition`` and the one
+on ``identifier``) and renamed to the canonical ``aqd``/``dc`` before parsing with a declared
+schema (no inference: inference would read sections such as ``17.10`` and ``17.1`` as the
+same number).
 """
 
 from __future__ import annotations
@@ -18,9 +19,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-AQD_URI = "http://aurora-network.global/queries/namespace/"
-DC_URI = "http://dublincore.org/documents/dcmi-namespace/"
-
 RULE_FILE_SCHEMA = "file_name string, xml string"
 
 DEFINITION_SCHEMA = (
@@ -43,9 +41,9 @@ def read_rule_files(spark: SparkSession, path: str) -> DataFrame:
                     F.col("value").alias("xml")))
 
 
-def _canonical_prefix(xml, uri: str, prefix: str):
-    bound = F.regexp_extract(
-        xml, r"xmlns:([\w.\-]+)\s*=\s*[\"']" + re.escape(uri) + r"[\"']", 1)
+def _canonical_prefix(xml, element: str, prefix: str):
+    """Rename the file's own prefix of ``element`` (and every tag using it) to ``prefix``."""
+    bound = F.regexp_extract(xml, r"<([\w.\-]+):" + re.escape(element) + r"[\s>/]", 1)
     renamed = F.regexp_replace(xml, F.concat(F.lit("(</?)"), bound, F.lit(":")),
                                F.lit(f"$1{prefix}:"))
     return F.when((bound != "") & (bound != prefix), renamed).otherwise(xml)
@@ -54,8 +52,8 @@ def _canonical_prefix(xml, uri: str, prefix: str):
 def rule_definitions(rule_files: DataFrame) -> DataFrame:
     """One row per definition: ``file_name, goal, def_pos, identifier, subquery_identifier,
     section, lines`` with ``lines`` all query lines of the definition in order."""
-    xml = _canonical_prefix(F.col("xml"), AQD_URI, "aqd")
-    xml = _canonical_prefix(xml, DC_URI, "dc")
+    xml = _canonical_prefix(F.col("xml"), "query-definition", "aqd")
+    xml = _canonical_prefix(xml, "identifier", "dc")
     parsed = rule_files.select(
         "file_name",
         F.regexp_extract("file_name", r"(\d+)", 1).alias("goal"),

@@ -10,8 +10,8 @@ from goaltag.plans.catalogue import bulk_lines, extract_catalogue, stored_rules
 
 # An invented rule file: nested and flat lines, an empty and a whitespace-only line, a
 # definition without dc:identifier and an escaped ampersand.
-RULE_FILE = """<aqd:query xmlns:aqd="http://aurora-network.global/queries/namespace/"
-           xmlns:dc="http://dublincore.org/documents/dcmi-namespace/">
+RULE_FILE = """<aqd:query xmlns:aqd="urn:example:queries"
+           xmlns:dc="urn:example:metadata">
   <aqd:query-definition>
     <dc:identifier>https://example.org/sdg/1.10</dc:identifier>
     <aqd:subquery-identifier>ignored</aqd:subquery-identifier>

@@ -1,4 +1,4 @@
-"""Corpus profiling jobs against their reference SQL, run by DuckDB over the same Parquet."""
+"""Corpus profiling jobs against their expected-result SQL, run by DuckDB on the same Parquet."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ def _rows(rows):
     (corpus.duplicate_publications, corpus.DUPLICATE_PUBLICATIONS_SQL),
     (corpus.corpus_quality_by_year, corpus.CORPUS_QUALITY_BY_YEAR_SQL),
 ], ids=["duplicate_publications", "corpus_quality_by_year"])
-def test_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_matches_expected_sql(spark, data_root, folder, job, sql):
     data_dir = os.path.join(data_root, folder)
     got = _rows(job(spark, data_dir).collect())
     con = duckdb.connect()
