@@ -200,12 +200,17 @@ def sample_hits_for_review(spark: SparkSession, data_dir: str, per_goal: int = 2
                            seed: int | None = None) -> DataFrame:
     """A uniform random sample of ``per_goal`` distinct publication numbers per goal.
 
-    Each eligible (goal, number) pair gets a random key; the smallest keys are kept first
-    within salted sub-groups, then per goal, so a hot goal is ranked in parallel pieces.
+    Each eligible (goal, number) pair gets a random key, a seeded hash of the pair, so a task
+    recomputed after a lost executor gives the same keys; the seed is drawn once per call
+    when not given. The smallest keys are kept first within salted sub-groups, then per goal,
+    so a hot goal is ranked in parallel pieces.
     """
+    import random
+
+    seed = random.randrange(1 << 31) if seed is None else seed
     pairs = (all_hits(spark, data_dir, ["publication_number"])
              .select(F.col("goal").alias("sdg_no"), "publication_number").distinct()
-             .withColumn("r", F.rand(seed))
+             .withColumn("r", F.xxhash64(F.lit(seed), "sdg_no", "publication_number"))
              .withColumn("salt", F.pmod(F.xxhash64("publication_number"), F.lit(64))))
     first = F.row_number().over(Window.partitionBy("sdg_no", "salt").orderBy("r"))
     local = pairs.withColumn("k", first).filter(F.col("k") <= per_goal)
