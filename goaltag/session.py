@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -48,31 +50,20 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-_SHIPPED: set[str] = set()
+#: By application: the folder of its archive, which executors fetch until the application ends.
+_SHIPPED: dict[str, tempfile.TemporaryDirectory] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (pandas UDFs, ``mapInPandas``).
 
-    The package is zipped once per application into the shared folder and added with
-    ``addPyFile``, which copies it to every executor, present and future.
+    The package is zipped once per application on the driver and handed to ``addPyFile``,
+    which copies it to every executor, present and future.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    import os
-    import zipfile
-
     root = os.path.dirname(os.path.abspath(__file__))
-    target = f"{shared_dir(spark)}/pkg-{uuid.uuid4().hex[:8]}"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "goaltag.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(root):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    path = os.path.join(folder, name)
-                    zf.write(path, os.path.relpath(path, os.path.dirname(root)))
-    sc.addPyFile(archive)
-    _SHIPPED.add(sc.applicationId)
+    folder = _SHIPPED[sc.applicationId] = tempfile.TemporaryDirectory(prefix="goaltag-")
+    sc.addPyFile(shutil.make_archive(os.path.join(folder.name, "goaltag"), "zip",
+                                     os.path.dirname(root), os.path.basename(root)))
