@@ -84,32 +84,60 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     return np.log(shares[1] / shares[0])
 
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id",
-                  text: str = "text", trusted_id: str = "doc_id") -> DataFrame:
-    """One row per document: its id, counts, score, base_failed and kept."""
+def _verdicts(texts: pa.Array, ratios: np.ndarray) -> dict[str, np.ndarray]:
+    """Counts, score, base_failed and kept of each text."""
+    parts = []
+    for slab in slabs(texts):
+        found = text_statistics(slab)
+        buckets, offsets = _trigrams(slab)
+        sums = np.append(0, np.cumsum(ratios[buckets]))[offsets]
+        part = {c: found[c] for c in _STATISTICS} | {"score": np.diff(sums) / np.maximum(np.diff(offsets), 1)}
+        part["base_failed"] = ((part["n_words"] < LEAST_WORDS)
+                               | (100 * part["n_repeat_words"] > MOST_REPEATED * part["n_words"]))
+        part["kept"] = ~part["base_failed"] & (part["score"] >= LEAST_SCORE)
+        parts.append(part)
+    return {c: np.concatenate([p[c] for p in parts]) for c in parts[0]} if parts else {}
+
+
+def _ratios(docs: DataFrame, trusted: DataFrame, id_column: str, text: str) -> np.ndarray:
     rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    ratios = likelihood_ratios(rows, trusted.select(F.col(trusted_id).alias("id")))
+    return likelihood_ratios(rows, trusted.select(F.col(id_column).alias("id")))
+
+
+def judge_quality(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id",
+                  text: str = "text") -> DataFrame:
+    """One row per document: its id, counts, score, base_failed and kept.
+
+    ``trusted`` has the ids of the trusted documents in a column of the same name.
+    """
+    ratios = _ratios(docs, trusted, id_column, text)
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for slab in slabs(batch["text"]):
-                found = text_statistics(slab)
-                buckets, offsets = _trigrams(slab)
-                sums = np.append(0, np.cumsum(ratios[buckets]))[offsets]
-                scores = np.diff(sums) / np.maximum(np.diff(offsets), 1)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["id"].slice(slab.row, slab.n), *(pa.array(found[c], pa.int64()) for c in _STATISTICS),
-                     pa.array(scores)], ["id", *_STATISTICS, "score"])
+            found = _verdicts(batch["text"], ratios)
+            if found:
+                yield pa.RecordBatch.from_arrays([batch["id"], *map(pa.array, found.values())], ["id", *found])
 
     kind = docs.schema[id_column].dataType.simpleString()
-    failed = ((F.col("n_words") < LEAST_WORDS)
-              | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")))
-    return (rows.mapInArrow(judged, f"id {kind}, {', '.join(f'{c} long' for c in _STATISTICS)}, score double")
-            .withColumn("base_failed", failed)
-            .withColumn("kept", ~failed & (F.col("score") >= LEAST_SCORE))
+    counts = ", ".join(f"{c} long" for c in _STATISTICS)
+    return (docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+            .mapInArrow(judged, f"id {kind}, {counts}, score double, base_failed boolean, kept boolean")
             .withColumnRenamed("id", id_column))
 
 
+def drop_low_quality(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id",
+                     text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that are kept, judged and filtered where they are read."""
+    ratios, place = _ratios(docs, trusted, id_column, text), docs.columns.index(text)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.filter(pa.array(_verdicts(batch.column(place), ratios)["kept"]))
+
+    return docs.mapInArrow(kept, docs.schema)
+
+
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that the ``labels`` table marks as good."""
     return spark.read.parquet(f"{data_dir}/labels.parquet").filter("quality = 1").select("doc_id")
