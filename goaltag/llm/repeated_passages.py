@@ -6,8 +6,8 @@ same words in a row. Every word covered by such a window is removed.
 Windows are dealt to shards by content: each belongs to the smallest hash among the
 ``ANCHOR``-word phrases in it, so equal windows meet in one shard wherever they stand.
 Phrases that only one document has cannot lie in a repeated window, which rules out most text
-before any of it is moved. What remains, as short passages of consecutive windows, is reduced
-to distinct passages with their smallest id. Each shard builds a compressed FM-index of its
+before any of it is moved. What remains are short passages of consecutive windows; equal ones
+are sent once per slab of texts. Each shard builds a compressed FM-index of its distinct
 passages and streams them through it by backward search; intervals that reach the window
 length name the smallest document that has the window.
 
@@ -24,20 +24,23 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from goaltag.llm.fm_index import PassageIndex
-from goaltag.llm.store import documents
+from goaltag.llm.store import documents, saved
 from goaltag.llm.words import Slab, slabs, windows
 from goaltag.session import ship_package
 
 WINDOW = 13
-ANCHOR = 5
+ANCHOR = 4
 #: Windows in a passage at most; passages overlap, so no window is lost.
 LONGEST_RUN = 64
 #: Words after which a shard's index is closed, at the next change of anchor.
 INDEX_WORDS = 300_000
+#: Rows in which frequent anchors are looked up, and the share of anchors that counts as such.
+SAMPLE_ROWS = 20_000
+FREQUENT = 2e-4
 
 
 def _anchors(slab: Slab, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,6 +70,10 @@ def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array(anchor[new]), pa.array(ids[slab.row + text[new]])], ["anchor", "id"])
 
 
+def _key(words: bytes) -> bytes:
+    return blake2b(words, digest_size=16).digest()
+
+
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of windows whose anchor other documents have, too."""
     for batch in batches:
@@ -93,75 +100,119 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             small = (words >> np.uint64(32)).astype(np.uint32)
             last = first[np.append(run[1:], len(first)) - 1] + WINDOW
             passages = [small[a:b].tobytes() for a, b in zip(first[run].tolist(), last.tolist())]
+            keys = list(map(_key, passages))
+            # Words go along once for equal passages of a slab, with the range of their ids.
+            number: dict[bytes, int] = {}
+            group = np.array([number.setdefault(k, len(number)) for k in keys])
+            owner = ids[slab.row + text[run]]
+            least, most = np.full(len(number), np.iinfo(np.int64).max), np.full(len(number), np.iinfo(np.int64).min)
+            np.minimum.at(least, group, owner)
+            np.maximum.at(most, group, owner)
+            sent = np.append(True, group[1:] > np.maximum.accumulate(group)[:-1])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[slab.row + text[run]]), pa.array(first[run] - slab.first[text[run]]),
-                 pa.array(anchor[run]), pa.array(passages, pa.binary()),
-                 pa.array([blake2b(p, digest_size=16).digest() for p in passages], pa.binary())],
-                ["id", "start", "anchor", "words", "passage"])
-
-
-def _search(passages: list[bytes], keys: list[bytes], least: np.ndarray, most: np.ndarray) -> pa.RecordBatch:
-    """The smallest id that has each repeated window of the passages of one shard."""
-    index = PassageIndex(np.frombuffer(b"".join(passages), np.uint32),
-                         np.append(0, np.cumsum([len(p) // 4 for p in passages])))
-    first, low, high = index.repeated(WINDOW, least < most)
-    owner, ids = index.passage[first], index.least(least, low, high)
-    useful = ids < most[owner]  # some document with this passage comes later
-    return pa.RecordBatch.from_arrays(
-        [pa.array([keys[k] for k in owner[useful].tolist()], pa.binary()),
-         pa.array((first - index.start[first])[useful]), pa.array(ids[useful])], ["passage", "place", "least"])
+                [pa.array(owner), pa.array(first[run] - slab.first[text[run]]), pa.array(anchor[run]),
+                 pa.array(keys, pa.binary()), pa.array([p if s else None for p, s in zip(passages, sent)], pa.binary()),
+                 pa.array(least[group]), pa.array(most[group])],
+                ["id", "start", "anchor", "passage", "words", "least", "most"])
+
+
+class _Shard:
+    """Passages of one shard, gathered until they fill an index."""
+
+    def __init__(self):
+        self.words: dict[bytes, bytes] = {}
+        self.ids: dict[bytes, tuple[int, int]] = {}
+        self.size = 0
+
+    def add(self, words: bytes, least: int, most: int) -> None:
+        key = _key(words)
+        if key in self.words:
+            low, high = self.ids[key]
+            self.ids[key] = min(low, least), max(high, most)
+        else:
+            self.words[key], self.ids[key] = words, (least, most)
+            self.size += len(words) // 4
+
+    def search(self) -> pa.RecordBatch:
+        """Runs of repeated windows in the passages, with the smallest id that has them."""
+        lengths = [len(p) // 4 for p in self.words.values()]
+        index = PassageIndex(np.frombuffer(b"".join(self.words.values()), np.uint32), np.append(0, np.cumsum(lengths)))
+        least, most = np.array(list(self.ids.values()), np.int64).T
+        first, low, high = index.repeated(WINDOW, least < most)
+        ids = index.least(least, low, high)
+        useful = ids < most[index.passage[first]]  # some document with this passage comes later
+        order = np.argsort(first[useful])
+        first, ids = first[useful][order], ids[useful][order]
+        new = np.ones(len(first), bool)
+        new[1:] = (np.diff(first) != 1) | (ids[1:] != ids[:-1])
+        run, keys = np.flatnonzero(new), list(self.words)
+        place = (first - index.start[first])[run]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([keys[k] for k in index.passage[first[run]].tolist()], pa.binary()), pa.array(place),
+             pa.array(np.diff(np.append(run, len(first)))), pa.array(ids[run])], ["passage", "place", "n", "least"])
 
 
 def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Search sorted passages, index by index; an index ends where the anchor changes."""
-    passages, keys, least, most, size, anchor = [], [], [], [], 0, None
+    shard, last = _Shard(), None
     for batch in batches:
-        for row in zip(*(batch[c].to_pylist() for c in ("anchor", "words", "passage", "least", "most"))):
-            if size > INDEX_WORDS and row[0] != anchor:
-                yield _search(passages, keys, np.array(least), np.array(most))
-                passages, keys, least, most, size = [], [], [], [], 0
-            anchor = row[0]
-            passages.append(row[1])
-            keys.append(row[2])
-            least.append(row[3])
-            most.append(row[4])
-            size += len(row[1]) // 4
-    if passages:
-        yield _search(passages, keys, np.array(least), np.array(most))
+        for anchor, *passage in zip(*(batch[c].to_pylist() for c in ("anchor", "words", "least", "most"))):
+            if shard.size > INDEX_WORDS and anchor != last:
+                yield shard.search()
+                shard = _Shard()
+            last = anchor
+            shard.add(*passage)
+    if shard.size:
+        yield shard.search()
+
+
+def _shared_anchors(rows: DataFrame) -> DataFrame:
+    """(id, anchors): the anchors of each document that others have, too.
+
+    Anchors are counted where they meet after one shuffle. Those of many documents are looked
+    up in a bounded sample first; they are known to be shared, so they stay spread out by
+    document. The sample decides only where rows go, never the result.
+    """
+    share = min(1.0, SAMPLE_ROWS / max(rows.count(), 1))
+    frequent = saved(rows.sample(share, seed=7).mapInArrow(_phrases, "anchor long, id long")
+                     .stat.freqItems(["anchor"], FREQUENT)
+                     .select(F.explode("anchor_freqItems").alias("anchor"), F.lit(True).alias("frequent")),
+                     "frequent-anchors")
+    target = F.when(F.col("frequent"), F.col("id")).otherwise(F.col("anchor"))
+    together = Window.partitionBy("target", "anchor")
+    return (rows.mapInArrow(_phrases, "anchor long, id long")
+            .join(F.broadcast(frequent), "anchor", "left")
+            .select("anchor", "id", "frequent", target.alias("target")).repartition("target")
+            .withColumn("shared", F.min("id").over(together) < F.max("id").over(together))
+            .filter("shared OR frequent").groupBy("id").agg(F.collect_set("anchor").alias("anchors")))
 
 
 def repeated_windows(rows: DataFrame) -> DataFrame:
-    """(id, starts): first words of the windows of each document that a smaller id has.
+    """(id, runs): first word and number of the windows of each document that a smaller id has.
 
-    ``rows`` is (id, text) with long ids.
+    ``rows`` is (key, id, text) with long ids; ``key`` is the id, or a stand-in where it is null.
     """
-    named = rows.filter("id IS NOT NULL AND text IS NOT NULL")
-    phrases = named.mapInArrow(_phrases, "anchor long, id long")
-    common = (phrases.groupBy("anchor").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
-              .filter("lo < hi").select("anchor"))
-    anchors = phrases.join(common, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
-    passages = rows.join(anchors, "id").mapInArrow(
-        _passages, "id long, start long, anchor long, words binary, passage binary")
-    distinct = passages.groupBy("anchor", "words", "passage").agg(
-        F.min("id").alias("least"), F.max("id").alias("most"))
-    found = (distinct.repartition("anchor").sortWithinPartitions("anchor")
-             .mapInArrow(_indexed, "passage binary, place long, least long"))
+    named = rows.filter("id IS NOT NULL AND text IS NOT NULL").select("id", "text")
+    passages = rows.join(_shared_anchors(named).withColumnRenamed("id", "key"), "key").mapInArrow(
+        _passages, "id long, start long, anchor long, passage binary, words binary, least long, most long")
+    found = (passages.filter("words IS NOT NULL").select("anchor", "words", "least", "most")
+             .repartition("anchor").sortWithinPartitions("anchor")
+             .mapInArrow(_indexed, "passage binary, place long, n long, least long"))
     return (passages.select("id", "start", "passage").join(found, "passage").filter("least < id")
-            .groupBy("id").agg(F.collect_set(F.col("start") + F.col("place")).alias("starts")))
+            .groupBy("id").agg(F.collect_list(F.struct((F.col("start") + F.col("place")).alias("first"), "n")).alias("runs")))
 
 
 def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        starts = batch["starts"]
+        runs = batch["runs"]
         for slab in slabs(batch["text"]):
             raw = slab.data.tobytes()
             counts, texts = [], []
             for k in range(slab.n):
                 words = slice(slab.first[k], slab.first[k + 1])
                 kept = np.ones(words.stop - words.start, bool)
-                if starts[slab.row + k].is_valid:
-                    for first in starts[slab.row + k].values.to_pylist():
-                        kept[first:first + WINDOW] = False
+                for run in runs[slab.row + k].as_py() or ():
+                    kept[run["first"]:run["first"] + run["n"] + WINDOW - 1] = False
                 counts.append((len(kept), len(kept) - int(kept.sum())))
                 texts.append(b" ".join([raw[a:b] for a, b in zip(slab.starts[words][kept].tolist(),
                                                                  slab.ends[words][kept].tolist())]))
@@ -175,8 +226,10 @@ def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its id, n_words, n_removed and kept_text (words joined by a space)."""
     ship_package(docs.sparkSession)
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
-    return (rows.join(repeated_windows(rows), "id", "left")
+    number = F.col(id_column).cast("long")
+    # A key without nulls lets Spark shuffle the texts once for both joins.
+    rows = docs.select(F.coalesce(number, F.lit(-1 << 63)).alias("key"), number.alias("id"), F.col(text).alias("text"))
+    return (rows.join(repeated_windows(rows).withColumnRenamed("id", "key"), "key", "left")
             .mapInArrow(_cleaned, "id long, n_words long, n_removed long, kept_text string")
             .withColumnRenamed("id", id_column))
 
