@@ -3,20 +3,19 @@
 Plan, for a corpus of any size and a rule catalogue that fits in a broadcast:
 
 1. Documents become positioned tokens in the scan stage (no shuffle of text).
-2. Leaf terms become a term map ``(field, token) -> node``. Exact terms map directly.
-   Wildcards are expanded once per *distinct* corpus word: each word emits its prefixes,
-   suffixes and infixes of the pattern lengths in use, which are equi-joined to the patterns.
-3. Tokens join the term map (broadcast when its checked size allows), which drops every
-   token that no rule mentions. Only these term hits are shuffled, hashed by document key.
+2. Each token offers itself and the pieces that a wildcard could match: prefixes, suffixes and
+   infixes of the lengths in use. One join with the broadcast leaf terms, whose size depends on
+   the catalogue alone, keeps what some rule mentions.
+3. These term hits (document key, node, span; no text) are written once. Everything after reads
+   them, so the corpus is analysed once however deep the rules are.
 4. Each nesting level, deepest first, is one ``groupBy(doc_key, parent)``: the nodes at that
    depth are lifted to their parent and combined (AND: all children present; OR: any; NEAR:
    a pair of spans within the distance, either order). A leaf enters at the level of its own
-   depth, so every row in a level is combined there and none waits for a later one; the
-   union of groups and leaves keeps the hash partitioning by ``doc_key``, so the levels add
-   no exchange.
+   depth.
 5. Roots are rule hits; a (document, rule) pair appears at most once.
 
-Spans are only carried for nodes under a NEAR; elsewhere a group records presence only.
+Spans are only carried for nodes under a NEAR, or for all nodes on request; elsewhere a group
+records presence only.
 """
 
 from __future__ import annotations
@@ -28,72 +27,48 @@ from pyspark.sql import functions as F
 
 from goaltag.functions.rule_syntax import NODE_BITS
 from goaltag.operators.rules import CompiledRules
+from goaltag.session import run_dir
 
 SPAN_TYPE = "array<struct<start:int,end:int>>"
-# Largest term map or node table that is broadcast; beyond it the join shuffles instead.
-MAX_BROADCAST_ROWS = 2_000_000
 
+def _pieces(token: Column, kind: str, length: int) -> Column:
+    """The parts of a word, ``length`` characters long, that a pattern of this kind compares."""
+    size = F.lit(length)
+    if kind == "prefix":
+        parts = F.array(F.substr(token, F.lit(1), size))
+    elif kind == "suffix":
+        parts = F.array(F.substr(token, -size, size))
+    else:
+        parts = F.transform(F.sequence(F.lit(1), F.length(token) - length + 1), lambda i: F.substr(token, i, size))
+    return F.when(F.length(token) >= length, F.transform(
+        parts, lambda p: F.struct(F.lit(kind).alias("kind"), p.alias("value"))))
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint for a side whose row count was checked against ``max_rows``."""
-    return F.broadcast(df) if df.count() <= max_rows else df
 
+def _matched(words: DataFrame, terms: DataFrame) -> DataFrame:
+    """Join rows with ``field, token`` to the terms ``field, kind, value, ...`` they match.
 
-def _pieces(token: Column, length: int) -> Column:
-    """Prefix, suffix and every infix of ``length`` characters of a word."""
-    infixes = F.transform(
-        F.sequence(F.lit(1), F.length(token) - length + 1),
-        lambda i: F.struct(F.lit("infix").alias("kind"), F.substr(token, i, F.lit(length))
-                           .alias("piece")))
-    fixed = F.array(
-        F.struct(F.lit("prefix").alias("kind"), F.substr(token, F.lit(1), F.lit(length))
-                 .alias("piece")),
-        F.struct(F.lit("suffix").alias("kind"), F.substr(token, F.lit(-length), F.lit(length))
-                 .alias("piece")))
-    return F.when(F.length(token) >= length, F.concat(fixed, infixes))
+    A prefix pattern matches words starting with its literal, a suffix pattern words ending
+    with it and an infix pattern words containing it, the literal itself included. ``terms``
+    is broadcast: it grows with the rules, not with the corpus.
+    """
+    lengths = sorted((r["kind"], r["n"]) for r in terms.filter("kind <> 'word'")
+                     .select("kind", F.length("value").alias("n")).distinct().collect())
+    whole = F.array(F.struct(F.lit("word").alias("kind"), F.col("token").alias("value")))
+    pieces = F.array(whole, *[_pieces(F.col("token"), kind, n) for kind, n in lengths])
+    offered = words.withColumn("piece", F.explode(F.array_distinct(F.flatten(F.array_compact(pieces)))))
+    return (offered.select(*words.columns, "piece.kind", "piece.value")
+            .join(F.broadcast(terms), ["field", "kind", "value"]))
 
 
 def expand_wildcards(vocabulary: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Join distinct words ``(field, token)`` to wildcard leaves ``(field, kind, value, ...)``.
-
-    Returns ``(field, token, <other vocabulary and pattern columns>)`` for every word the
-    pattern matches.
-    A prefix pattern matches words starting with its literal, a suffix pattern words ending
-    with it and an infix pattern words containing it, the literal itself included.
-    """
-    lengths = [r[0] for r in patterns.select(F.length("value")).distinct().collect()]
-    if not lengths:
-        return patterns.sparkSession.createDataFrame(
-            [], "field string, token string").join(patterns.drop("field"), how="left")
-    all_pieces = F.array_distinct(F.flatten(F.filter(
-        F.array(*[_pieces(F.col("token"), n) for n in sorted(lengths)]),
-        lambda a: a.isNotNull())))
-    extra = [c for c in vocabulary.columns if c not in ("field", "token")]
-    pieces = (vocabulary.select("field", "token", *extra, F.explode(all_pieces).alias("p"))
-              .select("field", "token", *extra, F.col("p.kind").alias("kind"),
-                      F.col("p.piece").alias("value")))
-    return pieces.join(F.broadcast(patterns), ["field", "kind", "value"])
-
-
-def term_map(tokens: DataFrame, compiled: CompiledRules) -> DataFrame:
-    """``(field, token, node_id, depth, need_span)`` for every leaf and every word it matches."""
-    leaves = compiled.leaves.select("field", "kind", "value", "node_id", "depth", "need_span")
-    exact = (leaves.filter(F.col("kind") == "word")
-             .select("field", F.col("value").alias("token"), "node_id", "depth", "need_span"))
-    wild = leaves.filter(F.col("kind") != "word")
-    if wild.limit(1).count() == 0:
-        return exact
-    vocabulary = tokens.select("field", "token").distinct()
-    expanded = (expand_wildcards(vocabulary, wild)
-                .select("field", "token", "node_id", "depth", "need_span"))
-    return exact.unionByName(expanded).distinct()
+    """``field, token`` and the other columns of both sides for every word a pattern matches."""
+    return _matched(vocabulary, patterns.filter("kind <> 'word'"))
 
 
 def term_hits(tokens: DataFrame, compiled: CompiledRules, keys: Sequence[str]) -> DataFrame:
-    """Tokens joined to the term map: ``keys..., node_id, depth, start, end, need_span``."""
-    tmap = term_map(tokens, compiled).cache()
-    joined = tokens.join(broadcast_if_small(tmap), ["field", "token"])
-    return joined.select(*keys, "node_id", "depth", "start", "end", "need_span")
+    """Where leaf terms occur: ``keys..., node_id, depth, start, end, need_span``."""
+    leaves = compiled.leaves.select("field", "kind", "value", "node_id", "depth", "need_span")
+    return _matched(tokens, leaves).select(*keys, "node_id", "depth", "start", "end", "need_span")
 
 
 def _node_info(compiled: CompiledRules) -> DataFrame:
@@ -103,8 +78,7 @@ def _node_info(compiled: CompiledRules) -> DataFrame:
                       F.col("n_children").alias("p_n"), F.col("dist").alias("p_dist"),
                       F.col("need_span").alias("p_need"))
     return (n.filter(F.col("depth") > 0).select("node_id", "parent_id", "child_idx")
-            .join(parent, "parent_id")
-            .cache())
+            .join(parent, "parent_id"))
 
 
 def _close(a: Column, b: Column, dist: Column) -> Column:
@@ -112,6 +86,16 @@ def _close(a: Column, b: Column, dist: Column) -> Column:
             | (a["start"] - b["end"]).between(F.lit(1), dist))
 
 
+def _follows(first: Column, second: Column, dist: Column) -> Column:
+    """Whether a span of ``second`` starts within ``dist`` words after one of ``first`` ends.
+
+    The words in reach are looked up among the starts, which takes time in proportion to the
+    number of spans, not of pairs.
+    """
+    reach = F.flatten(F.transform(first, lambda a: F.sequence(a["end"] + 1, a["end"] + dist)))
+    return F.arrays_overlap(reach, F.transform(second, lambda b: b["start"]))
+
+
 def _combine(kids: Column, kind: Column, n: Column, dist: Column, need: Column) -> Column:
     """Spans of a grouped node from its children, or null when the node does not hold."""
     empty = F.array().cast(SPAN_TYPE)
@@ -122,7 +106,7 @@ def _combine(kids: Column, kind: Column, n: Column, dist: Column, need: Column)
         F.filter(right, lambda b: _close(a, b, dist)),
         lambda b: F.struct(F.least(a["start"], b["start"]).alias("start"),
                            F.greatest(a["end"], b["end"]).alias("end"))))))
-    near_any = F.exists(left, lambda a: F.exists(right, lambda b: _close(a, b, dist)))
+    near_any = _follows(left, right, dist) | _follows(right, left, dist)
     n_kids = F.size(F.array_distinct(F.transform(kids, lambda k: k["ci"])))
     return (F.when(kind == "or", F.when(need, all_spans).otherwise(empty))
             .when(kind == "and", F.when(n_kids == n, F.when(need, all_spans).otherwise(empty)))
@@ -131,46 +115,37 @@ def _combine(kids: Column, kind: Column, n: Column, dist: Column, need: Column)
 
 
 def match(tokens: DataFrame, compiled: CompiledRules, key: str = "doc_key",
-          carry: Sequence[str] = ()) -> DataFrame:
-    """Rule hits ``key, carry..., rule_id`` of positioned tokens against compiled rules.
-
-    ``tokens`` has ``key, carry..., field, token, start, end`` with stop words removed.
-    ``carry`` columns must be functionally dependent on ``key``; they ride along the
-    groupings, which avoids a join back to the corpus.
+          with_spans: bool = False) -> DataFrame:
+    """Rule hits ``key, rule_id`` of positioned tokens against compiled rules.
 
-    Level ``d`` combines exactly the nodes at depth ``d``: the groups made by level ``d + 1``
-    and the leaves that sit at depth ``d``, which enter only then. No row waits in the state
-    for a later level, and all inputs share the hash partitioning by ``key``.
+    ``tokens`` has ``key, field, token, start, end`` with stop words removed. ``with_spans``
+    adds the ``spans`` of the words that satisfied each rule.
     """
-    keys = [key, *carry]
-    tmap = term_map(tokens, compiled).cache()
+    path = run_dir(tokens.sparkSession, "term-hits")
+    found = term_hits(tokens, compiled, [key])
+    found.write.parquet(path)
+    found = tokens.sparkSession.read.schema(found.schema).parquet(path)
 
     def leaves_at(depth: int) -> DataFrame:
-        # Only the leaves at this depth join the tokens, so each level shuffles just its own
-        # term hits and, over all levels, every hit is shuffled once. Re-deriving the tokens
-        # per level is row-local work and cheaper than keeping all hits.
-        level_map = tmap.filter(F.col("depth") == depth)
-        hits = (tokens.join(broadcast_if_small(level_map), ["field", "token"])
-                .select(*keys, "node_id", "start", "end", "need_span")
-                .repartition(key))
-        return (hits.groupBy(*keys, "node_id")
-                .agg(F.array_distinct(F.collect_list(F.when(
-                    F.col("need_span"), F.struct("start", "end")))).cast(SPAN_TYPE)
-                     .alias("spans")))
-
-    info_b = broadcast_if_small(_node_info(compiled))
+        wanted = F.lit(True) if with_spans else F.col("need_span")
+        return (found.filter(F.col("depth") == depth).groupBy(key, "node_id")
+                .agg(F.array_distinct(F.collect_list(F.when(wanted, F.struct("start", "end"))))
+                     .cast(SPAN_TYPE).alias("spans")))
+
+    info = F.broadcast(_node_info(compiled))  # grows with the rules only
     state = None
     for depth in range(compiled.max_depth, 0, -1):
         level = leaves_at(depth) if state is None else state.unionByName(leaves_at(depth))
-        grouped = (level.join(info_b, "node_id")
-                   .groupBy(*keys, "parent_id")
+        grouped = (level.join(info, "node_id")
+                   .groupBy(key, "parent_id")
                    .agg(F.collect_list(F.struct(F.col("child_idx").alias("ci"), "spans"))
                         .alias("kids"),
                         F.first("p_kind").alias("p_kind"), F.first("p_n").alias("p_n"),
                         F.first("p_dist").alias("p_dist"), F.first("p_need").alias("p_need")))
-        state = (grouped.select(*keys, F.col("parent_id").alias("node_id"), _combine(
-            F.col("kids"), F.col("p_kind"), F.col("p_n"), F.col("p_dist"),
-            F.col("p_need")).alias("spans"))
+        needed = F.lit(True) if with_spans else F.col("p_need")
+        state = (grouped.select(key, F.col("parent_id").alias("node_id"), _combine(
+            F.col("kids"), F.col("p_kind"), F.col("p_n"), F.col("p_dist"), needed).alias("spans"))
                  .filter(F.col("spans").isNotNull()))
     roots = leaves_at(0) if state is None else state.unionByName(leaves_at(0))
-    return roots.select(*keys, F.shiftright("node_id", NODE_BITS).alias("rule_id"))
+    rule = F.shiftright("node_id", NODE_BITS).alias("rule_id")
+    return roots.select(key, rule, *(["spans"] if with_spans else []))

@@ -80,8 +80,9 @@ def extract_catalogue(rule_files: DataFrame) -> DataFrame:
 
 
 def write_catalogue(catalogue: DataFrame, path: str) -> DataFrame:
-    """Write the catalogue as Parquet (replacing ``path``) and read it back, schema declared."""
-    catalogue.select("rule_id", "goal", "section", "text").write.mode("overwrite").parquet(path)
+    """Write the catalogue with its warnings as Parquet (replacing ``path``) and read the rules
+    back, schema declared."""
+    catalogue.select("rule_id", "goal", "section", "text", "warnings").write.mode("overwrite").parquet(path)
     return catalogue.sparkSession.read.schema(CATALOGUE_SCHEMA).parquet(path)
 
 
@@ -165,7 +166,9 @@ def catalogue_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = catalogue.groupBy("goal").agg(F.count("*").alias("kept"),
                                          F.countDistinct("section").alias("sections"))
     rejected = validate(catalogue).groupBy("goal").agg(F.count("*").alias("rejected"))
-    out = per_file.join(kept, "goal", "left").join(rejected, "goal", "left")
+    goals = spark.range(1, 18).select(F.col("id").cast("string").alias("goal"))
+    out = (goals.join(per_file, "goal", "left").join(kept, "goal", "left").join(rejected, "goal", "left")
+           .fillna(0, ["definitions", "lines"]))
     return out.select(
         F.col("goal").cast("int").alias("goal"),
         F.col("definitions").cast("bigint").alias("definitions"),

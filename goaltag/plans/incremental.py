@@ -22,7 +22,6 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goaltag.operators.match import broadcast_if_small
 from goaltag.plans.tagging import TAGGED_COLUMNS, PreparedRules, document_hits, pack_tags, tag
 from goaltag.streaming.tagging import path_exists
 
@@ -44,7 +43,7 @@ def write_partitions(rows: DataFrame, table: str) -> None:
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """The tagged table; ``filing_year`` comes from the partition folders."""
-    return spark.read.schema(TABLE_SCHEMA).parquet(table).select(*TABLE_COLUMNS)
+    return spark.read.schema(TABLE_SCHEMA).parquet(table).select(*TABLE_COLUMNS).filter("sdg IS NOT NULL")
 
 
 def tag_years(docs: DataFrame, rules: PreparedRules, table: str, years: Column) -> None:
@@ -53,7 +52,16 @@ def tag_years(docs: DataFrame, rules: PreparedRules, table: str, years: Column)
     ``years`` is a condition on ``filing_year``; on a year-partitioned corpus it prunes the
     scan to the chosen folders.
     """
-    write_partitions(tag(docs.filter(years), rules, with_year=True), table)
+    spark = docs.sparkSession
+    tagged = tag(docs.filter(years), rules, with_year=True)
+    # A year without tagged rows writes no file, so Spark would keep its old partition. One
+    # empty row per processed year replaces it; ``read_table`` leaves such rows out.
+    processed = docs.filter(years).select(YEAR)
+    if path_exists(spark, table):
+        processed = processed.unionByName(spark.read.schema(TABLE_SCHEMA).parquet(table).filter(years).select(YEAR))
+    empty = processed.distinct().select(*[
+        F.col(YEAR) if c == YEAR else F.lit(None).alias(c) for c in TABLE_COLUMNS])
+    write_partitions(tagged.unionByName(empty), table)
 
 
 def _ledger(spark: SparkSession, table: str) -> DataFrame:
@@ -98,8 +106,8 @@ def merge_new_rules(docs: DataFrame, catalogue: DataFrame, new_rule_ids: DataFra
 
     # Rows the new rules hit: only the new rules are matched against the whole corpus.
     new_only = PreparedRules.from_catalogue(catalogue.filter(is_new))
-    affected = document_hits(docs, new_only).select("doc_key").distinct().cache()
-    rows = docs.join(broadcast_if_small(affected), "doc_key", "left_semi")
+    affected = document_hits(docs, new_only).select("doc_key").distinct()
+    rows = docs.join(affected, "doc_key", "left_semi")
 
     # Those rows, re-tagged with the full catalogue; the old version leaves out the new rules.
     carry = ["publication_number", "title_available", "abstract_available", YEAR]
@@ -109,7 +117,7 @@ def merge_new_rules(docs: DataFrame, catalogue: DataFrame, new_rule_ids: DataFra
 
     years = new_version.select(YEAR).distinct()
     existing = read_table(spark, table)
-    current = existing.join(broadcast_if_small(years), existing[YEAR].eqNullSafe(years[YEAR]),
+    current = existing.join(years, existing[YEAR].eqNullSafe(years[YEAR]),
                             "left_semi")
     merged = current.exceptAll(old_version).unionByName(new_version)
 

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from goaltag.functions.vocab import GOAL_NAMES
-from goaltag.operators.match import broadcast_if_small
 from goaltag.plans.catalogue import load_catalogue, with_tags
-from goaltag.plans.tagging import (PreparedRules, document_hits, load_inputs, tag,
+from goaltag.plans.tagging import (PreparedRules, document_hits, load_documents, load_inputs, tag,
                                    write_tagged)
 from goaltag.session import run_dir
 
@@ -164,7 +163,7 @@ def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     Pairs are formed within each row's own rule list (bounded by the catalogue) and counted
     with map-side partial aggregation, so a popular pair never gathers in one task.
     """
-    hits = all_hits(spark, data_dir, []).select("doc_key", "rule_id").cache()
+    hits = all_hits(spark, data_dir, []).select("doc_key", "rule_id")
     per_rule = hits.groupBy("rule_id").agg(F.count("*").alias("n"))
     lists = hits.groupBy("doc_key").agg(F.array_sort(F.collect_list("rule_id")).alias("r"))
     pairs = lists.select(F.explode(F.flatten(F.transform(
@@ -174,7 +173,7 @@ def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     shared = pairs.groupBy("rule_a", "rule_b").agg(F.count("*").alias("shared"))
     na = per_rule.select(F.col("rule_id").alias("rule_a"), F.col("n").alias("na"))
     nb = per_rule.select(F.col("rule_id").alias("rule_b"), F.col("n").alias("nb"))
-    return (shared.join(broadcast_if_small(na), "rule_a").join(broadcast_if_small(nb), "rule_b")
+    return (shared.join(F.broadcast(na), "rule_a").join(F.broadcast(nb), "rule_b")
             .select("rule_a", "rule_b", "shared",
                     (F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared")))
                     .alias("jaccard")))
@@ -249,11 +248,10 @@ def near_window_sweep(spark: SparkSession, data_dir: str, ks=(1, 2, 3, 6)) -> Da
 
 def rule_precision_on_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per goal: labelled texts, texts its rules tag, both, precision and recall."""
-    from goaltag.sources.corpus import LABELLED_SCHEMA, read_table
+    from goaltag.sources.corpus import LABELLED_SCHEMA, read_table, with_row_key
 
     rules = PreparedRules.from_catalogue(load_catalogue(spark, data_dir))
-    texts = read_table(spark, data_dir, "labelled_texts", LABELLED_SCHEMA) \
-        .withColumn("doc_key", F.monotonically_increasing_id())
+    texts = with_row_key(read_table(spark, data_dir, "labelled_texts", LABELLED_SCHEMA))
     docs = texts.withColumn("doctext", F.coalesce("text", F.lit("")))
     tagged = (document_hits(docs, rules)
               .select("doc_key", F.col("goal").cast("int").alias("g")).distinct())
@@ -278,9 +276,9 @@ def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
     terms = (rule_terms(load_catalogue(spark, data_dir)).filter(F.col("kind") == "word")
              .select("term").distinct().cache())
-    docs, _ = load_inputs(spark, data_dir)
+    docs = load_documents(spark, data_dir)
     toks = field_tokens(docs, ["doc_key"], {"doctext": F.col("doctext")}, ())
-    found = (toks.join(broadcast_if_small(terms), toks["token"] == terms["term"], "left_semi")
+    found = (toks.join(F.broadcast(terms), toks["token"] == terms["term"], "left_semi")
              .select("doc_key", "token").distinct()
              .groupBy("token").agg(F.count("*").alias("n_rows")))
     return (terms.join(found, terms["term"] == found["token"], "left")
@@ -297,7 +295,7 @@ def expand_wildcards(spark: SparkSession, data_dir: str) -> DataFrame:
     patterns = (terms.select(F.lit("doctext").alias("field"), "kind",
                              F.regexp_replace("term", r"^\*|\*$", "").alias("value"),
                              F.col("term").alias("pattern")).distinct().cache())
-    docs, _ = load_inputs(spark, data_dir)
+    docs = load_documents(spark, data_dir)
     toks = field_tokens(docs, ["doc_key"], {"doctext": F.col("doctext")}, ())
     per_word = toks.select("doc_key", "field", "token").distinct() \
         .groupBy("field", "token").agg(F.count("*").alias("n_rows")).cache()

@@ -1,9 +1,8 @@
 """Review aids for tagging results: the words around each hit.
 
-For every (patent row, rule) hit, the rule's first matched term occurrence in the row is
-found from the term-map join the matcher already does (leaf hits whose rule fired), and the
-words around it are cut from the row's word sequence. Anchors are gathered per row before the
-single join back to the corpus, so each row's text is analysed once however many rules hit.
+For every (patent row, rule) hit, the matcher tells which spans of words satisfied the rule;
+the first of them is shown with the words around it. Anchors are gathered per row before the
+single join back to the corpus, so each row's words are cut once however many rules hit.
 """
 
 from __future__ import annotations
@@ -12,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goaltag.functions import text as T
-from goaltag.functions.rule_syntax import NODE_BITS
-from goaltag.operators.match import broadcast_if_small, match, term_hits
+from goaltag.operators.match import match
 from goaltag.operators.tokens import field_tokens
 from goaltag.plans.tagging import load_inputs
 
@@ -21,19 +19,14 @@ from goaltag.plans.tagging import load_inputs
 def snippets(docs: DataFrame, rules, width: int = 5) -> DataFrame:
     """``doc_key, rule_id, tags, term, snippet`` for every hit of ``rules`` in ``docs``.
 
-    ``snippet`` holds up to ``width`` words either side of the first matched term
-    occurrence, with the matched words in square brackets; ``term`` is those words.
+    ``snippet`` holds up to ``width`` words either side of the first words that satisfied
+    the rule, with the matched words in square brackets; ``term`` is those words.
     """
     compiled = rules.compiled
     tokens = field_tokens(docs, ["doc_key"], {"doctext": F.col("doctext")},
                           compiled.options.stop_words)
-    hits = match(tokens, compiled)
-    leaves = (term_hits(tokens, compiled, ["doc_key"])
-              .select("doc_key", F.shiftright("node_id", NODE_BITS).alias("rule_id"),
-                      "start", "end"))
-    first = (leaves.join(hits, ["doc_key", "rule_id"], "left_semi")
-             .groupBy("doc_key", "rule_id")
-             .agg(F.min(F.struct("start", "end")).alias("at")))
+    first = match(tokens, compiled, with_spans=True).select(
+        "doc_key", "rule_id", F.array_min("spans").alias("at"))
     per_doc = first.groupBy("doc_key").agg(
         F.collect_list(F.struct("rule_id", "at")).alias("anchors"))
     words = T.words(T.strip_html(F.col("doctext")))
@@ -49,7 +42,7 @@ def snippets(docs: DataFrame, rules, width: int = 5) -> DataFrame:
     term = F.array_join(F.slice("words", start + 1, end - start + 1), " ")
     out = joined.select("doc_key", "rule_id", term.alias("term"),
                         F.array_join(marked, " ").alias("snippet"))
-    return out.join(broadcast_if_small(rules.tags.select("rule_id", "tags")), "rule_id")
+    return out.join(F.broadcast(rules.tags.select("rule_id", "tags")), "rule_id")
 
 
 def hit_snippets(spark: SparkSession, data_dir: str) -> DataFrame:

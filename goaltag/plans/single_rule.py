@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goaltag.operators.match import broadcast_if_small, match
+from goaltag.operators.match import match
 from goaltag.operators.rules import MatchOptions, compile_rules
 from goaltag.operators.tokens import field_tokens
 from goaltag.plans.tagging import patent_documents
@@ -27,8 +27,8 @@ def filter_by_rule(docs: DataFrame, rule: str, options: MatchOptions | None = No
                              opts)
     fields = fields or {"doctext": F.col("doctext")}
     hits = match(field_tokens(docs, ["doc_key"], fields, opts.stop_words), compiled)
-    keys = hits.select("doc_key").cache()
-    return docs.join(broadcast_if_small(keys), "doc_key", "left_semi")
+    keys = hits.select("doc_key")
+    return docs.join(keys, "doc_key", "left_semi")
 
 
 def _filter_patents(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
@@ -93,9 +93,5 @@ def match_field(spark: SparkSession, data_dir: str, rules=FIELD_RULES) -> DataFr
     fields = {"title": F.col("title"), "abstract": F.col("abstract"),
               "doctext": F.col("doctext")}
     hits = match(field_tokens(docs, ["doc_key"], fields, opts.stop_words), compiled)
-    named = (hits.join(F.broadcast(table.withColumnRenamed("text", "rule")), "rule_id")
-             .select("doc_key", "rule").cache())
-    return named.join(docs, "doc_key").select("rule", *PATENT_COLUMNS) \
-        if named.count() > 2_000_000 else \
-        docs.join(F.broadcast(named), "doc_key").select("rule", *PATENT_COLUMNS)
-
+    named = hits.join(F.broadcast(table.withColumnRenamed("text", "rule")), "rule_id")
+    return named.select("doc_key", "rule").join(docs, "doc_key").select("rule", *PATENT_COLUMNS)

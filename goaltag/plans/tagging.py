@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goaltag.functions import text as T
-from goaltag.operators.match import broadcast_if_small, match
+from goaltag.operators.match import match
 from goaltag.operators.rules import CompiledRules, MatchOptions, compile_rules
 from goaltag.operators.tokens import field_tokens
 from goaltag.plans.catalogue import load_catalogue, with_tags
@@ -42,9 +42,10 @@ class PreparedRules:
 def patent_documents(corpus: DataFrame) -> DataFrame:
     """Corpus rows with ``doc_key``, the match text ``doctext`` and the availability flags.
 
-    The key is taken from the scan, before any rebalancing, so it is stable under retries.
+    The key is taken from the scan unless ``corpus`` already has one.
     """
-    return (spread(with_row_key(corpus))
+    keyed = corpus if "doc_key" in corpus.columns else with_row_key(corpus)
+    return (spread(keyed)
             .withColumn("doctext", T.match_text(F.col("title"), F.col("abstract")))
             .withColumn("title_available", T.present(F.col("title")))
             .withColumn("abstract_available", T.present(F.col("abstract"))))
@@ -62,7 +63,7 @@ def document_hits(docs: DataFrame, rules: PreparedRules, carry: Sequence[str] =
     hits = match(tokens, rules.compiled, key)
     if carry:
         hits = hits.join(docs.select(key, *carry), key)
-    return hits.join(broadcast_if_small(rules.tags), "rule_id")
+    return hits.join(F.broadcast(rules.tags), "rule_id")
 
 
 def pack_tags(hits: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,7 +79,8 @@ def pack_tags(hits: DataFrame, keys: Sequence[str]) -> DataFrame:
 def tag(docs: DataFrame, rules: PreparedRules, with_year: bool = False) -> DataFrame:
     """Tagged rows (``TAGGED_COLUMNS``, plus ``filing_year`` if asked) of matched documents."""
     carry = ["publication_number", "title_available", "abstract_available", "filing_year"]
-    packed = pack_tags(document_hits(docs, rules, carry), ["doc_key", *carry])
+    packed = (pack_tags(document_hits(docs, rules), ["doc_key"])
+              .join(docs.select("doc_key", *carry), "doc_key"))  # once per tagged row, not per hit
     cols = list(TAGGED_COLUMNS) + (["filing_year"] if with_year else [])
     return packed.select(*cols)
 
@@ -91,11 +93,15 @@ def write_tagged(tagged: DataFrame, path: str, partition_by: Sequence[str] = ())
     writer.parquet(path)
 
 
+def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patents of a data folder as documents to match."""
+    return patent_documents(scan_corpus(spark, table_path(data_dir, "patents")))
+
+
 def load_inputs(spark: SparkSession, data_dir: str):
     """Corpus documents and prepared rules of a data folder; rules are prepared first."""
     rules = PreparedRules.from_catalogue(load_catalogue(spark, data_dir))
-    docs = patent_documents(scan_corpus(spark, table_path(data_dir, "patents")))
-    return docs, rules
+    return load_documents(spark, data_dir), rules
 
 
 # ---- jobs over a data folder: (spark, data_dir) -> DataFrame -------------------------------
@@ -128,8 +134,8 @@ def hits_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 def untagged_patents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patent rows that no rule matches, all four columns as read."""
     docs, rules = load_inputs(spark, data_dir)
-    tagged_keys = document_hits(docs, rules).select("doc_key").distinct().cache()
-    return (docs.join(broadcast_if_small(tagged_keys), "doc_key", "left_anti")
+    tagged_keys = document_hits(docs, rules).select("doc_key").distinct()
+    return (docs.join(tagged_keys, "doc_key", "left_anti")
             .select("publication_number", "title", "abstract", "filing_year"))
 
 

@@ -37,13 +37,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> Da
 
 
 def with_row_key(df: DataFrame, name: str = "doc_key") -> DataFrame:
-    """Add a row identity for tables without a unique key.
+    """Add a row identity to a table read from files that has no unique key.
 
-    ``monotonically_increasing_id`` encodes the scan split and the row's place in it. Parquet
-    split planning is deterministic for a fixed file listing, so every branch of a plan and
-    every task retry recomputes the same key for the same row.
+    The key is a row's file (as a hash of its path) and its place in the file. It does not
+    depend on how the scan is split, so it stays the same when executors come or go between
+    two scans, and filters on other columns still reach the scan.
     """
-    return df.withColumn(name, F.monotonically_increasing_id())
+    return df.withColumn(name, F.struct(F.xxhash64("_metadata.file_path").alias("file"),
+                                        F.col("_metadata.row_index").alias("row")))
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

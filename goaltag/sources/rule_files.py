@@ -5,28 +5,22 @@ whose last ``/`` segment is the section), an optional ``subquery-identifier`` an
 ``query-line`` elements, directly or inside one ``query-lines`` wrapper. The goal is the
 number in the file name.
 
-Spark's XML parser matches element names literally, so each file's own namespace prefixes
-are found from the elements that carry them (the prefix on ``query-definition`` and the one
-on ``identifier``) and renamed to the canonical ``aqd``/``dc`` before parsing with a declared
-schema (no inference: inference would read sections such as ``17.10`` and ``17.1`` as the
-same number).
+Files differ in the prefixes they bind, or use a default namespace. The prefix of a file's
+``query-definition`` elements, which may be empty, tells the elements of the query vocabulary
+from others of the same name. They are renamed to plain names, and the ``query-lines`` tags
+are taken out so that all lines of a definition stay in file order. Each definition, at any
+depth, is then parsed with a declared schema (no inference: inference would read sections such
+as ``17.10`` and ``17.1`` as the same number).
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RULE_FILE_SCHEMA = "file_name string, xml string"
 
-DEFINITION_SCHEMA = (
-    "`aqd:query-definition` array<struct<"
-    "`dc:identifier`: string, `aqd:subquery-identifier`: string, "
-    "`aqd:query-line`: array<string>, "
-    "`aqd:query-lines`: struct<`aqd:query-line`: array<string>>>>"
-)
+DEFINITION_SCHEMA = "identifier string, `subquery-identifier` string, `query-line` array<string>"
 
 LINE_COLUMNS = ("file_name", "goal", "def_pos", "line_pos", "identifier",
                 "subquery_identifier", "section", "raw")
@@ -41,36 +35,34 @@ def read_rule_files(spark: SparkSession, path: str) -> DataFrame:
                     F.col("value").alias("xml")))
 
 
-def _canonical_prefix(xml, element: str, prefix: str):
-    """Rename the file's own prefix of ``element`` (and every tag using it) to ``prefix``."""
-    bound = F.regexp_extract(xml, r"<([\w.\-]+):" + re.escape(element) + r"[\s>/]", 1)
-    renamed = F.regexp_replace(xml, F.concat(F.lit("(</?)"), bound, F.lit(":")),
-                               F.lit(f"$1{prefix}:"))
-    return F.when((bound != "") & (bound != prefix), renamed).otherwise(xml)
+def _plain_names(xml: Column, known_by: str, names: tuple[str, ...]) -> Column:
+    """Drop the prefix that the element ``known_by`` has in this file from all of ``names``."""
+    prefix = F.regexp_extract(xml, rf"<([\w.\-]+:)?{known_by}[\s>/]", 1)
+    tags = F.concat(F.lit("<(/?)"), prefix, F.lit(f"({'|'.join(names)})(?=[\\s>/])"))
+    return F.regexp_replace(xml, tags, F.lit("<$1own.$2"))
 
 
 def rule_definitions(rule_files: DataFrame) -> DataFrame:
     """One row per definition: ``file_name, goal, def_pos, identifier, subquery_identifier,
     section, lines`` with ``lines`` all query lines of the definition in order."""
-    xml = _canonical_prefix(F.col("xml"), "query-definition", "aqd")
-    xml = _canonical_prefix(xml, "identifier", "dc")
-    parsed = rule_files.select(
-        "file_name",
-        F.regexp_extract("file_name", r"(\d+)", 1).alias("goal"),
-        F.from_xml(xml, DEFINITION_SCHEMA).alias("doc"))
-    defs = parsed.select("file_name", "goal",
-                         F.posexplode("doc.`aqd:query-definition`").alias("def_pos", "d"))
-    identifier = F.col("d.`dc:identifier`")
-    sub_id = F.col("d.`aqd:subquery-identifier`")
-    section = F.when(F.length(identifier) > 0, F.substring_index(identifier, "/", -1)) \
-        .otherwise(sub_id)
-    lines = F.concat(F.coalesce(F.col("d.`aqd:query-line`"), F.array().cast("array<string>")),
-                     F.coalesce(F.col("d.`aqd:query-lines`.`aqd:query-line`"),
-                                F.array().cast("array<string>")))
+    xml = F.regexp_replace("xml", r"(?s)<!--.*?-->", "")
+    xml = _plain_names(xml, "query-definition", ("query-definition", "subquery-identifier", "query-lines", "query-line"))
+    xml = _plain_names(xml, "identifier", ("identifier",))
+    xml = F.regexp_replace(xml, r"</?own\.query-lines(\s[^>]*)?/?>", "")
+    definitions = F.regexp_extract_all(
+        xml, F.lit(r"(?s)<own\.query-definition(?:\s[^>]*?)?(?:/>|>.*?</own\.query-definition\s*>)"), 0)
+    defs = rule_files.select(
+        "file_name", F.regexp_extract("file_name", r"(\d+)", 1).alias("goal"),
+        F.posexplode(definitions).alias("def_pos", "definition"))
+    plain = F.regexp_replace("definition", r"<(/?)own\.", "<$1")
+    defs = defs.select("file_name", "goal", "def_pos", F.from_xml(plain, DEFINITION_SCHEMA).alias("d"))
+    identifier, sub_id = F.col("d.identifier"), F.col("d.`subquery-identifier`")
+    section = F.when(F.length(identifier) > 0, F.substring_index(identifier, "/", -1)).otherwise(sub_id)
     return defs.select(
         "file_name", "goal", F.col("def_pos").cast("int"),
         identifier.alias("identifier"), sub_id.alias("subquery_identifier"),
-        F.when(F.length(section) > 0, section).alias("section"), lines.alias("lines"))
+        F.when(F.length(section) > 0, section).alias("section"),
+        F.coalesce("d.`query-line`", F.array().cast("array<string>")).alias("lines"))
 
 
 def rule_lines(rule_files: DataFrame) -> DataFrame:

@@ -21,14 +21,14 @@ from typing import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goaltag.sources.corpus import PATENT_SCHEMA
+from goaltag.sources.corpus import PATENT_SCHEMA, with_row_key
 
 BATCH_COLUMN = "batch"
 VERSION_COLUMN = "v"
 
 
 def corpus_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the patent files under ``path`` with the declared schema.
+    """Stream the patent files under ``path`` with the declared schema and a row key.
 
     A file stream watches a folder; when ``path`` is a single file, its folder is watched
     with a name filter that admits only that file.
@@ -37,8 +37,8 @@ def corpus_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1
               .option("maxFilesPerTrigger", max_files_per_trigger))
     if is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+        return with_row_key(reader.option("pathGlobFilter", name).parquet(folder))
+    return with_row_key(reader.parquet(path))
 
 
 def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None],

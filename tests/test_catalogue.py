@@ -48,6 +48,19 @@ def test_extract_catalogue(spark):
         (i + 4, "10", *r[1:]) for i, r in enumerate(expected)]
 
 
+def test_lines_in_file_order_whatever_the_wrappers_and_namespaces(spark):
+    # An invented file with a default namespace, two wrappers and a line of another vocabulary.
+    xml = """<query xmlns="urn:example:queries" xmlns:o="urn:example:other"><part><query-definition>
+      <subquery-identifier>2.1</subquery-identifier>
+      <query-lines><query-line>one</query-line></query-lines><query-line>two</query-line>
+      <o:query-line>other</o:query-line>
+      <query-lines><query-line>three</query-line><query-line>four</query-line></query-lines>
+    </query-definition></part></query>"""
+    files = spark.createDataFrame([("query_SDG2.xml", xml)], "file_name string, xml string")
+    rows = extract_catalogue(files).orderBy("rule_id").select("section", "text").collect()
+    assert [tuple(r) for r in rows] == [("2.1", f"({t})") for t in ("one", "two", "three", "four")]
+
+
 # Raw line, after the literal rewrite, after grouping.
 REWRITES = [
     ('"LAND use"', "L use", "(L use)"),

@@ -10,6 +10,7 @@ from goaltag.plans.catalogue import load_catalogue
 from goaltag.plans.incremental import merge_new_rules, read_table, tag_years, write_partitions
 from goaltag.plans.tagging import PreparedRules, patent_documents, tag
 from goaltag.sources.corpus import scan_corpus, table_path
+from tests.rows import patents
 
 
 
@@ -45,3 +46,23 @@ def test_merge_new_rules_is_idempotent(spark, small_dir, scratch):
     assert _same(read_table(spark, table), full)
     merge_new_rules(docs, catalogue, new_ids, table)
     assert _same(read_table(spark, table), full)
+
+
+def test_year_that_loses_its_last_match(spark, scratch):
+    rules = PreparedRules.from_catalogue(spark.createDataFrame(
+        [(1, "6", "6.1", "(water)")], "rule_id bigint, goal string, section string, text string"))
+    table = os.path.join(scratch, "tagged")
+    every = F.lit(True)
+    before = patent_documents(patents(spark, [("A", "water", None, 2001), ("B", "water", None, 2002)]))
+    after = patent_documents(patents(spark, [("A", "gear", None, 2001)]))
+    tag_years(before, rules, table, every)
+    tag_years(after, rules, table, F.col("filing_year") == 2001)
+    assert [r["publication_number"] for r in read_table(spark, table).collect()] == ["B"]
+
+
+def test_year_filter_reaches_the_scan(spark, scratch):
+    path = os.path.join(scratch, "corpus")
+    patents(spark, [("A", "water", None, 2001), ("B", "water", None, 2002)]).drop("doc_key") \
+        .write.partitionBy("filing_year").parquet(path)
+    plan = patent_documents(scan_corpus(spark, path)).filter("filing_year = 2001")._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(filing_year" in plan

@@ -16,8 +16,9 @@ from goaltag.functions.rule_syntax import RuleError, parse_rule
 from goaltag.functions.vocab import ENGLISH_STOP_WORDS
 from goaltag.plans.catalogue import load_catalogue
 from goaltag.plans.tagging import PreparedRules, document_hits, patent_documents
-from goaltag.sources.corpus import PATENT_SCHEMA, scan_corpus, table_path
+from goaltag.sources.corpus import scan_corpus, table_path, with_row_key
 from tests import naive
+from tests.rows import patents
 
 # Invented patent rows for the test: markup, entities, blends, no-break spaces, empty and
 # whitespace fields, repeats and NEAR pairs just inside and outside their distance.
@@ -79,7 +80,7 @@ def _catalogue(spark, texts):
 
 
 def test_hand_rules_on_made_up_rows(spark):
-    corpus = spark.createDataFrame(MADE_UP_ROWS, PATENT_SCHEMA)
+    corpus = patents(spark, MADE_UP_ROWS)
     got, want = _compare(spark, corpus, _catalogue(spark, HAND_RULES))
     assert got == want
     assert len(want) >= 15
@@ -87,15 +88,14 @@ def test_hand_rules_on_made_up_rows(spark):
 
 def test_whole_odd_catalogue_on_odd_rows(spark, odd_dir):
     catalogue = load_catalogue(spark, odd_dir)
-    corpus = scan_corpus(spark, table_path(odd_dir, "patents")).unionByName(
-        spark.createDataFrame(MADE_UP_ROWS, PATENT_SCHEMA))
+    corpus = with_row_key(scan_corpus(spark, table_path(odd_dir, "patents"))).unionByName(patents(spark, MADE_UP_ROWS))
     got, want = _compare(spark, corpus, catalogue)
     assert got == want
     assert len(want) > 100
 
 
 def test_repeated_rows_stay_separate(spark):
-    corpus = spark.createDataFrame(MADE_UP_ROWS, PATENT_SCHEMA)
+    corpus = patents(spark, MADE_UP_ROWS)
     docs = patent_documents(corpus)
     rules = PreparedRules.from_catalogue(_catalogue(spark, ["(microfiltration)"]))
     hits = document_hits(docs, rules, ["publication_number"])

@@ -4,25 +4,28 @@ from __future__ import annotations
 
 from goaltag.plans.review import snippets
 from goaltag.plans.tagging import PreparedRules, patent_documents
-from goaltag.sources.corpus import PATENT_SCHEMA
+from tests.rows import patents
 
 # Invented rows for the test.
 ROWS = [("S-1", "Solar power", "one two three four five six membrane filtration seven eight "
          "nine ten eleven twelve", 2020),
         ("S-2", None, "<b>Membrane</b> units", 2021),
-        ("S-3", "Gearbox", "shaft", 2021)]
+        ("S-3", "Gearbox", "shaft", 2021),
+        ("S-4", None, "a lone membrane first, then far on a membrane near filtration here", 2021)]
 RULES = [(1, "6", "6.1", "(membrane) NEAR/2 (filtration)"), (2, "6", "6.2", "(membrane)"),
          (3, "7", "7.1", "(waste-water)")]
 
 
 def test_snippets(spark):
-    docs = patent_documents(spark.createDataFrame(ROWS, PATENT_SCHEMA))
+    docs = patent_documents(patents(spark, ROWS))
     rules = PreparedRules.from_catalogue(spark.createDataFrame(
         RULES, "rule_id bigint, goal string, section string, text string"))
     got = {(r["rule_id"], r["term"], r["snippet"]) for r in snippets(docs, rules, width=2)
            .select("rule_id", "term", "snippet").collect()}
     assert got == {
-        (1, "membrane", "five six [membrane] filtration seven"),
+        (1, "membrane filtration", "five six [membrane] [filtration] seven eight"),
+        (1, "membrane near filtration", "on a [membrane] [near] [filtration] here"),
+        (2, "membrane", "a lone [membrane] first then"),
         (2, "membrane", "five six [membrane] filtration seven"),
         (2, "membrane", "[membrane] units"),
     }

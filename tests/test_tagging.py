@@ -9,7 +9,7 @@ from goaltag.operators.rules import MatchOptions
 from goaltag.plans.report import goal_report
 from goaltag.plans.single_rule import filter_by_rule
 from goaltag.plans.tagging import PreparedRules, patent_documents, tag
-from goaltag.sources.corpus import PATENT_SCHEMA
+from tests.rows import patents
 
 # (rule, document text, expected match); the texts are invented.
 EDGE_CASES = [
@@ -46,8 +46,7 @@ def test_one_hit_per_document_and_rule(spark):
     docs = spark.createDataFrame([(1, "water water water")], "doc_key bigint, doctext string")
     rules = PreparedRules.from_catalogue(spark.createDataFrame(
         [(1, "6", "6.1", "(water)")], "rule_id bigint, goal string, section string, text string"))
-    tagged = tag(patent_documents(spark.createDataFrame(
-        [("X", "water water", None, 2000)], PATENT_SCHEMA)), rules)
+    tagged = tag(patent_documents(patents(spark, [("X", "water water", None, 2000)])), rules)
     assert [r["sdg"] for r in tagged.collect()] == ["[6, 6.1]"]
 
 
@@ -67,7 +66,7 @@ CATALOGUE_SCHEMA = "rule_id bigint, goal string, section string, text string"
 
 
 def test_end_to_end_tags_and_report(spark):
-    corpus = spark.createDataFrame([r for r, _ in END_TO_END], PATENT_SCHEMA)
+    corpus = patents(spark, [r for r, _ in END_TO_END])
     rules = PreparedRules.from_catalogue(spark.createDataFrame(RULES, CATALOGUE_SCHEMA))
     tagged = tag(patent_documents(corpus), rules).cache()
     got = sorted(tuple(r) for r in tagged.collect())
@@ -87,17 +86,16 @@ def test_report_ignores_unknown_goals_and_handles_tight_tags(spark):
 
 
 def test_empty_inputs(spark):
-    empty_corpus = spark.createDataFrame([], PATENT_SCHEMA)
+    empty_corpus = patents(spark, [])
     rules = PreparedRules.from_catalogue(spark.createDataFrame(RULES, CATALOGUE_SCHEMA))
     assert tag(patent_documents(empty_corpus), rules).count() == 0
-    corpus = spark.createDataFrame([r for r, _ in END_TO_END], PATENT_SCHEMA)
+    corpus = patents(spark, [r for r, _ in END_TO_END])
     no_rules = PreparedRules.from_catalogue(spark.createDataFrame([], CATALOGUE_SCHEMA))
     assert tag(patent_documents(corpus), no_rules).count() == 0
 
 
 def test_field_scoped_rules(spark):
-    docs = patent_documents(spark.createDataFrame(
-        [("A", "water pump", "gear", 2000), ("B", "gear", "water pump", 2000)], PATENT_SCHEMA))
+    docs = patent_documents(patents(spark, [("A", "water pump", "gear", 2000), ("B", "gear", "water pump", 2000)]))
     fields = {"title": F.col("title"), "abstract": F.col("abstract"),
               "doctext": F.col("doctext")}
     opts = MatchOptions(fields=("title", "abstract", "doctext"))
