@@ -17,9 +17,9 @@ Documents are posted under each (coordinate, value) pair. Three rules keep the p
 * documents with identical sets are represented by one of them.
 
 A large group of near copies still shares its postings. Its members are first compared with
-one pivot per posting, which ties most of them together at a cost in proportion to the
-posting. Only members of postings that are not yet in one group are then compared pair by
-pair; no pair that could join two groups is left out.
+a few pivots per posting, which ties most of them together at a cost in proportion to the
+posting. Only members that are not yet in one group are then compared pair by pair, each pair
+under the first value that both have posted; no pair that could join two groups is left out.
 
 Words are runs without ASCII white space, A-Z lower-cased. A document with fewer words than a
 shingle has its whole sequence as one shingle. Null and empty texts have an empty set and are
@@ -47,8 +47,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 COORDINATES = 64
 MATCHES = 32
-#: Pairs compared at most, per posting row, before another pivot round is tried first.
-PAIRS_PER_POSTING = 4
+#: Members of a posting that all others are compared with in a pivot round.
+PIVOTS = 4
+#: Open pairs per posting row up to which they are compared without another pivot round.
+PAIRS_PER_POSTING = 40
 
 _KEYS = odd_keys(COORDINATES, 23)[:, None]
 
@@ -90,15 +92,14 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def postings(signed: DataFrame) -> DataFrame:
-    """(value, id): the values under which each signature is posted by the prefix rule."""
+    """(id, posted): the values under which each signature is posted, from rare to frequent."""
     values = signed.select("id", F.posexplode("signature")).select(
         "id", (F.col("pos") * F.lit(1 << 32) + F.col("col")).alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     ranked = (values.join(shared, "value").groupBy("id")
               .agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("shared"))
               .filter(F.size("shared") >= MATCHES))
-    prefix = F.slice("shared", F.lit(1), F.size("shared") - (MATCHES - 1))
-    return ranked.select("id", F.explode(prefix).alias("posted")).select("posted.value", "id")
+    return ranked.select("id", F.slice("shared.value", F.lit(1), F.size("shared") - (MATCHES - 1)).alias("posted"))
 
 
 def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,12 +146,12 @@ def _confirmed(pairs: DataFrame, signed: DataFrame, sets: DataFrame) -> DataFram
 
 
 def _grouped(posted: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """Postings with each document's group so far, where a value spans several groups."""
+    """(value, id, group) of the postings that span several of the groups found so far."""
     if labels is None:
         grouped = posted.withColumn("group", F.col("id"))
     else:
-        grouped = posted.join(labels, "id", "left").select(
-            "value", "id", F.coalesce("component_id", "id").alias("group"))
+        grouped = posted.join(labels, "id", "left").withColumn("group", F.coalesce("component_id", "id"))
+    grouped = grouped.select("id", "group", F.explode("posted").alias("value"))
     spread = (grouped.groupBy("value").agg(F.min("group").alias("lo"), F.max("group").alias("hi"))
               .filter("lo < hi").select("value"))
     return saved(grouped.join(spread, "value"), "postings")
@@ -165,17 +166,21 @@ def _open_pairs(grouped: DataFrame) -> tuple[int, int]:
 
 
 def _pivot_pairs(grouped: DataFrame, turn: int) -> DataFrame:
-    """Each posted document with its posting's pivot, which changes from turn to turn."""
-    order = F.struct(F.xxhash64("id", F.lit(turn)).alias("rank"), "id", "group")
-    pivots = grouped.groupBy("value").agg(F.min(order).alias("pivot"))
-    return (grouped.join(pivots, "value").filter("group <> pivot.group")
+    """Each posted document with its posting's pivots, which change from turn to turn."""
+    orders = [F.min(F.struct(F.xxhash64("id", F.lit(turn * PIVOTS + k)).alias("rank"), "id", "group"))
+              for k in range(PIVOTS)]
+    pivots = grouped.groupBy("value").agg(F.array_distinct(F.array(*orders)).alias("pivots"))
+    return (grouped.join(pivots, "value")
+            .select("id", "group", F.explode(F.filter("pivots", lambda p: p["group"] != F.col("group"))).alias("pivot"))
             .select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b")))
 
 
-def _all_pairs(grouped: DataFrame) -> DataFrame:
-    """Every pair of a posting that lies in two groups."""
-    left, right = grouped.alias("l"), grouped.alias("r")
-    return (left.join(right, F.expr("l.value = r.value AND l.id < r.id AND l.group <> r.group"))
+def _all_pairs(grouped: DataFrame, posted: DataFrame) -> DataFrame:
+    """Every pair of posted documents that lies in two groups, once."""
+    rows = grouped.join(posted, "id")
+    return (rows.alias("l").join(rows.alias("r"), F.expr(
+        "l.value = r.value AND l.id < r.id AND l.group <> r.group "
+        "AND array_intersect(l.posted, r.posted)[0] = l.value"))
             .select(F.col("l.id").alias("a"), F.col("r.id").alias("b")))
 
 
@@ -191,7 +196,7 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "te
                    .dropDuplicates(["set_key"]), "distinct-sets")
 
     posted = saved(postings(single), "postings")
-    wanted = posted.select("id").distinct()
+    wanted = posted.select("id")
     sets = saved(rows.join(wanted, "id", "left_semi").mapInArrow(
         _sets, f"id {dict(rows.dtypes)['id']}, shingles binary"), "shingle-sets")
 
@@ -200,8 +205,8 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "te
         grouped = _grouped(posted, labels)
         n_rows, n_pairs = _open_pairs(grouped)
         # Pivots are worth another turn only while they still tie groups together.
-        settled = n_pairs <= PAIRS_PER_POSTING * n_rows or (last is not None and n_pairs > 0.5 * last)
-        pairs = _all_pairs(grouped) if settled else _pivot_pairs(grouped, turn)
+        settled = n_pairs <= PAIRS_PER_POSTING * n_rows or (last is not None and n_pairs > 0.8 * last)
+        pairs = _all_pairs(grouped, posted) if settled else _pivot_pairs(grouped, turn)
         found.append(saved(_confirmed(pairs, single, sets), "links"))
         tied = found[0]
         for more in found[1:]:
