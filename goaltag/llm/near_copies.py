@@ -225,8 +225,8 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "te
 def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each group, with the columns of ``docs``."""
     dropped = (near_copy_groups(docs, id_column, text).filter("NOT kept")
-               .select(F.col(id_column).alias("dropped_id")).distinct())
-    return docs.join(dropped, docs[id_column] == F.col("dropped_id"), "left_anti")
+               .select(F.col(id_column).alias("id")).distinct())
+    return docs.alias("docs").join(dropped.alias("dropped"), F.expr(f"docs.`{id_column}` = dropped.id"), "left_anti")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
