@@ -16,10 +16,11 @@ Documents are posted under each (coordinate, value) pair. Three rules keep the p
   last, and are not posted;
 * documents with identical sets are represented by one of them.
 
-A large group of near copies still shares its postings. Its members are first compared with
-a few pivots per posting, which ties most of them together at a cost in proportion to the
-posting. Only members that are not yet in one group are then compared pair by pair, each pair
-under the first value that both have posted; no pair that could join two groups is left out.
+Rows under one posting are compared inside a task, which returns no pairs but the few links that
+tie together what it found alike (see ``blocks``). Postings with the same members are compared
+once. What the signatures tie together is a group of candidates; the full sets of each group are
+then compared in the same way, with each text sent once unless its group is larger than a task
+may hold. So the tables in between grow with the documents, not with the pairs of a group.
 
 Words are runs without ASCII white space, A-Z lower-cased. A document with fewer words than a
 shingle has its whole sequence as one shingle. Null and empty texts have an empty set and are
@@ -37,6 +38,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goaltag.llm.blocks import OpenSets, forest, tying_links
 from goaltag.llm.components import components
 from goaltag.llm.store import documents, saved
 from goaltag.llm.words import Slab, odd_keys, slabs, windows
@@ -47,10 +49,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 COORDINATES = 64
 MATCHES = 32
-#: Members of a posting that all others are compared with in a pivot round.
-PIVOTS = 4
-#: Open pairs per posting row up to which they are compared without another pivot round.
-PAIRS_PER_POSTING = 40
+#: Signatures, and bytes of text, that one task compares with each other.
+BLOCK_SIGNATURES = 8192
+BLOCK_BYTES = 16 << 20
 
 _KEYS = odd_keys(COORDINATES, 23)[:, None]
 
@@ -70,118 +71,73 @@ def shingle_sets(slab: Slab) -> Iterator[np.ndarray]:
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, sets, rows = [], [], []
+        sizes, n_bytes, sets, rows, sketches = [], [], [], [], []
         for slab in slabs(batch["text"]):
+            n_bytes.extend(np.diff(slab.offsets))
             for shingles in shingle_sets(slab):
                 sizes.append(len(shingles))
-                sets.append(blake2b(shingles, digest_size=16).digest() if len(shingles) else None)
-                rows.append(((shingles * _KEYS) >> np.uint64(32)).min(axis=1).astype(np.uint32)
-                            .view(np.int32) if len(shingles) else None)
+                if len(shingles):
+                    least = ((shingles * _KEYS) >> np.uint64(32)).min(axis=1).astype(np.uint32)
+                    sets.append(blake2b(shingles, digest_size=16).digest())
+                    rows.append(least.view(np.int32))
+                    sketches.append(least.astype(np.uint8).tobytes())
+                else:
+                    sets.append(None), rows.append(None), sketches.append(None)
         yield pa.RecordBatch.from_arrays(
-            [batch["id"], pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()),
-             pa.array(rows, pa.list_(pa.int32()))],
-            ["id", "n_shingles", "set_key", "signature"])
+            [batch["id"], pa.array(sizes, pa.int64()), pa.array(n_bytes, pa.int64()), pa.array(sets, pa.binary()),
+             pa.array(rows, pa.list_(pa.int32())), pa.array(sketches, pa.binary())],
+            ["id", "n_shingles", "n_bytes", "set_key", "signature", "sketch"])
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """(id, n_shingles, set_key, signature) of ``docs`` (id, text)."""
+    """(id, n_shingles, n_bytes, set_key, signature, sketch) of ``docs`` (id, text).
+
+    ``sketch`` holds the last byte of each coordinate: enough to count those that agree, as
+    unlike coordinates seldom share it and a pair too many is found out later.
+    """
     ship_package(docs.sparkSession)
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(
-        _signatures, f"id {kind}, n_shingles long, set_key binary, signature array<int>")
+    return docs.mapInArrow(_signatures, f"id {kind}, n_shingles long, n_bytes long, set_key binary, "
+                                        "signature array<int>, sketch binary")
 
 
 def postings(signed: DataFrame) -> DataFrame:
-    """(id, posted): the values under which each signature is posted, from rare to frequent."""
+    """(id, value): the values under which each signature is posted, its rarest ones."""
     values = signed.select("id", F.posexplode("signature")).select(
         "id", (F.col("pos") * F.lit(1 << 32) + F.col("col")).alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     ranked = (values.join(shared, "value").groupBy("id")
               .agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("shared"))
               .filter(F.size("shared") >= MATCHES))
-    return ranked.select("id", F.slice("shared.value", F.lit(1), F.size("shared") - (MATCHES - 1)).alias("posted"))
-
-
-def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose signatures agree in enough coordinates."""
-    for batch in batches:
-        left, right = (np.asarray(batch[c].flatten()).reshape(-1, COORDINATES)
-                       for c in ("signature_a", "signature_b"))
-        hit = pa.array((left == right).sum(axis=1) >= MATCHES)
-        yield batch.select(["a", "b"]).filter(hit)
-
-
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose full sets are similar enough."""
-    for batch in batches:
-        hits = []
-        for left, right in zip(batch["set_a"], batch["set_b"]):
-            left, right = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
-            both = len(np.intersect1d(left, right, assume_unique=True))
-            hits.append(100 * both >= SIMILARITY * (len(left) + len(right) - both))
-        yield batch.select(["a", "b"]).filter(pa.array(hits, pa.bool_()))
-
-
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for slab in slabs(batch["text"]):
-            sets = [x.tobytes() for x in shingle_sets(slab)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"].slice(slab.row, slab.n), pa.array(sets, pa.binary())],
-                ["id", "shingles"])
-
-
-def _with_both(pairs: DataFrame, table: DataFrame, column: str, name: str) -> DataFrame:
-    for side in ("a", "b"):
-        pairs = pairs.join(table.select(F.col("id").alias(side),
-                                        F.col(column).alias(f"{name}_{side}")), side)
-    return pairs
-
-
-def _confirmed(pairs: DataFrame, signed: DataFrame, sets: DataFrame) -> DataFrame:
-    """The linked ones among candidate pairs (a, b)."""
-    kind = f"a {dict(pairs.dtypes)['a']}, b {dict(pairs.dtypes)['b']}"
-    agreeing = _with_both(pairs.distinct(), signed, "signature", "signature").mapInArrow(_agreeing, kind)
-    return _with_both(agreeing, sets, "shingles", "set").mapInArrow(_similar, kind)
+    posted = F.slice("shared.value", F.lit(1), F.size("shared") - (MATCHES - 1))
+    return ranked.select("id", F.explode(F.array_distinct(posted)).alias("value"))
 
 
-def _grouped(posted: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """(value, id, group) of the postings that span several of the groups found so far."""
-    if labels is None:
-        grouped = posted.withColumn("group", F.col("id"))
-    else:
-        grouped = posted.join(labels, "id", "left").withColumn("group", F.coalesce("component_id", "id"))
-    grouped = grouped.select("id", "group", F.explode("posted").alias("value"))
-    spread = (grouped.groupBy("value").agg(F.min("group").alias("lo"), F.max("group").alias("hi"))
-              .filter("lo < hi").select("value"))
-    return saved(grouped.join(spread, "value"), "postings")
+def _distinct_postings(posted: DataFrame) -> DataFrame:
+    """The postings with several members, one of those with the same members."""
+    members = [F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"members_{k}") for k in range(2)]
+    per_value = posted.groupBy("value").agg(F.count(F.lit(1)).alias("n"), *members).filter("n > 1")
+    chosen = per_value.groupBy("n", "members_0", "members_1").agg(F.min("value").alias("value"))
+    return posted.join(chosen.select("value"), "value")
 
 
-def _open_pairs(grouped: DataFrame) -> tuple[int, int]:
-    """Rows of the postings, and pairs in them that lie in two groups."""
-    sizes = grouped.groupBy("value", "group").agg(F.count(F.lit(1)).cast("double").alias("n"))
-    per_value = sizes.groupBy("value").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("own"))
-    rows, pairs = per_value.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("own")) / 2)).first()
-    return int(rows or 0), int(pairs or 0)
+def _alike(table: pa.Table) -> pa.Table:
+    """Links between rows whose signatures agree in enough coordinates."""
+    sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
+    return forest(table["id"], lambda row, others: (sketches[others] == sketches[row]).sum(axis=1) >= MATCHES)
 
 
-def _pivot_pairs(grouped: DataFrame, turn: int) -> DataFrame:
-    """Each posted document with its posting's pivots, which change from turn to turn."""
-    orders = [F.min(F.struct(F.xxhash64("id", F.lit(turn * PIVOTS + k)).alias("rank"), "id", "group"))
-              for k in range(PIVOTS)]
-    pivots = grouped.groupBy("value").agg(F.array_distinct(F.array(*orders)).alias("pivots"))
-    return (grouped.join(pivots, "value")
-            .select("id", "group", F.explode(F.filter("pivots", lambda p: p["group"] != F.col("group"))).alias("pivot"))
-            .select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b")))
+def _similar(table: pa.Table) -> pa.Table:
+    """Links between rows whose full sets are similar enough."""
+    sets = [x for chunk in table["text"].chunks for slab in slabs(chunk) for x in shingle_sets(slab)]
+    filled = np.array([len(x) > 0 for x in sets], bool)
+    compared = OpenSets([x for x in sets if len(x)])
 
+    def similar(row: int, others: np.ndarray) -> np.ndarray:
+        both = compared.shared(row, others)
+        return 100 * both >= SIMILARITY * (compared.sizes[row] + compared.sizes[others] - both)
 
-def _all_pairs(grouped: DataFrame, posted: DataFrame) -> DataFrame:
-    """Every pair of posted documents that lies in two groups, once."""
-    rows = grouped.join(posted, "id")
-    return (rows.alias("l").join(rows.alias("r"), F.expr(
-        "l.value = r.value AND l.id < r.id AND l.group <> r.group "
-        "AND array_intersect(l.posted, r.posted)[0] = l.value"))
-            .select(F.col("l.id").alias("a"), F.col("r.id").alias("b")))
+    return forest(table["id"].filter(pa.array(filled)), similar)
 
 
 def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -190,31 +146,19 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "te
     signed = saved(signatures(rows), "signatures")
     named = signed.filter("id IS NOT NULL AND n_shingles > 0")
     same_set = named.groupBy("set_key").agg(F.min("id").alias("first_id"))
-    members = named.join(same_set, "set_key")
+    members = named.select("id", "set_key").join(same_set, "set_key")
     links = members.filter("id <> first_id").select(F.col("id").alias("a"), F.col("first_id").alias("b"))
-    single = saved(members.filter("id = first_id").select("id", "set_key", "signature")
+    single = saved(named.join(same_set, "set_key").filter("id = first_id")
+                   .select("id", "set_key", "n_bytes", "signature", "sketch")
                    .dropDuplicates(["set_key"]), "distinct-sets")
 
-    posted = saved(postings(single), "postings")
-    wanted = posted.select("id")
-    sets = saved(rows.join(wanted, "id", "left_semi").mapInArrow(
-        _sets, f"id {dict(rows.dtypes)['id']}, shingles binary"), "shingle-sets")
-
-    labels, found, last, turn = None, [], None, 0
-    while True:
-        grouped = _grouped(posted, labels)
-        n_rows, n_pairs = _open_pairs(grouped)
-        # Pivots are worth another turn only while they still tie groups together.
-        settled = n_pairs <= PAIRS_PER_POSTING * n_rows or (last is not None and n_pairs > 0.8 * last)
-        pairs = _all_pairs(grouped, posted) if settled else _pivot_pairs(grouped, turn)
-        found.append(saved(_confirmed(pairs, single, sets), "links"))
-        tied = found[0]
-        for more in found[1:]:
-            tied = tied.unionByName(more)
-        if settled:
-            labels = components(tied.unionByName(links))
-            break
-        labels, last, turn = saved(components(tied), "groups"), n_pairs, turn + 1
+    posted = _distinct_postings(saved(postings(single), "postings"))
+    alike = tying_links(posted.select(F.col("value").alias("key"), "id", F.lit(1).alias("size")),
+                        single.select("id", "sketch"), _alike, BLOCK_SIGNATURES)
+    candidates = components(alike).join(single.select("id", "n_bytes"), "id")
+    similar = tying_links(candidates.select(F.col("component_id").alias("key"), "id", F.col("n_bytes").alias("size")),
+                          rows, _similar, BLOCK_BYTES)
+    labels = components(similar.unionByName(links))
 
     component = F.coalesce("component_id", "id")
     return (signed.select("id", "n_shingles").join(labels, "id", "left")

@@ -40,27 +40,35 @@ def _shingles(text: str | None) -> set:
     return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_copies_equal_brute_force(spark):
-    sets = [_shingles(t) for t in texts()]
+def _check_near_copies(spark, rows):
+    sets = [_shingles(t) for t in rows]
     root = list(range(len(sets)))
     for b in range(len(sets)):
         for a in range(b):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 low, high = sorted((root[a], root[b]))
                 root = [low if r == high else r for r in root]
-    found = by_id(near_copies.near_copy_groups(documents(spark)), "n_shingles", "component_id", "kept")
+    found = by_id(near_copies.near_copy_groups(documents(spark, rows)), "n_shingles", "component_id", "kept")
     assert found == {k: (len(sets[k]), root[k], root[k] == k) for k in range(len(sets))}
+    return root
+
+
+def test_near_copies_equal_brute_force(spark):
+    root = _check_near_copies(spark, texts())
     kept = near_copies.drop_near_copies(documents(spark))
     assert kept.columns == documents(spark).columns
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(root))
 
 
-def test_large_group_of_near_copies(spark, monkeypatch):
-    monkeypatch.setattr(near_copies, "PAIRS_PER_POSTING", 1)  # forces pivot rounds
+def test_groups_larger_than_a_block(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_SIGNATURES", 16)
+    monkeypatch.setattr(near_copies, "BLOCK_BYTES", 4000)
     words = [f"v{k}" for k in range(100)]
-    rows = [" ".join(words[:k] + ["other"] + words[k + 1:]) for k in range(60)]
-    found = by_id(near_copies.near_copy_groups(documents(spark, rows)), "component_id")
-    assert set(found.values()) == {(0,)}
+    close = [" ".join(words[:k] + ["other"] + words[k + 1:]) for k in range(60)]
+    # Each has about 0.6 of its shingles in common with the rest, too few for a link.
+    apart = [" ".join(w if at % 20 else f"x{k}-{at}" for at, w in enumerate(words, k)) for k in range(20)]
+    chain = [" ".join(f"c{k}" for k in range(8 * n, 8 * n + 100)) for n in range(20)]
+    _check_near_copies(spark, close + apart + chain)
 
 
 def test_repeated_passages_equal_brute_force(spark):
