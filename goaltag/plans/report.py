@@ -20,6 +20,9 @@ HIT_CARRY = ["publication_number", "filing_year"]
 # A whole NEAR/n operator word of a translated rule.
 NEAR_OPERATOR = r"(?<![^\s()|])NEAR/\d+(?![^\s()|])"
 
+# The publication number's text before its first dash.
+AUTHORITY = "upper(trim(substring_index(publication_number, '-', 1))) AS authority"
+
 
 def goal_names(spark: SparkSession) -> DataFrame:
     """The goal dimension ``sdg_no string, sdg_name string``."""
@@ -54,6 +57,17 @@ def goal_report(tagged: DataFrame) -> DataFrame:
     return count_by_goal(unpack_tags(tagged))
 
 
+def inspect_tagged(tagged: DataFrame) -> DataFrame:
+    """One row per tag of a tagged table, with its section, goal number and goal name.
+
+    Tags of unknown goals stay, without a name.
+    """
+    names = F.broadcast(goal_names(tagged.sparkSession))
+    return (unpack_tags(tagged).join(names, "sdg_no", "left")
+            .select("publication_number", "title_available", "abstract_available", "sdg",
+                    "sdg_section", "sdg_no", "sdg_name"))
+
+
 def all_hits(spark: SparkSession, data_dir: str, carry=HIT_CARRY) -> DataFrame:
     """``doc_key, carry..., rule_id, goal, section, tags`` for a data folder."""
     docs, rules = load_inputs(spark, data_dir)
@@ -106,6 +120,19 @@ def goal_hits_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.groupBy("filing_year", "sdg_name").agg(F.count("*").alias("hits"))
 
 
+def goal_trend_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per filing year with tagged rows: each goal's share of them, 0 for goals without hits."""
+    per_row = (all_hits(spark, data_dir, ["filing_year"]).groupBy("doc_key", "filing_year")
+               .agg(F.collect_set("goal").alias("goals")))
+    counted = per_row.groupBy("filing_year").agg(F.count("*").alias("tagged"), *[
+        F.count_if(F.array_contains("goals", number)).alias(f"goal_{number}") for number in GOAL_NAMES])
+    per_goal = F.array(*[F.struct(F.lit(name).alias("sdg_name"), F.col(f"goal_{number}").alias("goal_rows"))
+                         for number, name in GOAL_NAMES.items()])
+    return (counted.select("filing_year", "tagged", F.inline(per_goal))
+            .select("filing_year", "sdg_name", "goal_rows", "tagged",
+                    (F.col("goal_rows") / F.col("tagged")).alias("share")))
+
+
 def tagged_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per filing year: patent rows, rows with at least one hit and their share."""
     docs, rules = load_inputs(spark, data_dir)
@@ -191,8 +218,16 @@ def top_rules_per_goal(spark: SparkSession, data_dir: str) -> DataFrame:
 def goal_hits_by_authority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits per publishing authority (number prefix, trimmed, upper case) and goal name."""
     hits = _named(all_hits(spark, data_dir, ["publication_number"]))
-    authority = F.upper(F.trim(F.substring_index("publication_number", "-", 1)))
-    return hits.groupBy(authority.alias("authority"), "sdg_name").agg(F.count("*").alias("hits"))
+    return hits.groupBy(F.expr(AUTHORITY), "sdg_name").agg(F.count("*").alias("hits"))
+
+
+def tagged_share_by_authority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publishing authority: patent rows, rows with at least one hit and their share."""
+    docs, rules = load_inputs(spark, data_dir)
+    tagged = document_hits(docs, rules).select("doc_key").distinct().withColumn("hit", F.lit(1))
+    return (docs.selectExpr("doc_key", AUTHORITY).join(tagged, "doc_key", "left")
+            .groupBy("authority").agg(F.count("*").alias("n_rows"), F.count("hit").alias("tagged"))
+            .withColumn("share", F.col("tagged") / F.col("n_rows")))
 
 
 def sample_hits_for_review(spark: SparkSession, data_dir: str, per_goal: int = 25,
@@ -269,6 +304,32 @@ def rule_precision_on_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("labelled") > 0, F.col("both") / F.col("labelled")).alias("recall"))
 
 
+def rule_precision_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per goal and section of the catalogue: precision and recall against the community labels.
+
+    ``labelled`` counts the texts labelled with the goal, ``tagged`` those that match a rule of
+    the section, and ``both`` those that do both.
+    """
+    from goaltag.sources.corpus import LABELLED_SCHEMA, read_table, with_row_key
+
+    rules = PreparedRules.from_catalogue(load_catalogue(spark, data_dir))
+    texts = with_row_key(read_table(spark, data_dir, "labelled_texts", LABELLED_SCHEMA))
+    docs = (texts.withColumn("doctext", F.coalesce("text", F.lit("")))
+            .withColumnRenamed("goal", "label"))
+    goal = F.col("goal").cast("int").alias("goal")
+    sections = rules.tags.select(goal, "section").distinct()
+    labelled = texts.groupBy("goal").agg(F.count("*").alias("labelled"))
+    tagged = (document_hits(docs, rules, ["label"]).select("doc_key", "label", goal, "section").distinct()
+              .groupBy("goal", "section")
+              .agg(F.count("*").alias("tagged"), F.count_if(F.col("label") == F.col("goal")).alias("both")))
+    out = (sections.join(labelled, "goal", "left").join(tagged, ["goal", "section"], "left")
+           .fillna(0, ["labelled", "tagged", "both"]))
+    return out.select(
+        "goal", "section", "labelled", "tagged", "both",
+        F.when(F.col("tagged") > 0, F.col("both") / F.col("tagged")).alias("precision"),
+        F.when(F.col("labelled") > 0, F.col("both") / F.col("labelled")).alias("recall"))
+
+
 def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patent rows containing each plain word term of the rules, 0 for absent terms."""
     from goaltag.operators.rules import rule_terms
