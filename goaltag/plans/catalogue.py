@@ -80,16 +80,16 @@ def extract_catalogue(rule_files: DataFrame) -> DataFrame:
 
 
 def write_catalogue(catalogue: DataFrame, path: str) -> DataFrame:
-    """Write the catalogue with its warnings as Parquet (replacing ``path``) and read the rules
-    back, schema declared."""
-    catalogue.select("rule_id", "goal", "section", "text", "warnings").write.mode("overwrite").parquet(path)
+    """Write the catalogue with its warnings as Parquet to a new folder and read the rules back,
+    schema declared."""
+    catalogue.select("rule_id", "goal", "section", "text", "warnings").write.parquet(path)
     return catalogue.sparkSession.read.schema(CATALOGUE_SCHEMA).parquet(path)
 
 
-def load_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the catalogue from ``rule_files`` of a data folder, persisted in a run folder."""
+def load_catalogue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Extract the catalogue from ``rule_files`` of a data folder, written to ``output`` or a run folder."""
     files = read_rule_files(spark, table_path(data_dir, "rule_files"))
-    return write_catalogue(extract_catalogue(files), run_dir(spark, "catalogue"))
+    return write_catalogue(extract_catalogue(files), output or run_dir(spark, "catalogue"))
 
 
 def with_tags(catalogue: DataFrame) -> DataFrame:
@@ -118,8 +118,8 @@ def bulk_lines(stored: DataFrame, table: str = STORED_RULE_TABLE) -> DataFrame:
 
 
 def write_ndjson(lines: DataFrame, path: str) -> None:
-    """Write the ``line`` column as a text file, one JSON object per line."""
-    lines.select("line").write.mode("overwrite").text(path)
+    """Write the ``line`` column as text to a new folder, one JSON object per line."""
+    lines.select("line").write.text(path)
 
 
 def reset_rule_table(spark: SparkSession, name: str, location: str,
@@ -141,9 +141,12 @@ def load_rules(stored: DataFrame, name: str) -> None:
 # ---- jobs over a data folder: (spark, data_dir) -> DataFrame -------------------------------
 
 
-def extract_rule_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rule catalogue of a data folder's rule files, written to Parquet and read back."""
-    return load_catalogue(spark, data_dir)
+def extract_rule_catalogue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The rule catalogue of a data folder's rule files, written to Parquet and read back.
+
+    ``output`` names the new folder to write, which also holds each line's warnings.
+    """
+    return load_catalogue(spark, data_dir, output)
 
 
 def validate_rules(spark: SparkSession, data_dir: str) -> DataFrame:

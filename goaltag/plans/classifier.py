@@ -59,7 +59,7 @@ def train(texts: DataFrame, path: str | None = None) -> PipelineModel:
     """Fit the pipeline on labelled texts; save it to ``path`` when given."""
     model = goal_pipeline().fit(training_rows(texts))
     if path:
-        model.write().overwrite().save(path)
+        model.save(path)
     return model
 
 
@@ -111,9 +111,12 @@ def held_out_predictions(spark: SparkSession, data_dir: str,
     return predict(model, test, F.coalesce("text", F.lit("")))
 
 
-def train_goal_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out texts with their goal, the predicted goal and its probability."""
-    return held_out_predictions(spark, data_dir).select(
+def train_goal_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Held-out texts with their goal, the predicted goal and its probability.
+
+    ``model_path`` names the new folder that keeps the model, for ``classify_patents`` to use.
+    """
+    return held_out_predictions(spark, data_dir, model_path).select(
         "text_id", "goal", "predicted_goal", "probability")
 
 
@@ -124,12 +127,12 @@ def evaluate_classifier_by_goal(spark: SparkSession, data_dir: str) -> DataFrame
     return per_goal_metrics(preds)
 
 
-def classify_patents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted goal per patent row, from a model trained on all labelled texts.
+def classify_patents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Predicted goal per patent row, from the model at ``model_path`` or one trained on all labelled texts.
 
     The input is the match text with markup removed; rows whose text is empty are left out.
     """
-    model = train(_texts(spark, data_dir), run_dir(spark, "goal-model"))
+    model = PipelineModel.load(model_path) if model_path else train(_texts(spark, data_dir))
     patents = scan_corpus(spark, table_path(data_dir, "patents"))
     text = T.strip_html(T.match_text(F.col("title"), F.col("abstract")))
     docs = patents.select("publication_number", "filing_year", text.alias("doc")) \

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goaltag.plans.tagging import TAGGED_COLUMNS, PreparedRules, document_hits, pack_tags, tag
-from goaltag.streaming.tagging import path_exists
+from goaltag.streaming.tagging import delete_folder, path_exists
 
 YEAR = "filing_year"
 TABLE_COLUMNS = (*TAGGED_COLUMNS, YEAR)
@@ -127,3 +127,5 @@ def merge_new_rules(docs: DataFrame, catalogue: DataFrame, new_rule_ids: DataFra
     _log(spark, table, pending, staged, "staged")
     write_partitions(read_table(spark, staged), table)
     _log(spark, table, pending, staged, "done")
+    delete_folder(spark, staged)
+    hits.unpersist()

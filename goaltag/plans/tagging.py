@@ -86,8 +86,8 @@ def tag(docs: DataFrame, rules: PreparedRules, with_year: bool = False) -> DataF
 
 
 def write_tagged(tagged: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write tagged rows as zstd Parquet; a rerun replaces the folder's content."""
-    writer = tagged.write.mode("overwrite").option("compression", "zstd")
+    """Write tagged rows as zstd Parquet to a new folder; an existing one is an error."""
+    writer = tagged.write.option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -107,10 +107,13 @@ def load_inputs(spark: SparkSession, data_dir: str):
 # ---- jobs over a data folder: (spark, data_dir) -> DataFrame -------------------------------
 
 
-def tag_patent_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag every patent row, write the four columns as zstd Parquet, return what was written."""
+def tag_patent_corpus(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Tag every patent row, write the four columns as zstd Parquet, return what was written.
+
+    ``output`` names the new folder to write, for other jobs to read.
+    """
     docs, rules = load_inputs(spark, data_dir)
-    out = run_dir(spark, "tagged")
+    out = output or run_dir(spark, "tagged")
     write_tagged(tag(docs, rules), out)
     return spark.read.parquet(out)
 
@@ -148,10 +151,11 @@ def probe_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     return phrases.select("phrase_id").join(hits, "phrase_id", "left")
 
 
-def export_goal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_goal_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tagged rows with their texts, goal numbers and packed tags, written by filing year.
 
-    Only keys ride through matching; texts are joined back once per tagged row.
+    Only keys ride through matching; texts are joined back once per tagged row. ``output``
+    names the new folder to write.
     """
     docs, rules = load_inputs(spark, data_dir)
     hits = document_hits(docs, rules)
@@ -164,6 +168,6 @@ def export_goal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                                                         "; "), F.lit("]")).alias("sdg")))
     carry = ["publication_number", "title", "abstract", "filing_year"]
     out = docs.select("doc_key", *carry).join(packed, "doc_key").drop("doc_key")
-    path = run_dir(spark, "goal-documents")
-    out.write.mode("overwrite").partitionBy("filing_year").parquet(path)
+    path = output or run_dir(spark, "goal-documents")
+    out.write.partitionBy("filing_year").parquet(path)
     return spark.read.parquet(path).select(*carry, "goals", "sdg")

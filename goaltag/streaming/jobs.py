@@ -1,8 +1,8 @@
 """Streaming jobs over a data folder: ``(spark, data_dir) -> DataFrame``.
 
 Each job streams the folder's patents table to its end (``availableNow``), so a run picks up
-every file present and stops; the returned DataFrame is the job's final output. Run again
-with the same checkpoint, a job continues where it stopped.
+every file present and stops; the returned DataFrame is the job's final output. ``work_dir`` holds
+its progress and output: run again with the same one, a job continues where it stopped.
 """
 
 from __future__ import annotations
@@ -74,45 +74,45 @@ def rule_counts(hits: DataFrame) -> DataFrame:
     return hits.groupBy("rule_id").agg(F.count("*").alias("hits"))
 
 
-def _setup(spark: SparkSession, data_dir: str, name: str):
+def _setup(spark: SparkSession, data_dir: str, base: str):
     rules = PreparedRules.from_catalogue(load_catalogue(spark, data_dir))
-    return rules, run_dir(spark, name), table_path(data_dir, "patents")
+    return rules, base, table_path(data_dir, "patents")
 
 
 # ---- jobs over a data folder: (spark, data_dir) -> DataFrame -------------------------------
 
 
-def stream_tag_patents(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_tag_patents(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Tag the streamed corpus; the output folder ends with every tagged row exactly once."""
-    rules, base, corpus = _setup(spark, data_dir, "stream-tag")
+    rules, base, corpus = _setup(spark, data_dir, work_dir or run_dir(spark, "stream-tag"))
     return tag_stream(spark, corpus, rules, f"{base}/tagged", f"{base}/checkpoint")
 
 
-def stream_goal_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_goal_hits(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running hit counts per goal name over the streamed corpus."""
-    rules, base, corpus = _setup(spark, data_dir, "stream-goal-hits")
+    rules, base, corpus = _setup(spark, data_dir, work_dir or run_dir(spark, "stream-goal-hits"))
     totals = RunningTotals(f"{base}/checkpoint/totals", ["sdg_name"], ["count"],
                            "sdg_name string, count bigint")
     return count_stream(spark, corpus, rules, totals, f"{base}/checkpoint/stream",
                         goal_counts)
 
 
-def stream_goal_hits_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_goal_hits_by_year(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running hit counts per filing year and goal name; late rows of old years count too.
 
     Totals are kept for every (year, goal) seen, with no watermark, so nothing is dropped for
     arriving late; the state is bounded by years times goals.
     """
-    rules, base, corpus = _setup(spark, data_dir, "stream-goal-year")
+    rules, base, corpus = _setup(spark, data_dir, work_dir or run_dir(spark, "stream-goal-year"))
     totals = RunningTotals(f"{base}/checkpoint/totals", ["filing_year", "sdg_name"], ["hits"],
                            "filing_year int, sdg_name string, hits bigint")
     return count_stream(spark, corpus, rules, totals, f"{base}/checkpoint/stream",
                         goal_year_counts)
 
 
-def stream_rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rule_hit_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running hit counts per rule over the streamed corpus."""
-    rules, base, corpus = _setup(spark, data_dir, "stream-rule-hits")
+    rules, base, corpus = _setup(spark, data_dir, work_dir or run_dir(spark, "stream-rule-hits"))
     totals = RunningTotals(f"{base}/checkpoint/totals", ["rule_id"], ["hits"],
                            "rule_id bigint, hits bigint")
     return count_stream(spark, corpus, rules, totals, f"{base}/checkpoint/stream",

@@ -63,6 +63,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job itself has made."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a plain file rather than a folder."""
     jvm = spark.sparkContext._jvm

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from goaltag.plans import report, tagging
+from goaltag.plans import catalogue, report, tagging
 from goaltag.sources.corpus import LABELLED_SCHEMA, PATENT_SCHEMA
+from goaltag.streaming import jobs
 
 # Invented rules: (goal, section, lines).
 RULES = [(6, "6.1", ["water", "membrane W/2 filter"]), (6, "6.10", ["sewage"]), (7, "7.1", ["solar", "water AND turbine"])]
@@ -68,3 +70,42 @@ def test_inspecting_a_tagged_table(spark):
                                    "abstract_available boolean, sdg string")
     found = sorted(tuple(r)[4:] for r in report.inspect_tagged(tagged).collect())
     assert found == [("6, 6.1", "6", SIX), ("6, 6.1", "6", SIX), ("99, x", "99", None)]
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+def test_chosen_output_is_read_by_the_next_job_and_never_replaced(spark, folder, scratch):
+    tagged = tagging.tag_patent_corpus(spark, folder, f"{scratch}/tagged")
+    assert _rows(tagged) == [("XA-1-A", True, False, "[6, 6.1]"), ("XB-3-A", True, True, "[6, 6.10; 7, 7.1]"),
+                             ("xa-1-A", True, True, "[6, 6.1; 7, 7.1; 7, 7.1]")]
+    assert report.inspect_tagged(spark.read.parquet(f"{scratch}/tagged")).count() == 6
+    with pytest.raises(AnalysisException):
+        tagging.tag_patent_corpus(spark, folder, f"{scratch}/tagged")
+
+
+@pytest.mark.parametrize("job, expected", [
+    (jobs.stream_goal_hits, [(SEVEN, 3), (SIX, 3)]),
+    (jobs.stream_goal_hits_by_year, [(2000, SEVEN, 2), (2000, SIX, 2), (None, SEVEN, 1), (None, SIX, 1)]),
+], ids=["by goal", "by year"])
+def test_stream_job_continues_where_it_stopped(spark, folder, scratch, job, expected):
+    assert _rows(job(spark, folder, f"{scratch}/work")) == expected
+    assert _rows(job(spark, folder, f"{scratch}/work")) == expected
+
+
+def test_lists_of_matches(spark, folder):
+    assert _rows(tagging.hits_by_rule(spark, folder)) == [
+        (1, "6, 6.1", ["XA-1-A", "xa-1-A"], 2), (3, "6, 6.10", ["XB-3-A"], 1),
+        (4, "7, 7.1", ["XB-3-A", "xa-1-A"], 2), (5, "7, 7.1", ["xa-1-A"], 1)]
+    assert _rows(tagging.export_goal_documents(spark, folder)) == [
+        ("XA-1-A", "Water pump", None, 2000, [6], "[6, 6.1]"),
+        ("XB-3-A", "Sewage", "solar", None, [6, 7], "[6, 6.10; 7, 7.1]"),
+        ("xa-1-A", "Water turbine", "solar", 2000, [6, 7], "[6, 6.1; 7, 7.1; 7, 7.1]")]
+
+
+def test_rule_reports(spark, folder):
+    assert _rows(report.rule_hit_counts(spark, folder).select("rule_id", "hits")) == [(1, 2), (2, 0), (3, 1), (4, 2), (5, 1)]
+    assert {(r["rule_id"], r["term"], r["kind"]) for r in catalogue.rule_terms(spark, folder).collect()} == {
+        (1, "water", "word"), (2, "membrane", "word"), (2, "filter", "word"), (3, "sewage", "word"),
+        (4, "solar", "word"), (5, "water", "word"), (5, "turbine", "word")}
