@@ -24,3 +24,5 @@ def test_held_out_quality_and_metrics(spark, data_root, scratch):
     f1s = [r["f1"] or 0.0 for r in metrics.values() if r["support"] > 0]
     assert sum(f1s) / len(f1s) >= 0.7
     assert os.path.isdir(os.path.join(scratch, "model", "stages"))
+    scored = C.classify_patents(spark, data_dir, os.path.join(scratch, "model"))
+    assert scored.count() > 0 and scored.filter(~F.col("predicted_goal").between(1, 17)).count() == 0
