@@ -3,11 +3,12 @@
 Plain patterns find assignments to names such as ``password``, access keys and long hex
 strings (the base spans), which always count. Other strings only look like a key: long, with
 digits and letters of both cases. Whether such a string is live shows in its spread over the
-corpus. The hashes of all found values are counted by distinct repositories and owners: a
-value that many owners have was copied from a manual or an example, one that stays with a
-single owner looks like a live credential. Key-like strings of the second sort are added to
-the spans, and ``n_live`` counts the spans of a document, base ones included, whose value
-stays with one owner.
+corpus. The hashes of all found values are counted by distinct repositories and owners, after
+each distinct text was counted once: a copied document says nothing about its credentials. A
+value that different texts in several repositories of several owners hold was copied from a
+manual or an example, any other looks like a live credential. Key-like strings of the second
+sort are added to the spans, and ``n_live`` counts the spans of a document, base ones
+included, whose value looks live.
 
 All work is done by built-in column functions. Spans are counted in characters, ends
 exclusive. Null texts count as empty. A null owner is an owner of its own. Repeated rows give
@@ -33,8 +34,9 @@ PATTERNS = [
             r"[A-Za-z0-9_-]{20,}+", 0, 20, "0123456789"),
 ]
 BASE = 3
-#: Owners up to which a value counts as live.
+#: Owners, and repositories, up to either of which a value counts as live.
 LIVE_OWNERS = 1
+LIVE_REPOSITORIES = 1
 
 _MARK, _OTHER = "\u0001", "\u0002"
 
@@ -86,10 +88,11 @@ def _count_of_kind(kind: int) -> Column:
 
 
 def _spread(found: DataFrame) -> DataFrame:
-    """(value, n_repositories, n_owners) over the whole corpus."""
-    by_owner = (found.select("value", "owner", "repository").distinct()
-                .groupBy("value", "owner").agg(F.count(F.lit(1)).alias("n")))
-    return by_owner.groupBy("value").agg(F.sum("n").alias("n_repositories"), F.count(F.lit(1)).alias("n_owners"))
+    """(value, n_repositories, n_owners) over the whole corpus; copies of a text count for the first of their owners."""
+    texts = found.groupBy("value", "content").agg(F.min(F.struct("owner", "repository")).alias("place"))
+    # A struct is never null, so a null owner counts as well.
+    return texts.groupBy("value").agg(F.count_distinct(F.struct("place.repository")).alias("n_repositories"),
+                                      F.count_distinct(F.struct("place.owner")).alias("n_owners"))
 
 
 def find_secrets(docs: DataFrame, id_column: str = "doc_id", text: str = "text", owner: str = "source",
@@ -107,7 +110,8 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
     found = (scanned.filter((F.size("base") > 0) | (F.size("more") > 0))
              .select("id", "content", "owner", "repository", F.explode(F.concat("base", clear)).alias("span"))
              .select("id", "content", "owner", "repository", "span.*"))
-    live = _spread(found).filter(F.col("n_owners") <= LIVE_OWNERS).select("value")
+    live = (_spread(found).filter((F.col("n_owners") <= LIVE_OWNERS) | (F.col("n_repositories") <= LIVE_REPOSITORIES))
+            .select("value"))
     # Repeated rows give the same spans, so a set holds each of them once.
     by_document = (found.join(live, "value").groupBy("id", "content")
                    .agg(F.collect_set(F.struct("start", "kind", "end")).alias("live")))

@@ -51,6 +51,14 @@ def test_secrets_and_their_owners(spark):
     assert found[8] == found[9] == ("", "", 0)
 
 
+def test_copied_documents_do_not_spread_their_secrets(spark):
+    # Made-up keys: one in a document that two owners hold, one pasted into different texts by two owners.
+    own, pasted = "Zx9" + "aB3" * 7, "Qw8" + "cD4" * 7
+    found = by_id(secrets.find_secrets(documents(spark, [f"key {own}", f"key {own}", f"see {pasted}", f"try {pasted}"])),
+                  "spans", "n_live")
+    assert found == {0: ("key:4:28", 1), 1: ("key:4:28", 1), 2: ("", 0), 3: ("", 0)}
+
+
 def test_quality_counts_equal_brute_force(spark):
     docs = documents(spark)
     found = by_id(quality_rules.judge_quality(docs, docs.filter("doc_id < 30").select("doc_id")),
