@@ -30,7 +30,7 @@ PATTERNS = [
      2, 6, ":="),
     ("access", r"AKIA[A-Z0-9]+", 0, 20, "A"),
     ("hex", r"[0-9a-f]{24,}", 0, 24, ""),
-    ("key", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,40}[0-9])(?=[A-Z0-9_-]{0,40}[a-z])(?=[a-z0-9_-]{0,40}[A-Z])"
+    ("key", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[A-Z0-9_-]*+[a-z])(?=[a-z0-9_-]*+[A-Z])"
             r"[A-Za-z0-9_-]{20,}+", 0, 20, "0123456789"),
 ]
 BASE = 3

@@ -59,6 +59,13 @@ def test_copied_documents_do_not_spread_their_secrets(spark):
     assert found == {0: ("key:4:28", 1), 1: ("key:4:28", 1), 2: ("", 0), 3: ("", 0)}
 
 
+def test_key_with_a_late_digit(spark):
+    # Made-up keys whose first digit, capital or small letter comes late.
+    keys = ["aB" * 30 + "7", "z1" * 30 + "B", "B1" * 30 + "a", "aB" * 30]
+    found = by_id(secrets.find_secrets(documents(spark, keys)), "spans")
+    assert found == {0: ("key:0:61",), 1: ("key:0:61",), 2: ("key:0:61",), 3: ("",)}
+
+
 def test_quality_counts_equal_brute_force(spark):
     docs = documents(spark)
     found = by_id(quality_rules.judge_quality(docs, docs.filter("doc_id < 30").select("doc_id")),
