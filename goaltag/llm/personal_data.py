@@ -2,11 +2,12 @@
 
 Plain patterns find the certain cases (the base spans), which always count. They miss some:
 two card numbers side by side, say, read as one long number and fail its check. For those,
-looser patterns propose candidates, and four labelers vote on each: a regular expression
-for its form, a gazetteer of known prefixes and domains, the words before it, and the characters
-around it. Nobody marked the truth, so expectation-maximisation estimates how reliable each
-labeler is from how often they agree over the whole corpus. The resulting probabilities train
-a logistic span classifier, and candidates that it accepts are added to the base spans.
+looser patterns and the parts of failed matches propose candidates, and four labelers vote on
+each: a regular expression for its form, a gazetteer of known prefixes and domains, the words
+before it, and the characters around it. Nobody marked the truth, so expectation-maximisation
+estimates how reliable each labeler is from how often they agree over the whole corpus. The
+resulting probabilities train a logistic span classifier, and candidates that it accepts are
+added to the base spans.
 
 The corpus is summarised as counts of vote patterns, at most ``4 * 3 ** 4`` numbers, so the
 models are fitted on the driver whatever its size. Spans are counted in characters, ends
@@ -42,6 +43,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
+_DIGITS = re.compile(r"[0-9]+")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 _CANDIDATES = {
@@ -51,6 +53,9 @@ _CANDIDATES = {
     CARD: re.compile(r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9])"),
     PHONE: re.compile(r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])"),
 }
+#: Card numbers as issuers print them. Any other run of groups in a table of numbers may pass the check by chance.
+_PRINTED = re.compile(r"(?=[3-6]|2[2-7])(?:[0-9]+|[0-9]{4}([ -])(?:[0-9]{4}\1)*[0-9]{1,4}"
+                      r"|[0-9]{4}([ -])[0-9]{6}\2[0-9]{4,5}|[0-9]{6}[ -][0-9]{13})")
 _DOMAINS = frozenset("com org net edu gov int info io de fr es it nl uk eu us ca au jp br in ch at".split())
 _BEFORE = {
     EMAIL: re.compile(r"\b(?:e-?mail|contact|write|reach)\b", re.I),
@@ -128,19 +133,57 @@ def _votes(text: str, start: int, kind: int, end: int) -> tuple[int, int, int, i
     return _sign(form, not form), _sign(known, False), context, _sign(not re.search(r"[\w.-]", around[:2]), bool(re.search(r"\w", around)))
 
 
-def candidates(text: str) -> Iterator[tuple[Span, int]]:
-    """Loosely matched spans with the code of their votes; impossible numbers are left out."""
+def _cards(text: str, begin: int) -> Iterator[tuple[int, int]]:
+    """Numbers of 14 to 19 digits that pass the check, cut out of longer ones where those fail."""
+    for m in _CARD.finditer(text, begin):
+        if m.end() - m.start() < 14:
+            continue
+        digits = _NOT_DIGIT.sub("", m[0])
+        if 14 <= len(digits) <= 19 and luhn(digits):
+            yield m.span()
+            continue
+        groups = [g.span() for g in _DIGITS.finditer(text, *m.span())]
+        for k, (start, _) in enumerate(groups):
+            n = 0
+            for first, end in groups[k:k + 5]:  # no printed number has more groups
+                n += end - first
+                if (14 <= n <= 19 and _PRINTED.fullmatch(text, start, end)
+                        and luhn(_NOT_DIGIT.sub("", text[start:end]))):
+                    yield start, end
+
+
+def _phones(text: str, begin: int) -> Iterator[tuple[int, int]]:
+    """International numbers of 10 to 15 digits, cut out of longer ones; the longest first."""
+    for m in _PHONE.finditer(text, begin):
+        ends, n = [], 0
+        for g in _DIGITS.finditer(text, *m.span()):
+            n += g.end() - g.start()
+            if 10 <= n <= 15:
+                ends.append(g.end())
+        yield from ((m.start(), end) for end in (ends[::-1] if n > 15 else ends[-1:]))
+
+
+def _places(text: str) -> Iterator[Span]:
+    """Places of the candidates; those that a pattern finds come before the parts of failed matches."""
     begin = _numbers_from(text)
     for kind, pattern in _CANDIDATES.items():
         if begin is None if kind != EMAIL else not ("@" in text or "(at)" in text or "[at]" in text):
             continue
-        for m in pattern.finditer(text, 0 if kind == EMAIL else begin):
-            if kind == IP and not _octets(m[0]) or kind == CARD and not luhn(_NOT_DIGIT.sub("", m[0])):
-                continue
-            code = kind
-            for vote in _votes(text, m.start(), kind, m.end()):
-                code = 3 * code + vote + 1
-            yield (m.start(), kind, m.end()), code
+        found = {m.span(): None for m in pattern.finditer(text, 0 if kind == EMAIL else begin)
+                 if not (kind == IP and not _octets(m[0]) or kind == CARD and not luhn(_NOT_DIGIT.sub("", m[0])))}
+        if kind in (CARD, PHONE):
+            found |= dict.fromkeys((_cards if kind == CARD else _phones)(text, begin))
+        yield from ((start, kind, end) for start, end in found)
+
+
+def candidates(text: str) -> Iterator[tuple[Span, int]]:
+    """Loosely matched spans with the code of their votes, by kind and most votes first; impossible numbers are left out."""
+    found = [(place, _votes(text, *place)) for place in _places(text)]
+    for place, votes in sorted(found, key=lambda x: (x[0][1], -sum(x[1]))):
+        code = place[1]
+        for vote in votes:
+            code = 3 * code + vote + 1
+        yield place, code
 
 
 N_PATTERNS = len(KINDS) * 3 ** 4

@@ -28,6 +28,15 @@ def test_personal_data_spans(spark):
     assert found[1][0] == "ip:61:76" and "card:5:21" in found[1][1]  # two numbers side by side
 
 
+def test_numbers_side_by_side(spark):
+    # Made-up numbers and the card numbers that payment providers publish for tests.
+    rows = ["card 378282246310005 371449635398431", "card 3782 822463 10005 3714 496353 98431", "phone +44 20 7946 0958 190.137.223.204",
+            "phone +33 1 23 45 67 89 4465758382889437", "card 30569309025904 6304000000000000000"]
+    found = by_id(personal_data.find_personal_data(documents(spark, rows)), "spans")
+    assert found == {0: ("card:5:20,card:21:36",), 1: ("card:5:22,card:23:40",), 2: ("phone:6:22,ip:23:38",),
+                     3: ("phone:6:23,card:24:40",), 4: ("card:5:19,card:20:39",)}
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     docs = documents(spark, PERSONAL)
     clean = personal_data.redact_personal_data(docs)
