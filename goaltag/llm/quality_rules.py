@@ -7,9 +7,8 @@ long and short texts compare. Every document with a score below ``LEAST_SCORE``
 and so is one that fails the base rules: fewer than ``LEAST_WORDS`` words, or more than half
 of its words in three-word phrases that it repeats.
 
-Trusted documents are named by id. At most ``TRUSTED_ROWS`` of them, chosen by a hash of the
-id, are sent to the tasks that read the corpus; the raw counts cover all documents. Without
-trusted documents every score is 0, and only the base rules reject.
+Trusted documents are named by id, and all of them are counted. Without trusted documents
+every score is 0, and only the base rules reject.
 
 Null texts count as empty and fail the base rules. Rows that repeat an id are judged one by
 one. Other columns do not take part. An empty table gives an empty result.
@@ -30,7 +29,6 @@ from goaltag.llm.words import Slab, slabs
 from goaltag.session import ship_package
 
 BUCKETS = 1 << 14
-TRUSTED_ROWS = 20_000
 LEAST_SCORE = -0.7
 LEAST_WORDS = 50
 #: In percent of the words.
@@ -69,9 +67,8 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of each bucket, trusted against raw; ``docs`` is (id, text)."""
     ship_package(docs.sparkSession)
-    chosen = (trusted.filter("id IS NOT NULL").distinct()
-              .orderBy(F.xxhash64("id"), "id").limit(TRUSTED_ROWS).withColumn("trusted", F.lit(True)))
-    flagged = docs.join(F.broadcast(chosen), "id", "left").select(
+    chosen = trusted.filter("id IS NOT NULL").distinct().withColumn("trusted", F.lit(True))
+    flagged = docs.join(chosen, "id", "left").select(
         "text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
     rows = (flagged.mapInArrow(_counts, "bucket long, raw long, trusted long")
             .groupBy("bucket").agg(F.sum("raw"), F.sum("trusted")).collect())  # at most BUCKETS rows

@@ -100,6 +100,11 @@ def test_quality_rules_reject_junk_and_keep_columns(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(range(40))
 
 
+def test_every_trusted_document_is_counted(spark):
+    docs = spark.range(20_001).withColumn("text", F.lit("calm words"))
+    assert not quality_rules.likelihood_ratios(docs, docs.select("id")).any()  # trusted and raw text are the same
+
+
 def test_classifier_on_held_out_documents(spark, data_root):
     data = f"{data_root}/sf0.01"
     labels = spark.read.parquet(f"{data}/labels.parquet").select("doc_id", "quality").distinct()
