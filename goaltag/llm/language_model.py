@@ -39,7 +39,7 @@ from goaltag.session import ship_package
 
 PRIOR = 500.0
 LEVELS = 1 << 16
-SHARD_TOKENS = 3_000_000
+SHARD_TOKENS = 1_500_000
 #: A word with more tokens than this share of a shard is spread over all shards.
 FREQUENT = 1 / 8
 END = np.uint64(0x5DEECE66D1CE4E5B)
@@ -192,6 +192,7 @@ def _scored(total: dict[int, int], share_of: Shares):
             parts.append((np.repeat(words, per_word), context, learned, per_pair, place + np.int64(n_docs), n, ids, known))
             n_docs += len(ids)
         word, context, learned, per_pair, place, n, ids, known = map(np.concatenate, zip(*parts))
+        parts.clear()
 
         order = np.lexsort((context, word))
         order = order[learned[order] > 0]
