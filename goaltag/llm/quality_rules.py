@@ -1,6 +1,6 @@
 """Quality rules: does a text read like trusted text or like the raw corpus?
 
-Character trigrams of all documents are hashed into ``BUCKETS`` counters, once for the raw
+Trigrams of bytes of all documents are hashed into ``BUCKETS`` counters, once for the raw
 corpus and once for the trusted documents in it. The two smoothed multinomials give each
 bucket a log-likelihood ratio, and a document's score is the mean ratio over its trigrams, so
 long and short texts compare. Every document with a score below ``LEAST_SCORE`` is rejected,
@@ -29,6 +29,8 @@ from goaltag.llm.words import Slab, slabs
 from goaltag.session import ship_package
 
 BUCKETS = 1 << 14
+#: Size of the bitmap that finds trusted documents: one megabyte.
+ID_BITS = 1 << 23
 LEAST_SCORE = -0.7
 LEAST_WORDS = 50
 #: In percent of the words.
@@ -51,30 +53,38 @@ def _trigrams(slab: Slab) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros((2, BUCKETS), np.int64)
+    total = np.zeros(BUCKETS, np.int64)
     for batch in batches:
-        trusted = np.asarray(batch["trusted"])
         for slab in slabs(batch["text"]):
-            buckets, offsets = _trigrams(slab)
-            total[0] += np.bincount(buckets, minlength=BUCKETS)
-            chosen = np.repeat(trusted[slab.row:slab.row + slab.n], np.diff(offsets))
-            total[1] += np.bincount(buckets[chosen], minlength=BUCKETS)
-    used = np.flatnonzero(total[0])
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[0][used]), pa.array(total[1][used])],
-                                     ["bucket", "raw", "trusted"])
+            total += np.bincount(_trigrams(slab)[0], minlength=BUCKETS)
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
+
+
+def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is among ``ids``, with few other texts moved to find them.
+
+    A bitmap of hashed ids, of fixed size and so fit for a broadcast, first rules out most other rows
+    where they are read. If there are too many ids for it, it rules out less, and the join that follows
+    decides in any case.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(ID_BITS))
+    word, bit = F.shiftright(slot, 6).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    bitmap = ids.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    likely = docs.withColumn("word", word).join(F.broadcast(bitmap), "word").filter(F.col("bits").bitwiseAND(bit) != 0)
+    return likely.join(ids.hint("merge"), "id", "left_semi")
 
 
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of each bucket, trusted against raw; ``docs`` is (id, text)."""
     ship_package(docs.sparkSession)
-    chosen = trusted.filter("id IS NOT NULL").distinct().withColumn("trusted", F.lit(True))
-    flagged = docs.join(chosen, "id", "left").select(
-        "text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
-    rows = (flagged.mapInArrow(_counts, "bucket long, raw long, trusted long")
-            .groupBy("bucket").agg(F.sum("raw"), F.sum("trusted")).collect())  # at most BUCKETS rows
+    sides = docs, _chosen(docs, trusted.filter("id IS NOT NULL"))
+    counted = [side.select("text").mapInArrow(_counts, "bucket long, n long").withColumn("side", F.lit(k))
+               for k, side in enumerate(sides)]
+    rows = counted[0].unionByName(counted[1]).groupBy("side", "bucket").agg(F.sum("n")).collect()  # at most 2 * BUCKETS
     counts = np.zeros((2, BUCKETS))
-    for bucket, raw, target in rows:
-        counts[:, bucket] = raw, target
+    for side, bucket, n in rows:
+        counts[side, bucket] = n
     if not counts[1].any():
         return np.zeros(BUCKETS)
     shares = (counts + 1) / (counts.sum(axis=1, keepdims=True) + BUCKETS)

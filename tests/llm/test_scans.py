@@ -121,3 +121,13 @@ def test_empty_tables_and_no_labels(spark):
         assert result.count() == 0
     scored = quality_classifier.score_quality(documents(spark, ["a b", None]), none.withColumn("label", F.lit(1)))
     assert by_id(scored, "score", "predicted") == {0: (0.5, 1), 1: (0.5, 1)}
+
+
+def test_only_trusted_documents_count_as_trusted(spark, monkeypatch):
+    docs = documents(spark).select(F.col("doc_id").alias("id"), "text")
+    trusted = docs.filter("id % 3 = 0").select("id").union(spark.createDataFrame([(None,), (3,), (-1,)], "id long"))
+    expected = docs.filter("id % 3 = 0").collect()
+    for bits in (quality_rules.ID_BITS, 64):  # with 64 bits every id looks trusted at first
+        monkeypatch.setattr(quality_rules, "ID_BITS", bits)
+        assert sorted(quality_rules._chosen(docs, trusted.filter("id IS NOT NULL")).select("id", "text").collect()) \
+            == sorted(expected)
