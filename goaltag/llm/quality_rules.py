@@ -72,7 +72,8 @@ def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
     word, bit = F.shiftright(slot, 6).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
     bitmap = ids.groupBy(word).agg(F.bit_or(bit).alias("bits"))
     likely = docs.withColumn("word", word).join(F.broadcast(bitmap), "word").filter(F.col("bits").bitwiseAND(bit) != 0)
-    return likely.join(ids.hint("merge"), "id", "left_semi")
+    # A semi-join would be moved before the bitmap by the optimizer.
+    return likely.join(ids.distinct().hint("merge"), "id")
 
 
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
