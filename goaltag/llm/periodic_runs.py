@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goaltag.llm.words import Slab, mix, slabs, windows
+from goaltag.llm.words import Slab, joined_words, mix, slabs, windows
 from goaltag.session import ship_package
 
 LEAST_WORDS = 24
@@ -91,21 +91,6 @@ def periodic_runs(slab: Slab) -> list[tuple[int, int, int]]:
     return sorted(found, key=lambda run: (run[0], run[2]))
 
 
-def joined_words(slab: Slab, kept: np.ndarray) -> pa.Array:
-    """Each text's kept words, joined by one space."""
-    starts, ends, text = slab.starts[kept], slab.ends[kept], slab.text_of_word[kept]
-    follows = np.append(text[1:] == text[:-1], False)[:len(text)]  # another kept word, so a separator stays
-    edges = np.zeros(len(slab.data) + 2, np.int8)
-    edges[starts] += 1
-    edges[ends + follows] -= 1
-    stays = np.cumsum(edges[:len(slab.data)], dtype=np.int8) > 0
-    separator = np.zeros(len(slab.data) + 1, bool)
-    separator[ends[follows]] = True
-    data = np.where(separator[:-1], np.uint8(0x20), slab.data)[stays]
-    offsets = np.append(0, np.cumsum(stays))[slab.offsets].astype(np.int32)
-    return pa.Array.from_buffers(pa.string(), slab.n, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-
-
 def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for slab in slabs(batch["text"]):

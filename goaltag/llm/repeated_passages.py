@@ -4,10 +4,11 @@ A window of ``WINDOW`` consecutive words is repeated if a document with a smalle
 same words in a row. Every word covered by such a window is removed.
 
 Windows are dealt to shards by content: each belongs to the smallest hash among the
-``ANCHOR``-word phrases in it, so equal windows meet in one shard wherever they stand.
+``ANCHOR``-word phrases in it, so equal windows meet in one shard wherever they stand. Where
+many documents have that phrase, the next smallest one decides along with it.
 Phrases that only one document has cannot lie in a repeated window, which rules out most text
 before any of it is moved. What remains are short passages of consecutive windows; equal ones
-are sent once per slab of texts. Each shard builds a compressed FM-index of its distinct
+are sent once per slab of texts, as text, so that no two words are taken for each other. Each shard builds a compressed FM-index of its distinct
 passages and streams them through it by backward search; intervals that reach the window
 length name the smallest document that has the window.
 
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from goaltag.llm.fm_index import PassageIndex
 from goaltag.llm.store import documents, saved
-from goaltag.llm.words import Slab, slabs, windows
+from goaltag.llm.words import Slab, joined_words, mix, slabs, windows
 from goaltag.session import ship_package
 
 WINDOW = 13
@@ -43,18 +44,21 @@ SAMPLE_ROWS = 20_000
 FREQUENT = 2e-4
 
 
-def _anchors(slab: Slab, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First word and anchor (smallest phrase hash) of each window within a text."""
+def _anchors(slab: Slab, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, anchor (smallest phrase hash) and next smallest hash of each window within a text."""
     phrases = windows(words, ANCHOR)
     n = len(words) - WINDOW + 1
     if n <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    least = phrases[:n].copy()
+        return (np.zeros(0, np.int64),) * 3
+    least, following = phrases[:n].copy(), np.full(n, np.iinfo(np.uint64).max)
     for k in range(1, WINDOW - ANCHOR + 1):
-        np.minimum(least, phrases[k:k + n], out=least)
+        phrase = phrases[k:k + n]
+        between = np.where(phrase == least, following, np.maximum(phrase, least))
+        np.minimum(following, between, out=following)
+        np.minimum(least, phrase, out=least)
     text = slab.text_of_word
     inside = np.flatnonzero(text[:n] == text[WINDOW - 1:])
-    return inside, least[inside].view(np.int64)
+    return inside, least[inside].view(np.int64), following[inside].view(np.int64)
 
 
 def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +66,7 @@ def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = np.asarray(batch["id"])
         for slab in slabs(batch["text"]):
-            first, anchor = _anchors(slab, slab.word_hashes())
+            first, anchor, _ = _anchors(slab, slab.word_hashes())
             text = slab.text_of_word[first]
             new = np.ones(len(anchor), bool)
             new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
@@ -74,13 +78,22 @@ def _key(words: bytes) -> bytes:
     return blake2b(words, digest_size=16).digest()
 
 
-def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _spaced(slab: Slab) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The slab's words with one space between those of a text, and where each starts and ends."""
+    said = joined_words(slab, np.ones(len(slab.starts), bool)).buffers()[2].to_pybytes()
+    length = slab.ends - slab.starts
+    breaks = np.append(0, np.cumsum(slab.text_of_word[1:] != slab.text_of_word[:-1]))[:len(length)]
+    ends = np.cumsum(length + 1) - 1 - breaks
+    return said, ends - length, ends
+
+
+def _passages(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Runs of windows whose anchor other documents have, too."""
     for batch in batches:
         ids = np.asarray(batch["id"])
         for slab in slabs(batch["text"]):
             words = slab.word_hashes()
-            first, anchor = _anchors(slab, words)
+            first, anchor, following = _anchors(slab, words)
             text = slab.text_of_word[first]
             shared = batch["anchors"].slice(slab.row, slab.n)
             owner = np.repeat(np.arange(slab.n), np.asarray(shared.value_lengths()))
@@ -89,6 +102,7 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             flat = np.asarray(shared.flatten())
             for k in range(slab.n):
                 wanted[edges[k]:edges[k + 1]] = np.isin(anchor[edges[k]:edges[k + 1]], flat[own[k]:own[k + 1]])
+            anchor = np.where(np.isin(anchor, frequent), mix((anchor ^ following).view(np.uint64)).view(np.int64), anchor)
             first, anchor, text = first[wanted], anchor[wanted], text[wanted]
             if not len(first):
                 continue
@@ -97,9 +111,9 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             run = np.flatnonzero(start)
             place = np.arange(len(first)) - np.repeat(run, np.diff(np.append(run, len(first))))
             run = np.flatnonzero(place % LONGEST_RUN == 0)
-            small = (words >> np.uint64(32)).astype(np.uint32)
-            last = first[np.append(run[1:], len(first)) - 1] + WINDOW
-            passages = [small[a:b].tobytes() for a, b in zip(first[run].tolist(), last.tolist())]
+            last = first[np.append(run[1:], len(first)) - 1] + WINDOW - 1
+            said, starts, ends = _spaced(slab)
+            passages = [said[a:b] for a, b in zip(starts[first[run]].tolist(), ends[last].tolist())]
             keys = list(map(_key, passages))
             # Words go along once for equal passages of a slab, with the range of their ids.
             number: dict[bytes, int] = {}
@@ -131,12 +145,13 @@ class _Shard:
             self.ids[key] = min(low, least), max(high, most)
         else:
             self.words[key], self.ids[key] = words, (least, most)
-            self.size += len(words) // 4
+            self.size += words.count(b" ") + 1
 
     def search(self) -> pa.RecordBatch:
         """Runs of repeated windows in the passages, with the smallest id that has them."""
-        lengths = [len(p) // 4 for p in self.words.values()]
-        index = PassageIndex(np.frombuffer(b"".join(self.words.values()), np.uint32), np.append(0, np.cumsum(lengths)))
+        parts = list(slabs(pa.array(self.words.values(), pa.binary())))
+        lengths = np.concatenate([np.diff(slab.first) for slab in parts])
+        index = PassageIndex(np.concatenate([slab.word_hashes() for slab in parts]), np.append(0, np.cumsum(lengths)))
         least, most = np.array(list(self.ids.values()), np.int64).T
         first, low, high = index.repeated(WINDOW, least < most)
         ids = index.least(least, low, high)
@@ -166,18 +181,12 @@ def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield shard.search()
 
 
-def _shared_anchors(rows: DataFrame) -> DataFrame:
+def _shared_anchors(rows: DataFrame, frequent: DataFrame) -> DataFrame:
     """(id, anchors): the anchors of each document that others have, too.
 
-    Anchors are counted where they meet after one shuffle. Those of many documents are looked
-    up in a bounded sample first; they are known to be shared, so they stay spread out by
-    document. The sample decides only where rows go, never the result.
+    Anchors are counted where they meet after one shuffle. Frequent ones are known to be shared,
+    so they stay spread out by document.
     """
-    share = min(1.0, SAMPLE_ROWS / max(rows.count(), 1))
-    frequent = saved(rows.sample(share, seed=7).mapInArrow(_phrases, "anchor long, id long")
-                     .stat.freqItems(["anchor"], FREQUENT)
-                     .select(F.explode("anchor_freqItems").alias("anchor"), F.lit(True).alias("frequent")),
-                     "frequent-anchors")
     target = F.when(F.col("frequent"), F.col("id")).otherwise(F.col("anchor"))
     together = Window.partitionBy("target", "anchor")
     return (rows.mapInArrow(_phrases, "anchor long, id long")
@@ -187,14 +196,28 @@ def _shared_anchors(rows: DataFrame) -> DataFrame:
             .filter("shared OR frequent").groupBy("id").agg(F.collect_set("anchor").alias("anchors")))
 
 
+def _frequent_anchors(rows: DataFrame) -> DataFrame:
+    """(anchor, frequent): at most 1 / ``FREQUENT`` anchors that many documents of a bounded sample have.
+
+    The sample decides only where rows go, never the result.
+    """
+    share = min(1.0, SAMPLE_ROWS / max(rows.count(), 1))
+    return saved(rows.sample(share, seed=7).mapInArrow(_phrases, "anchor long, id long")
+                 .stat.freqItems(["anchor"], FREQUENT)
+                 .select(F.explode("anchor_freqItems").alias("anchor"), F.lit(True).alias("frequent")),
+                 "frequent-anchors")
+
+
 def repeated_windows(rows: DataFrame) -> DataFrame:
     """(id, runs): first word and number of the windows of each document that a smaller id has.
 
     ``rows`` is (key, id, text) with long ids; ``key`` is the id, or a stand-in where it is null.
     """
     named = rows.filter("id IS NOT NULL AND text IS NOT NULL").select("id", "text")
-    passages = rows.join(_shared_anchors(named).withColumnRenamed("id", "key"), "key").mapInArrow(
-        _passages, "id long, start long, anchor long, passage binary, words binary, least long, most long")
+    frequent = _frequent_anchors(named)
+    split = np.array([r["anchor"] for r in frequent.select("anchor").collect()], np.int64)
+    passages = rows.join(_shared_anchors(named, frequent).withColumnRenamed("id", "key"), "key").mapInArrow(
+        lambda batches: _passages(batches, split), "id long, start long, anchor long, passage binary, words binary, least long, most long")
     found = (passages.filter("words IS NOT NULL").select("anchor", "words", "least", "most")
              .repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(_indexed, "passage binary, place long, n long, least long"))

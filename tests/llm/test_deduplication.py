@@ -91,3 +91,10 @@ def test_empty_tables(spark):
                    near_copies.near_copy_groups(empty), near_copies.drop_near_copies(empty),
                    repeated_passages.remove_repeated_passages(empty)):
         assert result.count() == 0
+
+
+def test_texts_that_differ_in_one_similar_word_stay(spark):
+    # The first 32 bits of these two words' hashes are equal.
+    around = [f"c{k}" for k in range(12)]
+    rows = [" ".join([*around[:at], word, *around[at:]]) for at in (0, 6, 12) for word in ("n40771", "n389300")]
+    assert all(n == 0 for n, in by_id(repeated_passages.remove_repeated_passages(documents(spark, rows)), "n_removed").values())
