@@ -25,11 +25,12 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goaltag.functions.rule_syntax import NODE_BITS
 from goaltag.operators.rules import CompiledRules
 from goaltag.session import run_dir
 
 SPAN_TYPE = "array<struct<start:int,end:int>>"
+NODE = ["rule_id", "node_id"]  # what names a node: its rule and its place there
+
 
 def _pieces(token: Column, kind: str, length: int) -> Column:
     """The parts of a word, ``length`` characters long, that a pattern of this kind compares."""
@@ -38,8 +39,8 @@ def _pieces(token: Column, kind: str, length: int) -> Column:
         parts = F.array(F.substr(token, F.lit(1), size))
     elif kind == "suffix":
         parts = F.array(F.substr(token, -size, size))
-    else:
-        parts = F.transform(F.sequence(F.lit(1), F.length(token) - length + 1), lambda i: F.substr(token, i, size))
+    else:  # all parts in one pass over the word; as plain texts they are told apart by hashing
+        parts = F.array_distinct(F.regexp_extract_all(token, F.lit(f"(?=(.{{{length}}}))"), 1))
     return F.when(F.length(token) >= length, F.transform(
         parts, lambda p: F.struct(F.lit(kind).alias("kind"), p.alias("value"))))
 
@@ -55,7 +56,7 @@ def _matched(words: DataFrame, terms: DataFrame) -> DataFrame:
                      .select("kind", F.length("value").alias("n")).distinct().collect())
     whole = F.array(F.struct(F.lit("word").alias("kind"), F.col("token").alias("value")))
     pieces = F.array(whole, *[_pieces(F.col("token"), kind, n) for kind, n in lengths])
-    offered = words.withColumn("piece", F.explode(F.array_distinct(F.flatten(F.array_compact(pieces)))))
+    offered = words.withColumn("piece", F.explode(F.flatten(F.array_compact(pieces))))
     return (offered.select(*words.columns, "piece.kind", "piece.value")
             .join(F.broadcast(terms), ["field", "kind", "value"]))
 
@@ -66,19 +67,19 @@ def expand_wildcards(vocabulary: DataFrame, patterns: DataFrame) -> DataFrame:
 
 
 def term_hits(tokens: DataFrame, compiled: CompiledRules, keys: Sequence[str]) -> DataFrame:
-    """Where leaf terms occur: ``keys..., node_id, depth, start, end, need_span``."""
-    leaves = compiled.leaves.select("field", "kind", "value", "node_id", "depth", "need_span")
-    return _matched(tokens, leaves).select(*keys, "node_id", "depth", "start", "end", "need_span")
+    """Where leaf terms occur: ``keys..., rule_id, node_id, depth, start, end, need_span``."""
+    leaves = compiled.leaves.select("field", "kind", "value", *NODE, "depth", "need_span")
+    return _matched(tokens, leaves).select(*keys, *NODE, "depth", "start", "end", "need_span")
 
 
 def _node_info(compiled: CompiledRules) -> DataFrame:
     """Per node: its parent, position under the parent, and the parent's combine rule."""
     n = compiled.nodes
-    parent = n.select(F.col("node_id").alias("parent_id"), F.col("kind").alias("p_kind"),
+    parent = n.select("rule_id", F.col("node_id").alias("parent_id"), F.col("kind").alias("p_kind"),
                       F.col("n_children").alias("p_n"), F.col("dist").alias("p_dist"),
                       F.col("need_span").alias("p_need"))
-    return (n.filter(F.col("depth") > 0).select("node_id", "parent_id", "child_idx")
-            .join(parent, "parent_id"))
+    return (n.filter(F.col("depth") > 0).select(*NODE, "parent_id", "child_idx")
+            .join(parent, ["rule_id", "parent_id"]))
 
 
 def _close(a: Column, b: Column, dist: Column) -> Column:
@@ -128,7 +129,7 @@ def match(tokens: DataFrame, compiled: CompiledRules, key: str = "doc_key",
 
     def leaves_at(depth: int) -> DataFrame:
         wanted = F.lit(True) if with_spans else F.col("need_span")
-        return (found.filter(F.col("depth") == depth).groupBy(key, "node_id")
+        return (found.filter(F.col("depth") == depth).groupBy(key, *NODE)
                 .agg(F.array_distinct(F.collect_list(F.when(wanted, F.struct("start", "end"))))
                      .cast(SPAN_TYPE).alias("spans")))
 
@@ -136,16 +137,15 @@ def match(tokens: DataFrame, compiled: CompiledRules, key: str = "doc_key",
     state = None
     for depth in range(compiled.max_depth, 0, -1):
         level = leaves_at(depth) if state is None else state.unionByName(leaves_at(depth))
-        grouped = (level.join(info, "node_id")
-                   .groupBy(key, "parent_id")
+        grouped = (level.join(info, NODE)
+                   .groupBy(key, "rule_id", "parent_id")
                    .agg(F.collect_list(F.struct(F.col("child_idx").alias("ci"), "spans"))
                         .alias("kids"),
                         F.first("p_kind").alias("p_kind"), F.first("p_n").alias("p_n"),
                         F.first("p_dist").alias("p_dist"), F.first("p_need").alias("p_need")))
         needed = F.lit(True) if with_spans else F.col("p_need")
-        state = (grouped.select(key, F.col("parent_id").alias("node_id"), _combine(
+        state = (grouped.select(key, "rule_id", F.col("parent_id").alias("node_id"), _combine(
             F.col("kids"), F.col("p_kind"), F.col("p_n"), F.col("p_dist"), needed).alias("spans"))
                  .filter(F.col("spans").isNotNull()))
     roots = leaves_at(0) if state is None else state.unionByName(leaves_at(0))
-    rule = F.shiftright("node_id", NODE_BITS).alias("rule_id")
-    return roots.select(key, rule, *(["spans"] if with_spans else []))
+    return roots.select(key, "rule_id", *(["spans"] if with_spans else []))

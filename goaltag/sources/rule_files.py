@@ -5,22 +5,30 @@ whose last ``/`` segment is the section), an optional ``subquery-identifier`` an
 ``query-line`` elements, directly or inside one ``query-lines`` wrapper. The goal is the
 number in the file name.
 
-Files differ in the prefixes they bind, or use a default namespace. The prefix of a file's
-``query-definition`` elements, which may be empty, tells the elements of the query vocabulary
-from others of the same name. They are renamed to plain names, and the ``query-lines`` tags
-are taken out so that all lines of a definition stay in file order. Each definition, at any
-depth, is then parsed with a declared schema (no inference: inference would read sections such
-as ``17.10`` and ``17.1`` as the same number).
+Elements are known by the namespace they belong to, whatever prefix a file binds to it. Each file is
+parsed by one call on an executor and gives rows of a declared schema, so that sections such as
+``17.10`` and ``17.1`` stay the texts they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goaltag.session import ship_package
+
 RULE_FILE_SCHEMA = "file_name string, xml string"
 
-DEFINITION_SCHEMA = "identifier string, `subquery-identifier` string, `query-line` array<string>"
+# The namespaces of the query vocabulary and of the metadata elements, as ElementTree writes them.
+QUERY = "{http://aurora-network.global/queries/namespace/}"
+METADATA = "{http://dublincore.org/documents/dcmi-namespace/}"
+
+DEFINITION_SCHEMA = ("file_name string, def_pos int, identifier string, subquery_identifier string, "
+                     "description string, lines array<string>")
 
 LINE_COLUMNS = ("file_name", "goal", "def_pos", "line_pos", "identifier",
                 "subquery_identifier", "section", "raw")
@@ -35,34 +43,33 @@ def read_rule_files(spark: SparkSession, path: str) -> DataFrame:
                     F.col("value").alias("xml")))
 
 
-def _plain_names(xml: Column, known_by: str, names: tuple[str, ...]) -> Column:
-    """Drop the prefix that the element ``known_by`` has in this file from all of ``names``."""
-    prefix = F.regexp_extract(xml, rf"<([\w.\-]+:)?{known_by}[\s>/]", 1)
-    tags = F.concat(F.lit("<(/?)"), prefix, F.lit(f"({'|'.join(names)})(?=[\\s>/])"))
-    return F.regexp_replace(xml, tags, F.lit("<$1own.$2"))
+def _text(element: ElementTree.Element | None) -> str | None:
+    return None if element is None else "".join(element.itertext()).strip()
+
+
+def _definitions(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The definitions of each file in document order."""
+    columns = [column.split()[0] for column in DEFINITION_SCHEMA.split(", ")]
+    for batch in files:
+        for name, xml in zip(batch["file_name"], batch["xml"]):
+            try:
+                root = ElementTree.fromstring(xml)
+            except ElementTree.ParseError as error:
+                raise ValueError(f"{name} is not well-formed XML: {error}") from error
+            yield pd.DataFrame([
+                (name, place, _text(node.find(f"{METADATA}identifier")), _text(node.find(f"{QUERY}subquery-identifier")),
+                 _text(node.find(f"{QUERY}query-description")), [_text(line) for line in node.iter(f"{QUERY}query-line")])
+                for place, node in enumerate(root.iter(f"{QUERY}query-definition"))], columns=columns)
 
 
 def rule_definitions(rule_files: DataFrame) -> DataFrame:
     """One row per definition: ``file_name, goal, def_pos, identifier, subquery_identifier,
-    section, lines`` with ``lines`` all query lines of the definition in order."""
-    xml = F.regexp_replace("xml", r"(?s)<!--.*?-->", "")
-    xml = _plain_names(xml, "query-definition", ("query-definition", "subquery-identifier", "query-lines", "query-line"))
-    xml = _plain_names(xml, "identifier", ("identifier",))
-    xml = F.regexp_replace(xml, r"</?own\.query-lines(\s[^>]*)?/?>", "")
-    definitions = F.regexp_extract_all(
-        xml, F.lit(r"(?s)<own\.query-definition(?:\s[^>]*?)?(?:/>|>.*?</own\.query-definition\s*>)"), 0)
-    defs = rule_files.select(
-        "file_name", F.regexp_extract("file_name", r"(\d+)", 1).alias("goal"),
-        F.posexplode(definitions).alias("def_pos", "definition"))
-    plain = F.regexp_replace("definition", r"<(/?)own\.", "<$1")
-    defs = defs.select("file_name", "goal", "def_pos", F.from_xml(plain, DEFINITION_SCHEMA).alias("d"))
-    identifier, sub_id = F.col("d.identifier"), F.col("d.`subquery-identifier`")
-    section = F.when(F.length(identifier) > 0, F.substring_index(identifier, "/", -1)).otherwise(sub_id)
-    return defs.select(
-        "file_name", "goal", F.col("def_pos").cast("int"),
-        identifier.alias("identifier"), sub_id.alias("subquery_identifier"),
-        F.when(F.length(section) > 0, section).alias("section"),
-        F.coalesce("d.`query-line`", F.array().cast("array<string>")).alias("lines"))
+    section, description, lines`` with ``lines`` all query lines of the definition in order."""
+    ship_package(rule_files.sparkSession)
+    section = F.when(F.length("identifier") > 0, F.substring_index("identifier", "/", -1)).otherwise(F.col("subquery_identifier"))
+    return rule_files.select("file_name", "xml").mapInPandas(_definitions, DEFINITION_SCHEMA).select(
+        "file_name", F.regexp_extract("file_name", r"(\d+)", 1).alias("goal"), "def_pos", "identifier", "subquery_identifier",
+        F.when(F.length(section) > 0, section).alias("section"), "description", "lines")
 
 
 def rule_lines(rule_files: DataFrame) -> DataFrame:

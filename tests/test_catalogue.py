@@ -10,8 +10,8 @@ from goaltag.plans.catalogue import bulk_lines, extract_catalogue, stored_rules
 
 # An invented rule file: nested and flat lines, an empty and a whitespace-only line, a
 # definition without dc:identifier and an escaped ampersand.
-RULE_FILE = """<aqd:query xmlns:aqd="urn:example:queries"
-           xmlns:dc="urn:example:metadata">
+RULE_FILE = """<aqd:query xmlns:aqd="http://aurora-network.global/queries/namespace/"
+           xmlns:dc="http://dublincore.org/documents/dcmi-namespace/">
   <aqd:query-definition>
     <dc:identifier>https://example.org/sdg/1.10</dc:identifier>
     <aqd:subquery-identifier>ignored</aqd:subquery-identifier>
@@ -50,7 +50,7 @@ def test_extract_catalogue(spark):
 
 def test_lines_in_file_order_whatever_the_wrappers_and_namespaces(spark):
     # An invented file with a default namespace, two wrappers and a line of another vocabulary.
-    xml = """<query xmlns="urn:example:queries" xmlns:o="urn:example:other"><part><query-definition>
+    xml = """<query xmlns="http://aurora-network.global/queries/namespace/" xmlns:o="urn:example:other"><part><query-definition>
       <subquery-identifier>2.1</subquery-identifier>
       <query-lines><query-line>one</query-line></query-lines><query-line>two</query-line>
       <o:query-line>other</o:query-line>
@@ -61,6 +61,19 @@ def test_lines_in_file_order_whatever_the_wrappers_and_namespaces(spark):
     assert [tuple(r) for r in rows] == [("2.1", f"({t})") for t in ("one", "two", "three", "four")]
 
 
+def test_elements_are_known_by_namespace(spark):
+    # An invented file with two prefixes for the query vocabulary and elements of the same name from another one.
+    xml = """<a:query xmlns:a="http://aurora-network.global/queries/namespace/" xmlns:b="http://aurora-network.global/queries/namespace/"
+      xmlns:dc="http://dublincore.org/documents/dcmi-namespace/" xmlns:o="urn:example:other">
+      <a:query-definition><o:identifier>x/9.9</o:identifier><dc:identifier>x/3.1</dc:identifier>
+        <a:query-line>one</a:query-line><b:query-line>two</b:query-line></a:query-definition>
+      <b:query-definition><b:subquery-identifier>3.2</b:subquery-identifier><b:query-line>three</b:query-line></b:query-definition>
+      <o:query-definition><o:query-line>other</o:query-line></o:query-definition></a:query>"""
+    files = spark.createDataFrame([("query_SDG3.xml", xml)], "file_name string, xml string")
+    rows = extract_catalogue(files).orderBy("rule_id").select("section", "text").collect()
+    assert [tuple(r) for r in rows] == [("3.1", "(one)"), ("3.1", "(two)"), ("3.2", "(three)")]
+
+
 # Raw line, after the literal rewrite, after grouping.
 REWRITES = [
     ('"LAND use"', "L use", "(L use)"),

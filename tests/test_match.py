@@ -100,3 +100,13 @@ def test_repeated_rows_stay_separate(spark):
     rules = PreparedRules.from_catalogue(_catalogue(spark, ["(microfiltration)"]))
     hits = document_hits(docs, rules, ["publication_number"])
     assert sorted(r[0] for r in hits.select("publication_number").collect()) == ["T-8", "T-8"]
+
+
+def test_words_of_any_length(spark):
+    # Made-up sequence data without a space.
+    sequence = "gattacca" * 125_000
+    corpus = patents(spark, [("T-1", sequence, None, 2001), ("T-2", sequence + "tttttt" + sequence, None, 2001)])
+    rules = PreparedRules.from_catalogue(_catalogue(spark, ["(*cattttttg*)", "(*attacca)", "(gattac*)", "(*tttttttt*)"]))
+    hits = document_hits(patent_documents(corpus), rules, ["publication_number"])
+    assert sorted(tuple(r) for r in hits.select("publication_number", "rule_id").collect()) == [
+        ("T-1", 2), ("T-1", 3), ("T-2", 1), ("T-2", 2), ("T-2", 3)]
