@@ -7,31 +7,22 @@ write produced at job commit: other years are not touched, and a job stopped mid
 the table as it was.
 
 * ``tag_years`` tags the corpus rows of chosen years and replaces exactly those partitions.
-* ``merge_new_rules`` adds the effect of new rules. Only the new rules are matched against
-  the whole corpus; the rows they hit are re-tagged with the full catalogue, and in each
-  affected year the old version of those rows is swapped for the new one (multiset
-  difference, then union). Applied rule ids go to a ledger inside the table folder (a
-  ``_``-prefixed folder, which Parquet readers skip), written in two steps around the swap,
-  so a rerun is a no-op and a run stopped after the swap completes it from the staged rows.
+* ``merge_new_rules`` adds the effect of new rules. Only they are matched against the whole corpus,
+  and the years they hit are tagged anew, so it can be repeated at any time.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goaltag.plans.tagging import TAGGED_COLUMNS, PreparedRules, document_hits, pack_tags, tag
-from goaltag.streaming.tagging import delete_folder, path_exists
+from goaltag.plans.tagging import TAGGED_COLUMNS, PreparedRules, document_hits, tag
+from goaltag.streaming.tagging import path_exists
 
 YEAR = "filing_year"
 TABLE_COLUMNS = (*TAGGED_COLUMNS, YEAR)
 TABLE_SCHEMA = ("publication_number string, title_available boolean, "
                 "abstract_available boolean, sdg string, filing_year int")
-LEDGER = "_rule_ledger"
-STAGING = "_staging"
-LEDGER_SCHEMA = "rule_id bigint, staged string, state string"
 
 
 def write_partitions(rows: DataFrame, table: str) -> None:
@@ -64,68 +55,15 @@ def tag_years(docs: DataFrame, rules: PreparedRules, table: str, years: Column)
     write_partitions(tagged.unionByName(empty), table)
 
 
-def _ledger(spark: SparkSession, table: str) -> DataFrame:
-    path = f"{table}/{LEDGER}"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
-
-
-def _log(spark: SparkSession, table: str, rule_ids: list[int], staged: str, state: str):
-    rows = [(r, staged, state) for r in rule_ids]
-    (spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1)
-     .write.mode("append").parquet(f"{table}/{LEDGER}"))
-
-
-def _finish_staged(spark: SparkSession, table: str) -> None:
-    """Complete a merge that stopped after staging its rows but before logging it done."""
-    ledger = _ledger(spark, table)
-    done = ledger.filter(F.col("state") == "done").select("rule_id")
-    open_ = (ledger.filter(F.col("state") == "staged").join(done, "rule_id", "left_anti")
-             .groupBy("staged").agg(F.collect_list("rule_id").alias("ids")).collect())
-    for row in open_:
-        write_partitions(read_table(spark, row["staged"]), table)
-        _log(spark, table, list(row["ids"]), row["staged"], "done")
-
-
-def merge_new_rules(docs: DataFrame, catalogue: DataFrame, new_rule_ids: DataFrame,
-                    table: str) -> None:
+def merge_new_rules(docs: DataFrame, catalogue: DataFrame, new_rule_ids: DataFrame, table: str) -> None:
     """Fold the effect of the rules in ``new_rule_ids`` into the tagged ``table``.
 
     ``docs`` are the corpus rows (``patent_documents``), ``catalogue`` holds every rule, old
-    and new; the table was tagged with the catalogue minus the new rules.
+    and new. Years that no new rule hits stay as they are.
     """
-    spark = docs.sparkSession
-    _finish_staged(spark, table)
-    done = _ledger(spark, table).filter(F.col("state") == "done").select("rule_id")
-    pending = [r[0] for r in new_rule_ids.select("rule_id").distinct()
-               .join(done, "rule_id", "left_anti").collect()]
-    if not pending:
-        return
-    is_new = F.col("rule_id").isin(pending)
-
-    # Rows the new rules hit: only the new rules are matched against the whole corpus.
-    new_only = PreparedRules.from_catalogue(catalogue.filter(is_new))
-    affected = document_hits(docs, new_only).select("doc_key").distinct()
-    rows = docs.join(affected, "doc_key", "left_semi")
-
-    # Those rows, re-tagged with the full catalogue; the old version leaves out the new rules.
-    carry = ["publication_number", "title_available", "abstract_available", YEAR]
-    hits = document_hits(rows, PreparedRules.from_catalogue(catalogue), carry).cache()
-    new_version = pack_tags(hits, ["doc_key", *carry]).select(*TABLE_COLUMNS)
-    old_version = pack_tags(hits.filter(~is_new), ["doc_key", *carry]).select(*TABLE_COLUMNS)
-
-    years = new_version.select(YEAR).distinct()
-    existing = read_table(spark, table)
-    current = existing.join(years, existing[YEAR].eqNullSafe(years[YEAR]),
-                            "left_semi")
-    merged = current.exceptAll(old_version).unionByName(new_version)
-
-    staged = f"{table}/{STAGING}/{uuid.uuid4().hex}"
-    (merged.write.mode("overwrite").option("compression", "zstd").partitionBy(YEAR)
-     .parquet(staged))
-    _log(spark, table, pending, staged, "staged")
-    write_partitions(read_table(spark, staged), table)
-    _log(spark, table, pending, staged, "done")
-    delete_folder(spark, staged)
-    hits.unpersist()
+    new = catalogue.join(new_rule_ids.select("rule_id").distinct(), "rule_id", "left_semi")
+    hit = document_hits(docs, PreparedRules.from_catalogue(new), [YEAR]).select(YEAR).distinct().collect()  # a row a year
+    if hit:
+        years = [r[YEAR] for r in hit if r[YEAR] is not None]
+        chosen = F.coalesce(F.col(YEAR).isin(years), F.lit(len(years) < len(hit)))
+        tag_years(docs, PreparedRules.from_catalogue(catalogue), table, chosen)

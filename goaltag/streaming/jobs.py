@@ -18,8 +18,7 @@ from goaltag.plans.tagging import (TAGGED_COLUMNS, PreparedRules, document_hits,
                                    patent_documents, tag)
 from goaltag.session import run_dir
 from goaltag.sources.corpus import table_path
-from goaltag.streaming.tagging import (RunningTotals, corpus_stream, path_exists,
-                                       run_to_end, write_batch)
+from goaltag.streaming.tagging import batch_totals, corpus_stream, path_exists, run_to_end, write_batch
 
 TAGGED_SCHEMA = ("publication_number string, title_available boolean, "
                  "abstract_available boolean, sdg string")
@@ -38,23 +37,21 @@ def tag_stream(spark: SparkSession, corpus_path: str, rules: PreparedRules, out:
     return spark.read.parquet(out).select(*TAGGED_COLUMNS)
 
 
-def count_stream(spark: SparkSession, corpus_path: str, rules: PreparedRules,
-                 totals: RunningTotals, checkpoint: str,
-                 counts: Callable[[DataFrame], DataFrame],
-                 max_files_per_trigger: int = 1) -> DataFrame:
-    """Fold ``counts(hits of a batch)`` into running totals; returns the current totals.
+def count_stream(spark: SparkSession, corpus_path: str, rules: PreparedRules, out: str, checkpoint: str,
+                 counts: Callable[[DataFrame], DataFrame], schema: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Write ``counts(hits of a batch)`` for every batch to ``out``; returns the totals so far.
 
     ``hits`` has one row per (patent row, matching rule) with ``publication_number``,
-    ``filing_year``, ``rule_id``, ``goal``, ``section`` and ``tags``.
+    ``filing_year``, ``rule_id``, ``goal``, ``section`` and ``tags``. ``schema`` names the columns of the
+    counts, the number last.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        hits = document_hits(patent_documents(batch), rules,
-                             ["publication_number", "filing_year"])
-        totals.add(counts(hits), batch_id)
+        hits = document_hits(patent_documents(batch), rules, ["publication_number", "filing_year"])
+        write_batch(counts(hits), out, batch_id)
 
     run_to_end(corpus_stream(spark, corpus_path, max_files_per_trigger), handle, checkpoint)
-    return totals.current(spark)
+    return batch_totals(spark, out, schema)
 
 
 def _named_hits(hits: DataFrame) -> DataFrame:
@@ -91,29 +88,23 @@ def stream_tag_patents(spark: SparkSession, data_dir: str, work_dir: str | None
 def stream_goal_hits(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running hit counts per goal name over the streamed corpus."""
     rules, base, corpus = _setup(spark, data_dir, work_dir or run_dir(spark, "stream-goal-hits"))
-    totals = RunningTotals(f"{base}/checkpoint/totals", ["sdg_name"], ["count"],
-                           "sdg_name string, count bigint")
-    return count_stream(spark, corpus, rules, totals, f"{base}/checkpoint/stream",
-                        goal_counts)
+    return count_stream(spark, corpus, rules, f"{base}/counts", f"{base}/checkpoint", goal_counts,
+                        "sdg_name string, count bigint")
 
 
 def stream_goal_hits_by_year(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running hit counts per filing year and goal name; late rows of old years count too.
 
     Totals are kept for every (year, goal) seen, with no watermark, so nothing is dropped for
-    arriving late; the state is bounded by years times goals.
+    arriving late; each batch adds at most years times goals rows.
     """
     rules, base, corpus = _setup(spark, data_dir, work_dir or run_dir(spark, "stream-goal-year"))
-    totals = RunningTotals(f"{base}/checkpoint/totals", ["filing_year", "sdg_name"], ["hits"],
-                           "filing_year int, sdg_name string, hits bigint")
-    return count_stream(spark, corpus, rules, totals, f"{base}/checkpoint/stream",
-                        goal_year_counts)
+    return count_stream(spark, corpus, rules, f"{base}/counts", f"{base}/checkpoint", goal_year_counts,
+                        "filing_year int, sdg_name string, hits bigint")
 
 
 def stream_rule_hit_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running hit counts per rule over the streamed corpus."""
     rules, base, corpus = _setup(spark, data_dir, work_dir or run_dir(spark, "stream-rule-hits"))
-    totals = RunningTotals(f"{base}/checkpoint/totals", ["rule_id"], ["hits"],
-                           "rule_id bigint, hits bigint")
-    return count_stream(spark, corpus, rules, totals, f"{base}/checkpoint/stream",
-                        rule_counts)
+    return count_stream(spark, corpus, rules, f"{base}/counts", f"{base}/checkpoint", rule_counts,
+                        "rule_id bigint, hits bigint")

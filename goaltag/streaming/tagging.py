@@ -6,17 +6,14 @@ comes from the batch id, which Structured Streaming replays unchanged after a fa
 
 * tagged rows go to ``<out>/batch=<id>``, written with overwrite, so a replayed batch
   replaces its own files and never adds a second copy;
-* running totals are versioned state in the checkpoint folder: batch ``b`` reads version
-  ``b - 1``, adds its own counts and writes version ``b``. A replay recomputes the same
-  version from the same input; a restart continues from the last committed batch.
+* counts go to such folders, too, one per batch; the totals are their sum when they are read.
 
 The rules are compiled once, before the stream starts, and reused by every batch.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from typing import Callable, Sequence
+from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +21,6 @@ from pyspark.sql import functions as F
 from goaltag.sources.corpus import PATENT_SCHEMA, with_row_key
 
 BATCH_COLUMN = "batch"
-VERSION_COLUMN = "v"
 
 
 def corpus_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -63,12 +59,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def delete_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the calling job itself has made."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a plain file rather than a folder."""
     jvm = spark.sparkContext._jvm
@@ -77,54 +67,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def _latest_version(spark: SparkSession, folder: str) -> int | None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    versions = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{VERSION_COLUMN}="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                versions.append(int(name.split("=", 1)[1]))
-    return max(versions) if versions else None
-
-
-@dataclass
-class RunningTotals:
-    """Sums of ``values`` per ``keys``, one Parquet version per micro-batch."""
-
-    folder: str
-    keys: Sequence[str]
-    values: Sequence[str]
-    schema: str
-
-    def _version_path(self, batch_id: int) -> str:
-        return f"{self.folder}/{VERSION_COLUMN}={batch_id}"
-
-    def add(self, counts: DataFrame, batch_id: int) -> None:
-        """Write version ``batch_id`` = version ``batch_id - 1`` plus ``counts``."""
-        spark = counts.sparkSession
-        merged = counts.select(*self.keys, *self.values)
-        if batch_id > 0:
-            previous = self._version_path(batch_id - 1)
-            if not path_exists(spark, f"{previous}/_SUCCESS"):
-                raise RuntimeError(f"running totals lack version {batch_id - 1}")
-            merged = merged.unionByName(spark.read.schema(self.schema).parquet(previous))
-        merged = merged.groupBy(*self.keys).agg(*[F.sum(v).alias(v) for v in self.values])
-        merged.coalesce(1).write.mode("overwrite").parquet(self._version_path(batch_id))
-
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The latest complete version; empty before the first batch."""
-        latest = _latest_version(spark, self.folder)
-        if latest is None:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(self._version_path(latest))
-
-
 def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
     """Write one batch's rows to ``<out>/batch=<id>``, replacing an earlier attempt."""
     (df.write.mode("overwrite").option("compression", "zstd")
      .parquet(f"{out}/{BATCH_COLUMN}={batch_id}"))
+
+
+def batch_totals(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """The sums over all batches of the last column in ``schema``, by the others."""
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(out)
+    *keys, count = [column.split()[0] for column in schema.split(", ")]
+    return rows.groupBy(*keys).agg(F.sum(count).alias(count))

@@ -34,7 +34,7 @@ def test_tag_new_years_and_rerun(spark, small_dir, scratch):
         sorted(map(tuple, before))
 
 
-def test_merge_new_rules_is_idempotent(spark, small_dir, scratch):
+def test_merged_rules_can_be_merged_again(spark, small_dir, scratch):
     catalogue = load_catalogue(spark, small_dir)
     docs = patent_documents(scan_corpus(spark, table_path(small_dir, "patents")))
     table = os.path.join(scratch, "tagged")
@@ -42,7 +42,6 @@ def test_merge_new_rules_is_idempotent(spark, small_dir, scratch):
     write_partitions(tag(docs, old, with_year=True), table)
     new_ids = catalogue.filter(F.col("goal") == "7")
     merge_new_rules(docs, catalogue, new_ids, table)
-    assert os.listdir(os.path.join(table, "_staging")) == []
     full = tag(docs, PreparedRules.from_catalogue(catalogue), with_year=True).cache()
     assert _same(read_table(spark, table), full)
     merge_new_rules(docs, catalogue, new_ids, table)

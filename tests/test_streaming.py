@@ -11,7 +11,7 @@ from goaltag.plans.catalogue import load_catalogue
 from goaltag.plans.tagging import PreparedRules, document_hits, patent_documents, tag
 from goaltag.sources.corpus import scan_corpus, table_path
 from goaltag.streaming.jobs import count_stream, rule_counts, tag_stream
-from goaltag.streaming.tagging import RunningTotals
+from goaltag.streaming.tagging import batch_totals, write_batch
 
 
 def _split_corpus(spark, src_dir, folder, parts=4):
@@ -48,26 +48,22 @@ def test_running_totals_survive_restart(spark, small_dir, scratch):
     watched = os.path.join(scratch, "in")
     os.makedirs(watched)
     rules = _rules(spark, small_dir)
-    totals = RunningTotals(os.path.join(scratch, "totals"), ["rule_id"], ["hits"],
-                           "rule_id bigint, hits bigint")
-    ckpt = os.path.join(scratch, "ckpt")
+    run = (spark, watched, rules, os.path.join(scratch, "counts"), os.path.join(scratch, "ckpt"), rule_counts,
+           "rule_id bigint, hits bigint")
     for f in files[:2]:
         shutil.copy(f, watched)
-    count_stream(spark, watched, rules, totals, ckpt, rule_counts)
+    count_stream(*run)
     for f in files[2:]:
         shutil.copy(f, watched)
-    got = {r[0]: r[1] for r in count_stream(spark, watched, rules, totals, ckpt, rule_counts)
-           .collect()}
+    got = {r[0]: r[1] for r in count_stream(*run).collect()}
     docs = patent_documents(scan_corpus(spark, table_path(small_dir, "patents")))
     want = {r[0]: r[1] for r in rule_counts(document_hits(docs, rules)).collect()}
     assert got == want and want
 
 
 def test_replayed_batch_does_not_double_count(spark, scratch):
-    totals = RunningTotals(os.path.join(scratch, "totals"), ["k"], ["n"], "k string, n bigint")
-    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n bigint")
-    second = spark.createDataFrame([("a", 5)], "k string, n bigint")
-    totals.add(first, 0)
-    totals.add(second, 1)
-    totals.add(second, 1)
-    assert sorted(tuple(r) for r in totals.current(spark).collect()) == [("a", 6), ("b", 2)]
+    out, schema = os.path.join(scratch, "counts"), "k string, n bigint"
+    assert batch_totals(spark, out, schema).count() == 0
+    for batch, rows in ((0, [("a", 1), ("b", 2)]), (1, [("a", 5), (None, 1)]), (1, [("a", 5), (None, 1)])):
+        write_batch(spark.createDataFrame(rows, schema), out, batch)
+    assert {tuple(r) for r in batch_totals(spark, out, schema).collect()} == {("a", 6), ("b", 2), (None, 1)}
