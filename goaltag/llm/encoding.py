@@ -7,7 +7,7 @@ encodings of recently used chunks; a document's ids are those of its chunks in o
 chunks recur most, so few joints are left closed.
 
 A cut is only right if the tokenizer gives the same ids for both sides together. Each new
-kind of joint (the bytes on either side of the white space) is tried by encoding its two
+kind of joint (the white space and the characters on either side of it) is tried by encoding its two
 chunks as one. Where the ids differ, joints of that kind are closed and the joined chunks
 encoded again, until every joint left agrees. The result equals an encoding of the whole text.
 
@@ -51,6 +51,7 @@ class ChunkEncoder:
         self.known: dict[bytes, tuple[bytes, str]] = {}
         self.older: dict[bytes, tuple[bytes, str]] = {}
         self.joints: dict[int, bool] = {}
+        self.gaps: dict[bytes, int] = {}  # numbers for white space of more than one byte
 
     def _ids(self, texts: list[bytes]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(
@@ -76,10 +77,13 @@ class ChunkEncoder:
         inner = np.flatnonzero(text[:-1] == text[1:])
         rolling = windows(slab.word_hashes(), 2)[inner]
         inner = inner[rolling % np.uint64(LONGER_ONE_IN) != 0]
-        # A joint's kind: the byte before the white space and the character after it.
+        # A joint's kind: the byte before the white space, the white space, and the character after it.
         padded = np.append(slab.data, np.zeros(4, np.uint8)).astype(np.int64)
         after = starts[inner + 1]
-        kind = padded[ends[inner] - 1] << 32
+        gap = padded[ends[inner]]
+        for k in np.flatnonzero(after - ends[inner] > 1).tolist():
+            gap[k] = self.gaps.setdefault(raw[ends[inner[k]]:after[k]], 256 + len(self.gaps))
+        kind = padded[ends[inner] - 1] << 32 | gap << 40
         width = 1 + (padded[after] >= 0xC0) + (padded[after] >= 0xE0) + (padded[after] >= 0xF0)
         for k in range(4):
             kind |= np.where(k < width, padded[after + k], 0) << (8 * k)

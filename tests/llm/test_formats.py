@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 import corpus_pipeline
 from goaltag.llm import chat, encoding, packing
+from goaltag.llm.words import slabs
 from tests.llm.made_up import by_id, documents, texts
 
 
@@ -24,6 +28,19 @@ def test_encoding_equals_the_tokenizer(spark):
     assert encoding.encode_texts(documents(spark, []), path).count() == 0
 
 
+def test_tokenizer_that_joins_marks_and_newlines():
+    # A made-up vocabulary in which a full stop and the white space after it can be one token.
+    characters = ["A", "b", ".", "\n", " "]
+    merges = [(".", "\n"), (".\n", "\n")]
+    own = Tokenizer(BPE({t: k for k, t in enumerate([*characters, ".\n", ".\n\n"])}, merges))
+    encoder = encoding.ChunkEncoder(own.to_str())
+    for text in ("b. A b. A", "b.\nA b.\n\nA b. A", "A.\n \nb .\n b"):
+        (slab,) = slabs(pa.array([text]))
+        ((ids, decoded),) = encoder.encode(slab)
+        expected = own.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids, "<u4").tolist() == expected and decoded == own.decode(expected, skip_special_tokens=False)
+
+
 PIECES = st.sampled_from(["a", "#", "###", "<", ":", "</turn>", "\\", " ", "\n", "### user: ", " </turn>\n"])
 TEXT = st.lists(PIECES, max_size=12).map("".join)
 
