@@ -52,8 +52,8 @@ def test_typical_words_at_their_limits(spark):
     found = rule_review.typical_words(spark.createDataFrame(texts, "goal int, text string")).collect()
     assert {tuple(r)[:4] for r in found} == {(1, "rare", 3, 0), (1, "waste-water", 3, 0), (1, "common", 29, 1), (2, "plain", 38, 0)}
     assert {r["word"]: (r["goal_share"], r["other_share"]) for r in found}["common"] == (29 / 60, 1 / 40)
-    one_goal = rule_review.typical_words(spark.createDataFrame([(1, "only")] * 3, "goal int, text string")).collect()
-    assert [tuple(r) for r in one_goal] == [(1, "only", 3, 0, 1.0, 0.0)]
+    one_goal = rule_review.typical_words(spark.createDataFrame([(1, "solo")] * 3, "goal int, text string")).collect()
+    assert [tuple(r) for r in one_goal] == [(1, "solo", 3, 0, 1.0, 0.0)]
 
 
 def test_words_that_rules_know(spark):
