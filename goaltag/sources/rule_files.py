@@ -84,3 +84,17 @@ def rule_lines(rule_files: DataFrame) -> DataFrame:
 def has_text(raw) -> F.Column:
     """A line counts when it holds a non-whitespace character."""
     return F.coalesce(raw.rlike(r"(?U)\S"), F.lit(False))
+
+
+def _descriptions(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in files:
+        for name, xml in zip(batch["file_name"], batch["xml"]):
+            texts = ["".join(node.itertext()) for node in ElementTree.fromstring(xml).iter(f"{QUERY}query-description")]
+            yield pd.DataFrame({"file_name": name, "description": texts})
+
+
+def rule_descriptions(rule_files: DataFrame) -> DataFrame:
+    """``goal, description``: every description in the files, as written, wherever it stands."""
+    ship_package(rule_files.sparkSession)
+    return rule_files.select("file_name", "xml").mapInPandas(_descriptions, "file_name string, description string").select(
+        F.regexp_extract("file_name", r"(\d+)", 1).alias("goal"), "description")
