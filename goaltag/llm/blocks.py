@@ -6,8 +6,10 @@ connected components need. A row that has been tied to others is not compared wi
 so a group whose members are all alike costs little more than reading it.
 
 A key with more rows than a block may hold is dealt into random parts, twice over with different
-parts. That ties up groups whose members are mostly alike. Keys that still hold several groups
-are then compared in every pair of parts, so that no link between two groups is missed.
+parts. That ties up groups whose members are mostly alike. Where a key still holds several groups,
+its rows are posted under finer keys that linked rows must share, and only those that meet there
+and are not tied yet are compared. Without finer keys, or where one of them exceeds a block in its
+turn, every pair of parts is compared, so that no link between two groups is missed.
 """
 
 from __future__ import annotations
@@ -72,24 +74,37 @@ def forest(ids: pa.ChunkedArray, similar: Callable[[int, np.ndarray], np.ndarray
 
 
 def _open_keys(placed: DataFrame, links: DataFrame) -> DataFrame:
-    """The rows of divided keys that still hold several groups."""
+    """The rows of divided keys that still hold several groups, each with its ``group``."""
     grouped = (placed.filter("parts > 1").join(components(links), "id", "left")
-               .select("key", F.coalesce("component_id", "id").alias("group")))
-    spread = grouped.groupBy("key").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).filter("lo < hi")
-    return placed.join(spread.select("key"), "key")
+               .withColumn("group", F.coalesce("component_id", "id")).drop("component_id"))
+    return grouped.join(_several_groups(grouped, "key"), "key")
+
+
+def _several_groups(grouped: DataFrame, *keys: str) -> DataFrame:
+    return (grouped.groupBy(*keys).agg(F.min("group").alias("lo"), F.max("group").alias("hi"))
+            .filter("lo < hi").select(*keys))
+
+
+def distinct_postings(posted: DataFrame, key: str) -> DataFrame:
+    """The rows of ``posted`` (id, key) whose key has several members, one key of those with the same members."""
+    members = [F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"members_{k}") for k in range(2)]
+    per_key = posted.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *members).filter("n > 1")
+    chosen = per_key.groupBy("n", "members_0", "members_1").agg(F.min(key).alias(key))
+    return posted.join(chosen.select(key), key)
 
 
 def tying_links(members: DataFrame, contents: DataFrame, compare: Callable[[pa.Table], pa.Table],
-                block: int) -> DataFrame:
+                block: int, finer: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Links (a, b) that tie up all linked rows with a common key.
 
     ``members`` (key, id, size) says who is compared with whom, ``contents`` (id, ...) holds what
     ``compare`` needs to link the rows of one block, and ``block`` is the size that a block may have.
+    ``finer`` gives (id, value) for some rows of ``contents``, so that any two linked ones share a value.
     """
     kind = members.schema["id"].dataType.simpleString()
     parts = F.ceil(F.sum("size") / block).cast("int")
     placed = saved(members.join(members.groupBy("key").agg(parts.alias("parts"), F.count(F.lit(1)).alias("n"))
-                                .filter("n > 1").drop("n"), "key").select("key", "id", "parts"), "members")
+                                .filter("n > 1").drop("n"), "key").select("key", "id", "size", "parts"), "members")
 
     def part(turn: int) -> F.Column:
         return F.pmod(F.xxhash64("id", "key", F.lit(turn)), F.col("parts")).cast("int")
@@ -103,8 +118,17 @@ def tying_links(members: DataFrame, contents: DataFrame, compare: Callable[[pa.T
     if divided.isEmpty():
         return found
     found = found.unionByName(linked(divided.select("key", "id", part(1).alias("low"), part(1).alias("high"))))
+    still_open = saved(_open_keys(placed, found), "open-members")
+    if finer:
+        if still_open.isEmpty():
+            return found
+        values = finer(contents.join(still_open.select("id").distinct(), "id", "left_semi"))
+        posted = saved(still_open.join(values, "id").select(
+            "id", "size", "group", F.xxhash64("key", "value").alias("key")), "finer-members")
+        untied = posted.join(_several_groups(posted, "key"), "key")
+        return found.unionByName(tying_links(distinct_postings(untied, "key").select("key", "id", "size"),
+                                             contents, compare, block))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    pairs = (_open_keys(placed, found).select("key", "id", part(0).alias("own"), other.alias("other"))
-             .filter("own <> other"))
+    pairs = still_open.select("key", "id", part(0).alias("own"), other.alias("other")).filter("own <> other")
     return found.unionByName(linked(pairs.select("key", "id", F.least("own", "other").alias("low"),
                                                  F.greatest("own", "other").alias("high"))))

@@ -20,7 +20,8 @@ Rows under one posting are compared inside a task, which returns no pairs but th
 tie together what it found alike (see ``blocks``). Postings with the same members are compared
 once. What the signatures tie together is a group of candidates; the full sets of each group are
 then compared in the same way, with each text sent once unless its group is larger than a task
-may hold. So the tables in between grow with the documents, not with the pairs of a group.
+may hold. In such a group, texts not tied yet are posted under their rarest shingles, by the same
+prefix rule. So the tables in between grow with the documents, not with the pairs of a group.
 
 Words are runs without ASCII white space, A-Z lower-cased. A document with fewer words than a
 shingle has its whole sequence as one shingle. Null and empty texts have an empty set and are
@@ -38,7 +39,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goaltag.llm.blocks import OpenSets, forest, tying_links
+from goaltag.llm.blocks import OpenSets, distinct_postings, forest, tying_links
 from goaltag.llm.components import components
 from goaltag.llm.store import documents, saved
 from goaltag.llm.words import Slab, odd_keys, slabs, windows
@@ -113,12 +114,29 @@ def postings(signed: DataFrame) -> DataFrame:
     return ranked.select("id", F.explode(F.array_distinct(posted)).alias("value"))
 
 
-def _distinct_postings(posted: DataFrame) -> DataFrame:
-    """The postings with several members, one of those with the same members."""
-    members = [F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"members_{k}") for k in range(2)]
-    per_value = posted.groupBy("value").agg(F.count(F.lit(1)).alias("n"), *members).filter("n > 1")
-    chosen = per_value.groupBy("n", "members_0", "members_1").agg(F.min("value").alias("value"))
-    return posted.join(chosen.select("value"), "value")
+def rarest_shingles(docs: DataFrame) -> DataFrame:
+    """(id, value): shingles under which similar documents of ``docs`` (id, text) must meet.
+
+    Two similar sets share ``SIMILARITY`` percent of either. So with all shingles ordered from rare
+    to frequent, they share one among those that come before the last so many of each. Shingles of
+    a single document come first, and lead to nobody.
+    """
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for slab in slabs(batch["text"]):
+                sets = [x.view(np.int64) for x in shingle_sets(slab)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["id"].slice(slab.row, slab.n), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
+
+    kind = docs.schema["id"].dataType.simpleString()
+    sets = saved(docs.select("id", "text").mapInArrow(shingled, f"id {kind}, shingles array<long>"), "shingles")
+    each = sets.select("id", F.size("shingles").alias("n_all"), F.explode("shingles").alias("value"))
+    shared = each.groupBy("value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    ranked = (each.join(shared, "value").groupBy("id", "n_all")
+              .agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("shared")))
+    needed = F.ceil(F.col("n_all") * SIMILARITY / 100)
+    posted = F.slice("shared.value", F.lit(1), F.greatest(F.lit(0), F.size("shared") - needed + 1).cast("int"))
+    return ranked.select("id", F.explode(posted).alias("value")).distinct()
 
 
 def _alike(table: pa.Table) -> pa.Table:
@@ -152,12 +170,12 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "te
                    .select("id", "set_key", "n_bytes", "signature", "sketch")
                    .dropDuplicates(["set_key"]), "distinct-sets")
 
-    posted = _distinct_postings(saved(postings(single), "postings"))
+    posted = distinct_postings(saved(postings(single), "postings"), "value")
     alike = tying_links(posted.select(F.col("value").alias("key"), "id", F.lit(1).alias("size")),
                         single.select("id", "sketch"), _alike, BLOCK_SIGNATURES)
     candidates = components(alike).join(single.select("id", "n_bytes"), "id")
     similar = tying_links(candidates.select(F.col("component_id").alias("key"), "id", F.col("n_bytes").alias("size")),
-                          rows, _similar, BLOCK_BYTES)
+                          rows, _similar, BLOCK_BYTES, rarest_shingles)
     labels = components(similar.unionByName(links))
 
     component = F.coalesce("component_id", "id")

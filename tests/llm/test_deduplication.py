@@ -7,6 +7,7 @@ from hashlib import sha256
 import duckdb
 
 from goaltag.llm import exact_copies, near_copies, repeated_passages
+from goaltag.llm.blocks import distinct_postings
 from tests.llm.made_up import WORD, by_id, documents, texts
 
 
@@ -71,6 +72,15 @@ def test_groups_larger_than_a_block(spark, monkeypatch):
     _check_near_copies(spark, close + apart + chain)
 
 
+def test_postings_of_a_chain_grow_with_its_length(spark):
+    def posted(n):
+        chain = [" ".join(f"c{k}" for k in range(8 * at, 8 * at + 100)) for at in range(n)]
+        values = near_copies.rarest_shingles(documents(spark, chain).selectExpr("doc_id AS id", "text"))
+        return distinct_postings(values, "value").count()
+
+    assert 0 < posted(80) <= 2.5 * posted(40)
+
+
 def test_repeated_passages_equal_brute_force(spark):
     first: dict[tuple, int] = {}
     expected = {}
