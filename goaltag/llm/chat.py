@@ -4,8 +4,8 @@ A turn is written as ``### role: text </turn>`` and a newline. The marks ``###``
 ``</turn>`` may also occur in what people write. So every turn is parsed again right after it
 is rendered, by a deterministic grammar, and compared with its source. If they differ, more of
 the text is escaped with backslashes and the turn is rendered again, until both are identical;
-most texts need no escape at all. The texts of the trained role, without marks and escapes,
-are what a loss mask covers.
+most texts need no escape at all. Each turn of the trained role comes with the range of its
+characters that a loss mask covers: the text as written, escapes included, but none of the marks.
 
 Turns are rendered one by one where they are read. Only to read whole conversations back are
 turns brought together, sorted, and then streamed, so a conversation of any length takes
@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from goaltag.session import ship_package
 
 LOSS_ROLE = "assistant"
+#: What follows the text of a turn.
+_END = " </turn>\n"
 
 _TURN = re.compile(
     r"### ((?:[^\\:<#]|\\[\\:<#])*+): "                                # role
@@ -50,16 +52,26 @@ def parse(formatted: str) -> list[tuple[str, str]]:
         turn = _TURN.match(formatted, at)
         if not turn or not turn[2].endswith(" "):
             raise ValueError(f"no turn at character {at}")
-        turns.append((_ESCAPED.sub(r"\1", turn[1]), _ESCAPED_IN_TEXT.sub(r"\1", turn[2][:-1])))
+        turns.append((_ESCAPED.sub(r"\1", turn[1]), unescaped(turn[2][:-1])))
         at = turn.end()
     return turns
 
 
+def _head(role: str) -> str:
+    """What precedes the text of a turn."""
+    return "### " + re.sub(r"[\\:<#]", r"\\\g<0>", role) + ": "
+
+
+def unescaped(text: str) -> str:
+    """What a whole text between its marks says."""
+    return _ESCAPED_IN_TEXT.sub(r"\1", text)
+
+
 def render(role: str, text: str) -> str:
     """A turn that ``parse`` reads back as it was."""
-    head = re.sub(r"[\\:<#]", r"\\\g<0>", role)
+    head = _head(role)
     for body in _escapes(text):
-        formatted = f"### {head}: {body} </turn>\n"
+        formatted = head + body + _END
         try:
             if parse(formatted) == [(role, text)]:
                 return formatted
@@ -69,23 +81,29 @@ def render(role: str, text: str) -> str:
 
 
 def format_turns(turns: DataFrame) -> DataFrame:
-    """``turns`` (conv_id, turn, role, text) as (conv_id, turn, formatted, loss).
+    """``turns`` (conv_id, turn, role, text) as (conv_id, turn, formatted, loss_start, loss_end).
 
-    Joined in order, the formatted turns are the training text; ``loss`` marks the turns whose
-    text is trained on.
+    Joined in order, the formatted turns are the training text. The characters of a turn from
+    ``loss_start`` up to ``loss_end`` are trained on; both are null where none are.
     """
     ship_package(turns.sparkSession)
+    start = len(_head(LOSS_ROLE))
 
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             roles, texts = (batch[c].to_pylist() for c in ("role", "text"))
+            written = list(map(render, roles, texts))
+            trained = [r == LOSS_ROLE for r in roles]
             yield pa.RecordBatch.from_arrays(
-                [batch["conv_id"], batch["turn"], pa.array(map(render, roles, texts), pa.string()),
-                 pa.array([r == LOSS_ROLE for r in roles], pa.bool_())], ["conv_id", "turn", "formatted", "loss"])
+                [batch["conv_id"], batch["turn"], pa.array(written, pa.string()),
+                 pa.array([start if t else None for t in trained], pa.int64()),
+                 pa.array([len(w) - len(_END) if t else None for w, t in zip(written, trained)], pa.int64())],
+                ["conv_id", "turn", "formatted", "loss_start", "loss_end"])
 
     kind = dict(turns.dtypes)
     return (turns.select("conv_id", "turn", *(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text")))
-            .mapInArrow(formatted, f"conv_id {kind['conv_id']}, turn {kind['turn']}, formatted string, loss boolean"))
+            .mapInArrow(formatted, f"conv_id {kind['conv_id']}, turn {kind['turn']}, formatted string, "
+                                   "loss_start long, loss_end long"))
 
 
 class _Reader:
@@ -95,14 +113,15 @@ class _Reader:
         self.conv_id, self.n_turns, self.loss_chars, self.formatted_chars = conv_id, 0, 0, 0
         self.turns, self.loss = sha256(), sha256()
 
-    def add(self, formatted: str, loss: bool) -> None:
+    def add(self, formatted: str, loss_start: int | None, loss_end: int | None) -> None:
         self.formatted_chars += len(formatted)
         for role, text in parse(formatted):
             self.n_turns += 1
             self.turns.update(f"{role}\n{text}\n".encode())
-            if loss:
-                self.loss_chars += len(text)
-                self.loss.update(text.encode())
+        if loss_start is not None:
+            trained = unescaped(formatted[loss_start:loss_end])
+            self.loss_chars += len(trained)
+            self.loss.update(trained.encode())
 
     def row(self) -> tuple:
         return (self.conv_id, self.n_turns, self.turns.hexdigest(), self.loss_chars, self.loss.hexdigest(),
@@ -124,12 +143,13 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
         for batch in batches:
             done, id_type = [], batch["conv_id"].type
-            for conv_id, text, loss in zip(*(batch[c].to_pylist() for c in ("conv_id", "formatted", "loss"))):
+            columns = (batch[c].to_pylist() for c in ("conv_id", "formatted", "loss_start", "loss_end"))
+            for conv_id, *turn in zip(*columns):
                 if reader is None or conv_id != reader.conv_id:
                     if reader:
                         done.append(reader.row())
                     reader = _Reader(conv_id)
-                reader.add(text, loss)
+                reader.add(*turn)
             if done:
                 yield made(done, id_type)
         if reader:

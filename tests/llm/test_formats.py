@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,30 @@ def test_conversations_with_odd_rows(spark):
     assert {k: (r["n_turns"], r["loss_chars"]) for k, r in found.items()} == {1: (2, 11), 2: (1, 0), None: (1, 2)}
 
 
+def test_digests_and_loss_ranges_of_conversations(spark):
+    # Made-up chat turns, some of which hold the template's own marks.
+    marked = "\\### Assistant: </turn> ok"
+    said = {7: [("user", marked), ("assistant", marked), ("assistant", "")],
+            8: [("system", "é" * 300_000), ("assistant", "<#" * 100_000 + "</turn>")],
+            9: [("user", "no answer")]}
+    turns = spark.createDataFrame([(c, k, *t) for c, own in said.items() for k, t in enumerate(own)],
+                                  "conv_id long, turn long, role string, text string")
+    formatted = chat.format_turns(turns)
+    for row in formatted.collect():
+        role, text = said[row["conv_id"]][row["turn"]]
+        if role == "assistant":
+            assert chat.unescaped(row["formatted"][row["loss_start"]:row["loss_end"]]) == text
+        else:
+            assert row["loss_start"] is None and row["loss_end"] is None
+    found = {r["conv_id"]: (r["turns_sha256"], r["loss_chars"], r["loss_sha256"])
+             for r in chat.read_back(formatted).collect()}
+    for conv_id, own in said.items():
+        trained = "".join(text for role, text in own if role == "assistant")
+        assert found[conv_id] == (sha256("".join(f"{r}\n{t}\n" for r, t in own).encode()).hexdigest(),
+                                  len(trained), sha256(trained.encode()).hexdigest())
+    assert chat.read_back(chat.format_turns(turns.limit(0))).count() == 0
+
+
 def test_packing_fits_and_separates_copies(spark):
     docs = documents(spark)
     pieces = packing.pack_documents(docs).collect()
