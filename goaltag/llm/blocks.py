@@ -110,7 +110,8 @@ def tying_links(members: DataFrame, contents: DataFrame, compare: Callable[[pa.T
         return F.pmod(F.xxhash64("id", "key", F.lit(turn)), F.col("parts")).cast("int")
 
     def linked(blocks: DataFrame) -> DataFrame:
-        dealt = blocks.join(contents, "id").groupBy("key", "low", "high")
+        # Both sides grow with the documents, so neither is broadcast.
+        dealt = blocks.hint("merge").join(contents, "id").groupBy("key", "low", "high")
         return saved(dealt.applyInArrow(compare, f"a {kind}, b {kind}"), "links")
 
     found = linked(placed.select("key", "id", part(0).alias("low"), part(0).alias("high")))

@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 
 from goaltag.llm.blocks import OpenSets, distinct_postings, forest, tying_links
 from goaltag.llm.components import components
-from goaltag.llm.store import documents, saved
+from goaltag.llm.store import documents, likely_rows, saved
 from goaltag.llm.words import Slab, odd_keys, slabs, windows
 from goaltag.session import ship_package
 
@@ -173,9 +173,9 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "te
     posted = distinct_postings(saved(postings(single), "postings"), "value")
     alike = tying_links(posted.select(F.col("value").alias("key"), "id", F.lit(1).alias("size")),
                         single.select("id", "sketch"), _alike, BLOCK_SIGNATURES)
-    candidates = components(alike).join(single.select("id", "n_bytes"), "id")
+    candidates = saved(components(alike).join(single.select("id", "n_bytes"), "id"), "candidates")
     similar = tying_links(candidates.select(F.col("component_id").alias("key"), "id", F.col("n_bytes").alias("size")),
-                          rows, _similar, BLOCK_BYTES, rarest_shingles)
+                          likely_rows(rows, candidates.select("id")), _similar, BLOCK_BYTES, rarest_shingles)
     labels = components(similar.unionByName(links))
 
     component = F.coalesce("component_id", "id")

@@ -24,13 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goaltag.llm.statistics import text_statistics
-from goaltag.llm.store import documents
+from goaltag.llm.store import documents, likely_rows
 from goaltag.llm.words import Slab, slabs
 from goaltag.session import ship_package
 
 BUCKETS = 1 << 14
-#: Size of the bitmap that finds trusted documents: one megabyte.
-ID_BITS = 1 << 23
 LEAST_SCORE = -0.7
 LEAST_WORDS = 50
 #: In percent of the words.
@@ -62,18 +60,9 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is among ``ids``, with few other texts moved to find them.
-
-    A bitmap of hashed ids, of fixed size and so fit for a broadcast, first rules out most other rows
-    where they are read. If there are too many ids for it, it rules out less, and the join that follows
-    decides in any case.
-    """
-    slot = F.pmod(F.xxhash64("id"), F.lit(ID_BITS))
-    word, bit = F.shiftright(slot, 6).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
-    bitmap = ids.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    likely = docs.withColumn("word", word).join(F.broadcast(bitmap), "word").filter(F.col("bits").bitwiseAND(bit) != 0)
+    """The rows of ``docs`` whose id is among ``ids``, with few other texts moved to find them."""
     # A semi-join would be moved before the bitmap by the optimizer.
-    return likely.join(ids.distinct().hint("merge"), "id")
+    return likely_rows(docs, ids).join(ids.distinct().hint("merge"), "id")
 
 
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:

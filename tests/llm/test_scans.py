@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from goaltag.llm import personal_data, quality_classifier, quality_rules, secrets
+from goaltag.llm import personal_data, quality_classifier, quality_rules, secrets, store
 from tests.llm.made_up import WORD, by_id, documents, texts
 
 # Made up for the test: no real person, card, account or key.
@@ -127,7 +127,7 @@ def test_only_trusted_documents_count_as_trusted(spark, monkeypatch):
     docs = documents(spark).select(F.col("doc_id").alias("id"), "text")
     trusted = docs.filter("id % 3 = 0").select("id").union(spark.createDataFrame([(None,), (3,), (-1,)], "id long"))
     expected = docs.filter("id % 3 = 0").collect()
-    for bits in (quality_rules.ID_BITS, 64):  # with 64 bits every id looks trusted at first
-        monkeypatch.setattr(quality_rules, "ID_BITS", bits)
+    for bits in (store.ID_BITS, 64):  # with 64 bits every id looks trusted at first
+        monkeypatch.setattr(store, "ID_BITS", bits)
         assert sorted(quality_rules._chosen(docs, trusted.filter("id IS NOT NULL")).select("id", "text").collect()) \
             == sorted(expected)
