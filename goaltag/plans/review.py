@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from goaltag.functions import text as T
 from goaltag.operators.match import match
-from goaltag.operators.tokens import field_tokens
 from goaltag.plans.tagging import load_inputs
 
 
@@ -23,9 +22,7 @@ def snippets(docs: DataFrame, rules, width: int = 5) -> DataFrame:
     the rule, with the matched words in square brackets; ``term`` is those words.
     """
     compiled = rules.compiled
-    tokens = field_tokens(docs, ["doc_key"], {"doctext": F.col("doctext")},
-                          compiled.options.stop_words)
-    first = match(tokens, compiled, with_spans=True).select(
+    first = match(docs, {"doctext": F.col("doctext")}, compiled, with_spans=True).select(
         "doc_key", "rule_id", F.array_min("spans").alias("at"))
     per_doc = first.groupBy("doc_key").agg(
         F.collect_list(F.struct("rule_id", "at")).alias("anchors"))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from goaltag.operators.match import match
 from goaltag.operators.rules import MatchOptions, compile_rules
-from goaltag.operators.tokens import field_tokens
 from goaltag.plans.tagging import patent_documents
 from goaltag.sources.corpus import scan_corpus, table_path
 
@@ -26,7 +25,7 @@ def filter_by_rule(docs: DataFrame, rule: str, options: MatchOptions | None = No
     compiled = compile_rules(spark.createDataFrame([(1, rule)], "rule_id bigint, text string"),
                              opts)
     fields = fields or {"doctext": F.col("doctext")}
-    hits = match(field_tokens(docs, ["doc_key"], fields, opts.stop_words), compiled)
+    hits = match(docs, fields, compiled)
     keys = hits.select("doc_key")
     return docs.join(keys, "doc_key", "left_semi")
 
@@ -92,6 +91,6 @@ def match_field(spark: SparkSession, data_dir: str, rules=FIELD_RULES) -> DataFr
     compiled = compile_rules(table, opts)
     fields = {"title": F.col("title"), "abstract": F.col("abstract"),
               "doctext": F.col("doctext")}
-    hits = match(field_tokens(docs, ["doc_key"], fields, opts.stop_words), compiled)
+    hits = match(docs, fields, compiled)
     named = hits.join(F.broadcast(table.withColumnRenamed("text", "rule")), "rule_id")
     return named.select("doc_key", "rule").join(docs, "doc_key").select("rule", *PATENT_COLUMNS)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from goaltag.functions.rule_syntax import RuleError, parse_rule
 from goaltag.functions.vocab import ENGLISH_STOP_WORDS
+from goaltag.operators.match import term_hits
 from goaltag.plans.catalogue import load_catalogue
 from goaltag.plans.tagging import PreparedRules, document_hits, patent_documents
 from goaltag.sources.corpus import scan_corpus, table_path, with_row_key
@@ -110,3 +111,13 @@ def test_words_of_any_length(spark):
     hits = document_hits(patent_documents(corpus), rules, ["publication_number"])
     assert sorted(tuple(r) for r in hits.select("publication_number", "rule_id").collect()) == [
         ("T-1", 2), ("T-1", 3), ("T-2", 1), ("T-2", 2), ("T-2", 3)]
+
+
+def test_terms_are_found_once_however_many_rules_share_them(spark):
+    corpus = patents(spark, [("T-1", "Clean water", "water from a solar still", 2001)])
+    texts = [f"(water) | (made-up-{i})" for i in range(30)] + ["(water) NEAR/2 (clean)", "(solar) | (water)"]
+    rules = PreparedRules.from_catalogue(_catalogue(spark, texts))
+    docs = patent_documents(corpus)
+    found = term_hits(docs, {"doctext": F.col("doctext")}, rules.compiled, "doc_key").collect()
+    assert sorted([tuple(s) for s in r["spans"]] for r in found) == [[], [(0, 0)], [(1, 1), (2, 2)]]
+    assert document_hits(docs, rules).count() == len(texts)
