@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from goaltag.functions import text as T
 from goaltag.functions.vocab import GOAL_NAMES
 from goaltag.plans.catalogue import load_catalogue, with_tags
 from goaltag.plans.tagging import (PreparedRules, document_hits, load_documents, load_inputs, tag,
@@ -330,17 +331,19 @@ def rule_precision_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("labelled") > 0, F.col("both") / F.col("labelled")).alias("recall"))
 
 
+def _distinct_words(docs: DataFrame) -> DataFrame:
+    """``token``: the distinct words and blend tokens of each document, told apart within its row."""
+    return docs.select(F.explode(T.vocabulary(T.strip_html(F.col("doctext")))).alias("token"))
+
+
 def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patent rows containing each plain word term of the rules, 0 for absent terms."""
     from goaltag.operators.rules import rule_terms
-    from goaltag.operators.tokens import field_tokens
 
     terms = (rule_terms(load_catalogue(spark, data_dir)).filter(F.col("kind") == "word")
              .select("term").distinct().cache())
-    docs = load_documents(spark, data_dir)
-    toks = field_tokens(docs, ["doc_key"], {"doctext": F.col("doctext")}, ())
-    found = (toks.join(F.broadcast(terms), toks["token"] == terms["term"], "left_semi")
-             .select("doc_key", "token").distinct()
+    words = _distinct_words(load_documents(spark, data_dir))
+    found = (words.join(F.broadcast(terms), words["token"] == terms["term"], "left_semi")
              .groupBy("token").agg(F.count("*").alias("n_rows")))
     return (terms.join(found, terms["term"] == found["token"], "left")
             .select("term", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")))
@@ -350,15 +353,13 @@ def expand_wildcards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every corpus word each wildcard pattern matches and the patent rows containing it."""
     from goaltag.operators.match import expand_wildcards as expand
     from goaltag.operators.rules import rule_terms
-    from goaltag.operators.tokens import field_tokens
 
     terms = rule_terms(load_catalogue(spark, data_dir)).filter(F.col("kind") != "word")
     patterns = (terms.select(F.lit("doctext").alias("field"), "kind",
                              F.regexp_replace("term", r"^\*|\*$", "").alias("value"),
                              F.col("term").alias("pattern")).distinct().cache())
-    docs = load_documents(spark, data_dir)
-    toks = field_tokens(docs, ["doc_key"], {"doctext": F.col("doctext")}, ())
-    per_word = toks.select("doc_key", "field", "token").distinct() \
-        .groupBy("field", "token").agg(F.count("*").alias("n_rows")).cache()
+    # Cached, so that Spark does not look at the parts of words before they are counted.
+    per_word = (_distinct_words(load_documents(spark, data_dir)).groupBy("token")
+                .agg(F.count("*").alias("n_rows")).withColumn("field", F.lit("doctext")).cache())
     matched = expand(per_word, patterns)
     return matched.select("pattern", F.col("token").alias("word"), "n_rows")
