@@ -15,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A word: a maximal run of Unicode letters and digits.
-WORD_PATTERN = r"[\p{L}\p{N}]+"
+# A word: a maximal run of Unicode letters and digits. Those of ASCII stand first, as they are
+# recognised much faster than by their Unicode category.
+WORD_PATTERN = r"[a-z0-9\p{L}\p{N}]++"
 # A blend chunk: a maximal run of letters, digits and the blend characters - + &.
-CHUNK_PATTERN = r"[\p{L}\p{N}+&\-]+"
+CHUNK_PATTERN = r"[a-z0-9\p{L}\p{N}+&\-]++"
 BLEND_CHARS_PATTERN = r"[+&\-]"
 
 _COMMENT = r"(?s)<!--.*?-->"

@@ -1,20 +1,17 @@
-"""Match many rules against many documents as joins and groupings (percolation).
+"""Match many rules against many documents in one pass over the texts (percolation).
 
 Plan, for a corpus of any size and a rule catalogue that fits in a broadcast:
 
 1. Rules share terms and whole groups of terms. Each distinct one is a node that is decided once
    per document, not once per rule.
-2. Where the corpus is read, each document is cut into words, and each distinct word of a batch is
-   looked up among the terms once. What leaves the scan is one row per document and term found in
-   it, with the places (no text).
-3. These rows are dealt by document, once. Each nesting level, lowest first, is then one join with
-   the broadcast nodes and one ``groupBy(doc_key, node)`` that needs no further shuffle: what holds
-   so far is lifted to the groups above it and combined (AND: all children present; OR: any; NEAR: a
-   pair of spans within the distance, either order).
-4. Whole rules that hold are rule hits; a (document, rule) pair appears at most once. They are
-   written once, so the corpus is analysed once however often the hits are read.
-
-Spans are only carried for nodes under a NEAR, or for all nodes on request; elsewhere a group
+2. Where the corpus is read, each document is cut at its spaces, and each distinct piece of a batch is
+   cut into words and looked up among the terms once.
+3. A rule only needs the document it is matched against. So the groups are decided in the same pass,
+   lowest first, each for all documents of a batch at once (AND: all parts present; OR: any; NEAR: a
+   pair of spans within the distance, either order). Nothing is shuffled.
+4. What leaves the pass is one row per document and rule it satisfies, with the columns asked for.
+
+Spans are only kept for nodes under a NEAR, or for all nodes on request; elsewhere a group
 records presence only.
 """
 
@@ -22,22 +19,26 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+import regex
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goaltag.functions import text as T
-from goaltag.operators.rules import LEAF_KINDS, CompiledRules
-from goaltag.session import run_dir, ship_package
+from goaltag.operators.rules import LEAF_KINDS, CompiledRules, Node
+from goaltag.session import ship_package
 
 SPAN_TYPE = "array<struct<start:int,end:int>>"
-#: Distinct words that a task remembers the terms of.
-WORDS_REMEMBERED = 1 << 17
+#: Distinct pieces of text between spaces that a task remembers the terms of, and how long they may be.
+PIECES_REMEMBERED, LONGEST_REMEMBERED = 1 << 17, 64
+#: More words than a text has, with the longest reach of a NEAR after them.
+TEXT_STEP = 1 << 40
 
 
 def _pieces(token: Column, kind: str, length: int) -> Column:
@@ -74,18 +75,19 @@ def expand_wildcards(vocabulary: DataFrame, patterns: DataFrame) -> DataFrame:
     return _matched(vocabulary, patterns.filter("kind <> 'word'"))
 
 
-def _chunk_terms(terms: Iterable[Row], stop_words: Iterable[str]) -> Callable[[str], tuple[int, list]]:
-    """A function from a chunk of text to its number of words and the terms found in it.
+def _piece_terms(terms: Iterable[Node], stop_words: Iterable[str]) -> Callable[[str], tuple[int, list]]:
+    """A function from a piece of text to its number of words and the terms found in it.
 
-    A chunk is a word, or words joined by blend characters, which also count as one whole token.
-    Terms are given by their place in ``terms``, with their first and last word in the chunk.
+    Words joined by blend characters also count as one whole token. Terms are given by their place in
+    ``terms``, with their first and last word in the piece.
     """
     stop = frozenset(stop_words)
     known: dict = {kind: defaultdict(dict) for kind in LEAF_KINDS}  # by kind, then length
     for i, term in enumerate(terms):
-        known[term["kind"]][len(term["value"])][term["value"]] = i
+        known[term.kind][len(term.value)][term.value] = i
     whole = {value: i for same_length in known["word"].values() for value, i in same_length.items()}
     infixes = [pair for same_length in known["infix"].values() for pair in same_length.items()]
+    chunks = regex.compile(T.CHUNK_PATTERN)
 
     def of_token(token: str) -> list[int]:
         if token in stop:
@@ -95,150 +97,175 @@ def _chunk_terms(terms: Iterable[Row], stop_words: Iterable[str]) -> Callable[[s
                  *(i for value, i in infixes if value in token)]
         return [i for i in found if i is not None]
 
-    @lru_cache(WORDS_REMEMBERED)
-    def of_chunk(chunk: str) -> tuple[int, list]:
-        words = [word for word in re.split(T.BLEND_CHARS_PATTERN, chunk) if word]
-        found = [(i, at, at) for at, word in enumerate(words) for i in of_token(word)]
-        if words and chunk != words[0]:
-            found += [(i, 0, len(words) - 1) for i in of_token(chunk)]
-        return len(words), found
+    def of_piece(piece: str) -> tuple[int, list]:
+        n, found = 0, []
+        for chunk in chunks.findall(piece):
+            words = [word for word in re.split(T.BLEND_CHARS_PATTERN, chunk) if word]
+            found += [(i, at, at) for at, word in enumerate(words, n) for i in of_token(word)]
+            if words and chunk != words[0]:
+                found += [(i, n, n + len(words) - 1) for i in of_token(chunk)]
+            n += len(words)
+        return n, found
 
-    return of_chunk
+    remembered = lru_cache(PIECES_REMEMBERED)(of_piece)
+    return lambda piece: (remembered if len(piece) <= LONGEST_REMEMBERED else of_piece)(piece)
 
 
-def _places(texts: pa.ListArray, look_up: Callable[[str], tuple[int, list]]) -> np.ndarray:
-    """Rows ``text, term, start, end``, sorted and distinct, for the terms found in lists of chunks."""
-    coded = texts.flatten().dictionary_encode()
+def _places(texts: pa.Array, look_up: Callable[[str], tuple[int, list]]) -> np.ndarray:
+    """Rows ``term, start, end``, sorted and distinct, for the terms found in lower-cased texts.
+
+    Words are numbered through all texts: those of text ``i`` from ``i * TEXT_STEP`` on.
+    """
+    pieces = pc.split_pattern(texts, " ")
+    coded = pieces.flatten().dictionary_encode()
     codes = coded.indices.to_numpy(zero_copy_only=False)
-    looked_up = [look_up(chunk) for chunk in coded.dictionary.to_pylist()]
+    looked_up = [look_up(piece) for piece in coded.dictionary.to_pylist()]
     n_words = np.array([n for n, _ in looked_up], np.int64)
     n_found = np.array([len(found) for _, found in looked_up], np.int64)
     terms = np.array([hit for _, found in looked_up for hit in found], np.int64).reshape(-1, 3)
 
-    sizes = pc.list_value_length(texts).to_numpy(zero_copy_only=False)
-    text = np.repeat(np.arange(len(texts)), sizes)
+    sizes = pc.list_value_length(pieces).to_numpy(zero_copy_only=False)
     before = np.concatenate([[0], np.cumsum(n_words[codes])])
-    position = before[:-1] - np.repeat(before[np.cumsum(sizes) - sizes], sizes)
+    first_word = np.arange(len(texts)) * TEXT_STEP - before[np.cumsum(sizes) - sizes]
+    position = before[:-1] + np.repeat(first_word, sizes)
 
     at = np.repeat(np.arange(len(codes)), n_found[codes])
-    first = np.cumsum(n_found) - n_found  # of each distinct chunk, in ``terms``
-    turn = np.arange(len(at)) - np.repeat(np.cumsum(n_found[codes]) - n_found[codes], n_found[codes])
-    hits = terms[first[codes[at]] + turn]
-    rows = np.column_stack([text[at], hits[:, 0], hits[:, 1] + position[at], hits[:, 2] + position[at]])
+    first = np.cumsum(n_found) - n_found  # of each distinct piece, in ``terms``
+    rows = terms[_runs(first[codes], n_found[codes])]
+    rows[:, 1:] += position[at, None]
+    return _distinct(rows)
+
+
+def _runs(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers ``first[i], first[i] + 1, ...``, ``sizes[i]`` of them, for each ``i`` in turn."""
+    return np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+
+
+def _distinct(rows: np.ndarray) -> np.ndarray:
     rows = rows[np.lexsort(rows.T[::-1])]
     return rows[np.diff(rows, axis=0, prepend=-1).any(axis=1)]
 
 
-def term_hits(docs: DataFrame, fields: Mapping[str, Column], compiled: CompiledRules, key: str,
-              with_spans: bool = False) -> DataFrame:
-    """``key, node, spans``: the leaf terms that occur in each document, and where.
+@dataclass
+class Found:
+    """The texts of a batch in which a node holds, and its spans where they matter."""
+
+    texts: np.ndarray
+    spans: np.ndarray | None
+
+
+def _terms_found(places: np.ndarray, leaves: Sequence[Node]) -> Iterator[tuple[int, Found]]:
+    """Each leaf that occurs in a batch, with where it does."""
+    present, first = np.unique(places[:, 0], return_index=True)
+    for i, spans in zip(present, np.split(places[:, 1:], first[1:])):
+        yield leaves[i].shape, Found(np.unique(spans[:, 0] // TEXT_STEP), spans if leaves[i].need_span else None)
 
-    ``spans`` is filled for terms whose places matter, or for all on request. The terms come to the
-    driver and from there to every task: they grow with the rules, not with the corpus.
+
+def _near(left: np.ndarray, right: np.ndarray, dist: int, all_pairs: bool) -> np.ndarray:
+    """The spans from a span of one side to one of the other that starts within ``dist`` words after it ends.
+
+    Unless ``all_pairs`` are asked for, each span is paired once at most.
+    """
+    pairs = []
+    for before, after in ((left, right), (right, left)):
+        first, last = (np.searchsorted(after[:, 0], before[:, 1] + reach, "right") for reach in (0, dist))
+        n = last - first if all_pairs else np.minimum(last - first, 1)
+        pairs.append(np.column_stack([np.repeat(before[:, 0], n), after[_runs(first, n), 1]]))
+    return _distinct(np.concatenate(pairs))
+
+
+def _group_found(group: Node, found: Mapping[int, Found], n_texts: int) -> Found | None:
+    """Where a group holds, given where its parts do; None if nowhere."""
+    parts = [found[part] for part in group.parts if part in found]
+    if not parts or (group.kind != "or" and len(parts) < len(group.parts)):
+        return None
+    if group.kind == "near":
+        spans = _near(parts[0].spans, parts[1].spans, group.dist, group.need_span)
+        texts = np.unique(spans[:, 0] // TEXT_STEP)
+    else:
+        n_present = np.bincount(np.concatenate([part.texts for part in parts]), minlength=n_texts)
+        holds = n_present >= (1 if group.kind == "or" else len(parts))
+        texts = np.flatnonzero(holds)
+        if group.need_span:
+            spans = np.concatenate([part.spans for part in parts])
+            spans = _distinct(spans[holds[spans[:, 0] // TEXT_STEP]])
+    return Found(texts, spans if group.need_span else None) if len(texts) else None
+
+
+def _rows(batch: pa.RecordBatch, columns: Sequence[str], named: Sequence[tuple[int, Found]], id_column: str,
+          with_spans: bool) -> Iterator[pa.RecordBatch]:
+    """One row per text and id that holds in it, text by text, with the text's ``columns``."""
+    if not named:
+        return
+    texts = np.concatenate([found.texts for _, found in named])
+    ids = np.repeat(np.array([i for i, _ in named], np.int64), [len(found.texts) for _, found in named])
+    order = np.argsort(texts, kind="stable")
+    if with_spans:
+        none = np.zeros((0, 2), np.int64)
+        spans = [none if found.spans is None else found.spans for _, found in named]
+        sizes = np.concatenate([np.diff(np.searchsorted(at[:, 0], np.append(found.texts, len(batch)) * TEXT_STEP))
+                                for at, (_, found) in zip(spans, named)])
+        ends = np.cumsum(sizes)
+        spans = np.concatenate(spans)[_runs((ends - sizes)[order], sizes[order])] % TEXT_STEP
+        ends = np.append(0, np.cumsum(sizes[order])).astype(np.int32)
+        places = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(
+            [pa.array(spans[:, c].astype(np.int32)) for c in range(2)], ["start", "end"]))
+    for at in range(0, len(order), len(batch)):  # no larger than what came in, however many ids hold
+        piece = order[at:at + len(batch)]
+        rows = {c: batch[c].take(pa.array(texts[piece])) for c in columns} | {id_column: pa.array(ids[piece])}
+        if with_spans:
+            rows["spans"] = places.slice(at, len(piece))
+        yield pa.RecordBatch.from_pydict(rows)
+
+
+def _scan(docs: DataFrame, fields: Mapping[str, Column], compiled: CompiledRules, columns: Sequence[str],
+          id_column: str, with_spans: bool, with_groups: bool) -> DataFrame:
+    """``columns..., id_column[, spans]``: the terms, or the whole rules, that hold in each document.
+
+    The rules come to the driver and from there to every task: they grow with the catalogue, not with the corpus.
     """
     ship_package(docs.sparkSession)
-    leaves = compiled.shapes.filter(F.col("kind").isin(*LEAF_KINDS)).collect()
+    nodes, rules = compiled.graph(all_spans=with_spans and with_groups)
+    by_field = {name: [node for node in nodes if node.kind in LEAF_KINDS and node.field == name] for name in fields}
+    groups = [node for node in nodes if node.kind not in LEAF_KINDS]
     stop_words = compiled.options.stop_words
-    by_field = {name: [leaf for leaf in leaves if leaf["field"] == name] for name in fields}
+    used = {name: f"text of {name}" for name in fields if by_field[name]}
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        look_up = {name: _chunk_terms(terms, stop_words) for name, terms in by_field.items() if terms}
+        look_up = {name: _piece_terms(by_field[name], stop_words) for name in used}
         for batch in batches:
-            for name, of_chunk in look_up.items():
-                rows = _places(batch[name], of_chunk)
-                needed = np.array([with_spans or leaf["need_span"] for leaf in by_field[name]])[rows[:, 1]]
-                first = np.diff(rows[:, :2], axis=0, prepend=-1).any(axis=1)
-                ends = np.concatenate([[0], np.cumsum(needed)])
-                offsets = np.append(ends[:-1][first], ends[-1]).astype(np.int32)
-                spans = pa.StructArray.from_arrays(
-                    [pa.array(rows[needed, c].astype(np.int32)) for c in (2, 3)], ["start", "end"])
-                nodes = np.array([leaf["shape"] for leaf in by_field[name]], np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [batch[key].take(pa.array(rows[first, 0])), pa.array(nodes[rows[first, 1]]),
-                     pa.ListArray.from_arrays(pa.array(offsets), spans)], [key, "node", "spans"])
-
-    used = {name: column for name, column in fields.items() if by_field[name]}
-    texts = docs.select(key, *[T.chunks(T.strip_html(column)).alias(name) for name, column in used.items()])
-    kind = docs.schema[key].dataType.simpleString()
-    return texts.mapInArrow(found, f"{key} {kind}, node bigint, spans {SPAN_TYPE}")
-
-
-def _steps(compiled: CompiledRules) -> DataFrame:
-    """``level, node, target, ci, how``: the group that each node is a part of at each level.
-
-    A node that a higher level needs, or that is a whole rule, is passed on as its own only part.
-    """
-    shapes = compiled.shapes
-    child, parent = compiled.nodes.alias("child"), compiled.nodes.alias("parent")
-    parts = (child.join(parent, F.expr("child.rule_id = parent.rule_id AND child.parent_id = parent.node_id"))
-             .select(F.col("child.shape").alias("node"), F.col("parent.shape").alias("shape"),
-                     F.col("child.child_idx").alias("ci")).distinct().join(shapes, "shape"))
-    how = F.struct("kind", F.col("n_children").alias("n"), "dist", F.col("need_span").alias("need"))
-    up = parts.select(F.col("height").alias("level"), "node", F.col("shape").alias("target"), "ci", how.alias("how"))
-
-    rules = compiled.nodes.filter("depth = 0").select(F.col("shape").alias("node"), F.lit(compiled.max_depth + 1).alias("level"))
-    last = up.select("node", "level").unionByName(rules).groupBy("node").agg(F.max("level").alias("last"))
-    passed = (shapes.join(last, shapes["shape"] == last["node"]).filter("last > height + 1")
-              .select(F.explode(F.expr("sequence(height + 1, last - 1)")).alias("level"), "node",
-                      F.col("node").alias("target"), F.lit(0).alias("ci"),
-                      F.struct(F.lit("or").alias("kind"), F.lit(1).alias("n"), F.lit(None).cast("int").alias("dist"),
-                               F.col("need_span").alias("need")).alias("how")))
-    return up.unionByName(passed)
-
-
-def _close(a: Column, b: Column, dist: Column) -> Column:
-    return ((b["start"] - a["end"]).between(F.lit(1), dist)
-            | (a["start"] - b["end"]).between(F.lit(1), dist))
-
-
-def _follows(first: Column, second: Column, dist: Column) -> Column:
-    """Whether a span of ``second`` starts within ``dist`` words after one of ``first`` ends.
-
-    The words in reach are looked up among the starts, which takes time in proportion to the
-    number of spans, not of pairs.
+            held = {}
+            for name, column in used.items():
+                held.update(_terms_found(_places(batch[column], look_up[name]), by_field[name]))
+            if with_groups:
+                for group in groups:
+                    if where := _group_found(group, held, len(batch)):
+                        held[group.shape] = where
+                named = [(rule, held[shape]) for rule, shape in rules if shape in held]
+            else:
+                named = list(held.items())
+            yield from _rows(batch, columns, named, id_column, with_spans)
+
+    texts = docs.select(*columns, *[F.lower(F.coalesce(T.strip_html(fields[name]), F.lit(""))).alias(column)
+                                    for name, column in used.items()])
+    kinds = [f"{c} {docs.schema[c].dataType.simpleString()}" for c in columns]
+    return texts.mapInArrow(found, ", ".join([*kinds, f"{id_column} bigint", *([f"spans {SPAN_TYPE}"] if with_spans else [])]))
+
+
+def term_hits(docs: DataFrame, fields: Mapping[str, Column], compiled: CompiledRules, key: str) -> DataFrame:
+    """``key, node, spans``: the leaf terms that occur in each document, and where.
+
+    ``spans`` is filled for terms whose places matter.
     """
-    reach = F.flatten(F.transform(first, lambda a: F.sequence(a["end"] + 1, a["end"] + dist)))
-    return F.arrays_overlap(reach, F.transform(second, lambda b: b["start"]))
-
-
-def _combine(kids: Column, how: Column, with_spans: bool) -> Column:
-    """Spans of a node whose parts are all present, as a list that is empty if the node does not hold."""
-    present = F.array(F.array().cast(SPAN_TYPE))
-    all_spans = F.array_distinct(F.flatten(kids["spans"]))
-    left = F.flatten(F.filter(kids, lambda k: k["ci"] == 0)["spans"])
-    right = F.flatten(F.filter(kids, lambda k: k["ci"] == 1)["spans"])
-    near_spans = F.array_distinct(F.flatten(F.transform(left, lambda a: F.transform(
-        F.filter(right, lambda b: _close(a, b, how["dist"])),
-        lambda b: F.struct(F.least(a["start"], b["start"]).alias("start"),
-                           F.greatest(a["end"], b["end"]).alias("end"))))))
-    near_any = _follows(left, right, how["dist"]) | _follows(right, left, how["dist"])
-    need = F.lit(True) if with_spans else how["need"]
-    return (F.when((how["kind"] == "near") & need, F.filter(F.array(near_spans), lambda x: F.size(x) > 0))
-            .when(how["kind"] == "near", F.when(near_any, present).otherwise(F.array().cast(f"array<{SPAN_TYPE}>")))
-            .when(need, F.array(all_spans)).otherwise(present))
-
-
-def match(docs: DataFrame, fields: Mapping[str, Column], compiled: CompiledRules,
-          key: str = "doc_key", with_spans: bool = False) -> DataFrame:
-    """Rule hits ``key, rule_id`` of documents against compiled rules.
-
-    ``fields`` names the texts that rules may be scoped to. ``with_spans`` adds the ``spans`` of the
-    words that satisfied each rule.
+    return _scan(docs, fields, compiled, [key], "node", with_spans=True, with_groups=False)
+
+
+def match(docs: DataFrame, fields: Mapping[str, Column], compiled: CompiledRules, key: str = "doc_key",
+          with_spans: bool = False, carry: Sequence[str] = ()) -> DataFrame:
+    """Rule hits ``key, carry..., rule_id`` of documents against compiled rules, each pair once.
+
+    ``fields`` names the texts that rules may be scoped to, ``carry`` more columns of ``docs`` that each
+    hit shall have. ``with_spans`` adds the ``spans`` of the words that satisfied each rule.
     """
-    state = term_hits(docs, fields, compiled, key, with_spans)
-    if compiled.max_depth:
-        state, steps = state.repartition(key), _steps(compiled).cache()
-    for level in range(1, compiled.max_depth + 1):
-        step = F.broadcast(steps.filter(F.col("level") == level).drop("level"))  # grows with the rules only
-        kid = F.when(F.size("spans") > 0, F.struct("ci", "spans"))
-        grouped = (state.join(step, "node").groupBy(key, "target")
-                   .agg(F.count(F.lit(1)).alias("n"), F.first("how").alias("how"), F.collect_list(kid).alias("kids"))
-                   .filter("how.kind = 'or' OR n = how.n"))
-        # Exploding a list of one or none decides and returns a node in one pass.
-        state = grouped.select(key, F.col("target").alias("node"), F.explode(
-            _combine(F.col("kids"), F.col("how"), with_spans)).alias("spans"))
-    rules = compiled.nodes.filter("depth = 0").select(F.col("shape").alias("node"), "rule_id")
-    hits = state.join(F.broadcast(rules), "node").select(key, "rule_id", *(["spans"] if with_spans else []))
-    path = run_dir(docs.sparkSession, "rule-hits")
-    hits.write.parquet(path)
-    return docs.sparkSession.read.schema(hits.schema).parquet(path)
+    columns = list(dict.fromkeys([key, *carry]))
+    return _scan(docs, fields, compiled, columns, "rule_id", with_spans, with_groups=True)

@@ -2,12 +2,12 @@
 
 A rule table has at least ``rule_id bigint`` and ``text string``. Compiling it gives one row
 per term or group of every accepted rule, plus one row per rejected rule carrying the reason.
-The work runs on the executors with ``mapInPandas``; only the maximum nesting depth and the
-distinct wildcard lengths ever reach the driver.
+The work runs on the executors with ``mapInPandas``; the matcher gathers the distinct nodes.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 from typing import Iterable, Iterator
 
@@ -87,24 +87,43 @@ def _terms_batches(opts: MatchOptions):
     return run
 
 
+@dataclass
+class Node:
+    """A distinct term or group of the rules; ``parts`` are the shapes right below it, in order."""
+
+    shape: int
+    field: str
+    kind: str
+    value: str | None
+    dist: int | None
+    height: int
+    need_span: bool
+    parts: tuple[int, ...]
+
+
 @dataclass
 class CompiledRules:
-    """Node rows of the accepted rules, the rejected rules and the deepest nesting level."""
+    """Node rows of the accepted rules, and the rejected rules."""
 
     nodes: DataFrame
     rejected: DataFrame
-    max_depth: int
     options: MatchOptions
 
-    @property
-    def leaves(self) -> DataFrame:
-        return self.nodes.filter(F.col("kind").isin(*LEAF_KINDS))
+    def graph(self, all_spans: bool = False) -> tuple[list[Node], list[tuple[int, int]]]:
+        """The distinct nodes, lowest first, and the ``rule_id, shape`` of each whole rule.
 
-    @property
-    def shapes(self) -> DataFrame:
-        """One row per distinct term or group, however many rules it occurs in."""
-        first = [F.first(c).alias(c) for c in ("field", "kind", "value", "dist", "n_children", "height")]
-        return self.nodes.groupBy("shape").agg(*first, F.bool_or("need_span").alias("need_span"))
+        ``all_spans`` asks for the spans of every node, not only of those whose places matter.
+        """
+        rows = self.nodes.orderBy("rule_id", "node_id").collect()
+        parts, spans = defaultdict(list), defaultdict(bool)
+        for row in rows:  # parts of a group come in the order of their places in it
+            parts[row["rule_id"], row["parent_id"]].append(row["shape"])
+            spans[row["shape"]] |= all_spans or row["need_span"]
+        nodes = {row["shape"]: Node(*(row[c] for c in ("shape", "field", "kind", "value", "dist", "height")),
+                                    spans[row["shape"]], tuple(parts.get((row["rule_id"], row["node_id"]), ())))
+                 for row in rows}
+        return (sorted(nodes.values(), key=lambda node: node.height),
+                [(row["rule_id"], row["shape"]) for row in rows if row["depth"] == 0])
 
 
 def compile_rules(rules: DataFrame, options: MatchOptions | None = None) -> CompiledRules:
@@ -116,8 +135,7 @@ def compile_rules(rules: DataFrame, options: MatchOptions | None = None) -> Comp
                 .cache())
     nodes = compiled.filter(F.col("error").isNull()).drop("error")
     rejected = compiled.filter(F.col("error").isNotNull()).select("rule_id", "error")
-    depth = nodes.agg(F.max("depth")).first()[0]
-    return CompiledRules(nodes, rejected, int(depth or 0), opts)
+    return CompiledRules(nodes, rejected, opts)
 
 
 def rule_terms(rules: DataFrame, options: MatchOptions | None = None) -> DataFrame:

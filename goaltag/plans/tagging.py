@@ -54,14 +54,13 @@ def document_hits(docs: DataFrame, rules: PreparedRules, carry: Sequence[str] =
                   fields: dict | None = None, key: str = "doc_key") -> DataFrame:
     """``key, carry..., rule_id, goal, section, tags``: one row per (document, matching rule).
 
-    Matching carries only the key; the ``carry`` columns are joined back once per hit, which
-    is far cheaper than riding them along every term hit.
+    The hits are written once, so the corpus is analysed once however often they are read.
     """
     fields = fields or {"doctext": F.col("doctext")}
-    hits = match(docs, fields, rules.compiled, key)
-    if carry:
-        hits = hits.join(docs.select(key, *carry), key)
-    return hits.join(F.broadcast(rules.tags), "rule_id")
+    hits = match(docs, fields, rules.compiled, key, carry=carry)
+    path = run_dir(docs.sparkSession, "rule-hits")
+    hits.write.parquet(path)
+    return docs.sparkSession.read.schema(hits.schema).parquet(path).join(F.broadcast(rules.tags), "rule_id")
 
 
 def pack_tags(hits: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from goaltag.functions.rule_syntax import RuleError, parse_rule
 from goaltag.functions.vocab import ENGLISH_STOP_WORDS
-from goaltag.operators.match import term_hits
+from goaltag.operators.match import match, term_hits
 from goaltag.plans.catalogue import load_catalogue
 from goaltag.plans.tagging import PreparedRules, document_hits, patent_documents
 from goaltag.sources.corpus import scan_corpus, table_path, with_row_key
@@ -121,3 +121,14 @@ def test_terms_are_found_once_however_many_rules_share_them(spark):
     found = term_hits(docs, {"doctext": F.col("doctext")}, rules.compiled, "doc_key").collect()
     assert sorted([tuple(s) for s in r["spans"]] for r in found) == [[], [(0, 0)], [(1, 1), (2, 2)]]
     assert document_hits(docs, rules).count() == len(texts)
+
+
+def test_nested_rules_are_decided_where_texts_are_read(spark):
+    docs = spark.createDataFrame([(1, "made-up", "solar and photovoltaic panels, a cell"), (2, "invented", "solar"), (3, None, None)],
+                                 "doc_key long, name string, doctext string")
+    rules = PreparedRules.from_catalogue(_catalogue(spark, ["((solar) | (photovoltaic)) NEAR/2 ((cell*) | (panel*))", "(solar)"]))
+    hits = match(docs, {"doctext": F.col("doctext")}, rules.compiled, with_spans=True, carry=["name"])
+    assert sorted((r["name"], r["rule_id"], [tuple(s) for s in r["spans"]]) for r in hits.collect()) == [
+        ("invented", 2, [(0, 0)]), ("made-up", 1, [(2, 3)]), ("made-up", 2, [(0, 0)])]
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
