@@ -1,11 +1,13 @@
-"""Single rules as corpus filters: the patent rows a rule matches, as a semi-join.
+"""Single rules as corpus filters: the patent rows a rule matches.
 
-Each job compiles one rule (or a handful) and keeps the patent rows that satisfy it with a
-``left_semi`` join on the row key, so repeated rows stay repeated and nothing is re-grouped.
+Each job compiles one rule (or a handful) and keeps the patent rows that satisfy it where they
+are read, so repeated rows stay repeated and no text is shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,21 +20,23 @@ PATENT_COLUMNS = ("publication_number", "title", "abstract", "filing_year")
 
 
 def filter_by_rule(docs: DataFrame, rule: str, options: MatchOptions | None = None,
-                   fields: dict | None = None) -> DataFrame:
-    """Rows of ``docs`` (with ``doc_key``) that satisfy one rule; nothing if it is rejected."""
+                   fields: dict | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+    """Rows of ``docs`` (with ``doc_key``) that satisfy one rule; nothing if it is rejected.
+
+    ``columns`` names those to return, all unless given.
+    """
     spark = docs.sparkSession
     opts = options or MatchOptions()
     compiled = compile_rules(spark.createDataFrame([(1, rule)], "rule_id bigint, text string"),
                              opts)
     fields = fields or {"doctext": F.col("doctext")}
-    hits = match(docs, fields, compiled)
-    keys = hits.select("doc_key")
-    return docs.join(keys, "doc_key", "left_semi")
+    columns = columns or docs.columns
+    return match(docs, fields, compiled, carry=columns).select(*columns)
 
 
 def _filter_patents(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
     docs = patent_documents(scan_corpus(spark, table_path(data_dir, "patents")))
-    return filter_by_rule(docs, rule).select(*PATENT_COLUMNS)
+    return filter_by_rule(docs, rule, columns=PATENT_COLUMNS)
 
 
 def match_term(spark: SparkSession, data_dir: str, word: str = "membrane") -> DataFrame:
@@ -91,6 +95,6 @@ def match_field(spark: SparkSession, data_dir: str, rules=FIELD_RULES) -> DataFr
     compiled = compile_rules(table, opts)
     fields = {"title": F.col("title"), "abstract": F.col("abstract"),
               "doctext": F.col("doctext")}
-    hits = match(docs, fields, compiled)
+    hits = match(docs, fields, compiled, carry=PATENT_COLUMNS)
     named = hits.join(F.broadcast(table.withColumnRenamed("text", "rule")), "rule_id")
-    return named.select("doc_key", "rule").join(docs, "doc_key").select("rule", *PATENT_COLUMNS)
+    return named.select("rule", *PATENT_COLUMNS)

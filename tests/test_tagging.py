@@ -42,6 +42,13 @@ def test_edge_cases(spark, rule, text, expected):
     assert (filter_by_rule(docs, rule).count() == 1) is expected
 
 
+def test_a_rule_filters_texts_without_joining_them(spark):
+    docs = spark.createDataFrame([(1, "water"), (1, "water"), (2, "earth")], "doc_key bigint, doctext string")
+    found = filter_by_rule(docs, "water")
+    assert [tuple(r) for r in found.collect()] == [(1, "water"), (1, "water")]
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_hit_per_document_and_rule(spark):
     docs = spark.createDataFrame([(1, "water water water")], "doc_key bigint, doctext string")
     rules = PreparedRules.from_catalogue(spark.createDataFrame(
