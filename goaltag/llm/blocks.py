@@ -75,9 +75,9 @@ def forest(ids: pa.ChunkedArray, similar: Callable[[int, np.ndarray], np.ndarray
 
 def _open_keys(placed: DataFrame, links: DataFrame) -> DataFrame:
     """The rows of divided keys that still hold several groups, each with its ``group``."""
-    grouped = (placed.filter("parts > 1").join(components(links), "id", "left")
+    grouped = (placed.filter("parts > 1").join(components(links).hint("merge"), "id", "left")
                .withColumn("group", F.coalesce("component_id", "id")).drop("component_id"))
-    return grouped.join(_several_groups(grouped, "key"), "key")
+    return grouped.join(_several_groups(grouped, "key").hint("merge"), "key")
 
 
 def _several_groups(grouped: DataFrame, *keys: str) -> DataFrame:
@@ -90,7 +90,7 @@ def distinct_postings(posted: DataFrame, key: str) -> DataFrame:
     members = [F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"members_{k}") for k in range(2)]
     per_key = posted.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *members).filter("n > 1")
     chosen = per_key.groupBy("n", "members_0", "members_1").agg(F.min(key).alias(key))
-    return posted.join(chosen.select(key), key)
+    return posted.join(chosen.select(key).hint("merge"), key)
 
 
 def tying_links(members: DataFrame, contents: DataFrame, compare: Callable[[pa.Table], pa.Table],
@@ -103,8 +103,8 @@ def tying_links(members: DataFrame, contents: DataFrame, compare: Callable[[pa.T
     """
     kind = members.schema["id"].dataType.simpleString()
     parts = F.ceil(F.sum("size") / block).cast("int")
-    placed = saved(members.join(members.groupBy("key").agg(parts.alias("parts"), F.count(F.lit(1)).alias("n"))
-                                .filter("n > 1").drop("n"), "key").select("key", "id", "size", "parts"), "members")
+    per_key = members.groupBy("key").agg(parts.alias("parts"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    placed = saved(members.join(per_key.hint("merge"), "key").select("key", "id", "size", "parts"), "members")
 
     def part(turn: int) -> F.Column:
         return F.pmod(F.xxhash64("id", "key", F.lit(turn)), F.col("parts")).cast("int")
@@ -123,10 +123,10 @@ def tying_links(members: DataFrame, contents: DataFrame, compare: Callable[[pa.T
     if finer:
         if still_open.isEmpty():
             return found
-        values = finer(contents.join(still_open.select("id").distinct(), "id", "left_semi"))
-        posted = saved(still_open.join(values, "id").select(
+        values = finer(contents.join(still_open.select("id").distinct().hint("merge"), "id", "left_semi"))
+        posted = saved(still_open.join(values.hint("merge"), "id").select(
             "id", "size", "group", F.xxhash64("key", "value").alias("key")), "finer-members")
-        untied = posted.join(_several_groups(posted, "key"), "key")
+        untied = posted.join(_several_groups(posted, "key").hint("merge"), "key")
         return found.unionByName(tying_links(distinct_postings(untied, "key").select("key", "id", "size"),
                                              contents, compare, block))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))

@@ -22,6 +22,8 @@ once. What the signatures tie together is a group of candidates; the full sets o
 then compared in the same way, with each text sent once unless its group is larger than a task
 may hold. In such a group, texts not tied yet are posted under their rarest shingles, by the same
 prefix rule. So the tables in between grow with the documents, not with the pairs of a group.
+None of them is broadcast: Spark judges a table by the size of its files, and values taken out of
+arrays, or ids that compress well, need far more memory than that.
 
 Words are runs without ASCII white space, A-Z lower-cased. A document with fewer words than a
 shingle has its whole sequence as one shingle. Null and empty texts have an empty set and are
@@ -107,7 +109,7 @@ def postings(signed: DataFrame) -> DataFrame:
     values = signed.select("id", F.posexplode("signature")).select(
         "id", (F.col("pos") * F.lit(1 << 32) + F.col("col")).alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    ranked = (values.join(shared, "value").groupBy("id")
+    ranked = (values.join(shared.hint("merge"), "value").groupBy("id")
               .agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("shared"))
               .filter(F.size("shared") >= MATCHES))
     posted = F.slice("shared.value", F.lit(1), F.size("shared") - (MATCHES - 1))
@@ -132,7 +134,7 @@ def rarest_shingles(docs: DataFrame) -> DataFrame:
     sets = saved(docs.select("id", "text").mapInArrow(shingled, f"id {kind}, shingles array<long>"), "shingles")
     each = sets.select("id", F.size("shingles").alias("n_all"), F.explode("shingles").alias("value"))
     shared = each.groupBy("value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    ranked = (each.join(shared, "value").groupBy("id", "n_all")
+    ranked = (each.join(shared.hint("merge"), "value").groupBy("id", "n_all")
               .agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("shared")))
     needed = F.ceil(F.col("n_all") * SIMILARITY / 100)
     posted = F.slice("shared.value", F.lit(1), F.greatest(F.lit(0), F.size("shared") - needed + 1).cast("int"))
@@ -163,7 +165,7 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "te
     rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     signed = saved(signatures(rows), "signatures")
     named = signed.filter("id IS NOT NULL AND n_shingles > 0")
-    same_set = named.groupBy("set_key").agg(F.min("id").alias("first_id"))
+    same_set = named.groupBy("set_key").agg(F.min("id").alias("first_id")).hint("merge")
     members = named.select("id", "set_key").join(same_set, "set_key")
     links = members.filter("id <> first_id").select(F.col("id").alias("a"), F.col("first_id").alias("b"))
     single = saved(named.join(same_set, "set_key").filter("id = first_id")
@@ -173,13 +175,13 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "te
     posted = distinct_postings(saved(postings(single), "postings"), "value")
     alike = tying_links(posted.select(F.col("value").alias("key"), "id", F.lit(1).alias("size")),
                         single.select("id", "sketch"), _alike, BLOCK_SIGNATURES)
-    candidates = saved(components(alike).join(single.select("id", "n_bytes"), "id"), "candidates")
+    candidates = saved(components(alike).join(single.select("id", "n_bytes").hint("merge"), "id"), "candidates")
     similar = tying_links(candidates.select(F.col("component_id").alias("key"), "id", F.col("n_bytes").alias("size")),
                           likely_rows(rows, candidates.select("id")), _similar, BLOCK_BYTES, rarest_shingles)
     labels = components(similar.unionByName(links))
 
     component = F.coalesce("component_id", "id")
-    return (signed.select("id", "n_shingles").join(labels, "id", "left")
+    return (signed.select("id", "n_shingles").join(labels.hint("merge"), "id", "left")
             .select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"),
                     component.eqNullSafe(F.col("id")).alias("kept")))
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from hashlib import sha256
 
 import duckdb
+from pyspark.sql import functions as F
 
 from goaltag.llm import exact_copies, near_copies, repeated_passages
 from goaltag.llm.blocks import distinct_postings
+from goaltag.llm.store import saved
 from tests.llm.made_up import WORD, by_id, documents, texts
 
 
@@ -54,6 +56,15 @@ def _check_near_copies(spark, rows):
     return root
 
 
+def test_tables_that_grow_with_the_documents_are_not_broadcast(spark):
+    signed = saved(near_copies.signatures(documents(spark).select(F.col("doc_id").alias("id"), "text"))
+                   .filter("n_shingles > 0"), "signed")
+    posted = near_copies.postings(signed)
+    for frame in (posted, distinct_postings(saved(posted, "posted"), "value")):
+        assert frame.count() > 0
+        assert "Broadcast" not in frame._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_copies_equal_brute_force(spark):
     root = _check_near_copies(spark, texts())
     kept = near_copies.drop_near_copies(documents(spark))
