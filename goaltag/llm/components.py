@@ -21,7 +21,7 @@ def _towards_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
     """
     least = edges.groupBy("a").agg(F.min("b").alias("least"))
     least = least.select("a", F.least("a", "least").alias("least"))
-    tied = edges.join(least, "a")
+    tied = edges.join(least.hint("merge"), "a")  # both grow with the graph, so neither is broadcast
     if larger_only:
         tied = tied.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:

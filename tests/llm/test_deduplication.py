@@ -7,7 +7,7 @@ from hashlib import sha256
 import duckdb
 from pyspark.sql import functions as F
 
-from goaltag.llm import exact_copies, near_copies, repeated_passages
+from goaltag.llm import components, exact_copies, near_copies, repeated_passages
 from goaltag.llm.blocks import distinct_postings
 from goaltag.llm.store import saved
 from tests.llm.made_up import WORD, by_id, documents, texts
@@ -65,6 +65,13 @@ def test_tables_that_grow_with_the_documents_are_not_broadcast(spark):
         assert "Broadcast" not in frame._jdf.queryExecution().executedPlan().toString()
 
 
+def test_links_are_not_broadcast_to_find_components(spark):
+    edges = saved(spark.createDataFrame([(2, 1), (3, 2), (4, 3)], "a long, b long"), "edges")
+    step = components._towards_smallest(edges, larger_only=False)
+    assert "Broadcast" not in step._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in components.components(edges).collect()} == {(k, 1) for k in range(1, 5)}
+
+
 def test_near_copies_equal_brute_force(spark):
     root = _check_near_copies(spark, texts())
     kept = near_copies.drop_near_copies(documents(spark))
