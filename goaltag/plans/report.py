@@ -94,9 +94,11 @@ def report_goal_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_patents_by_goal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per goal name: hits, tagged patent rows and distinct publication numbers."""
     hits = _named(all_hits(spark, data_dir))
-    return hits.groupBy("sdg_name").agg(
-        F.count("*").alias("hits"),
-        F.countDistinct("doc_key").alias("patent_rows"),
+    # One row per goal and patent row first: two distinct counts at once would triple the hits.
+    per_row = hits.groupBy("sdg_name", "doc_key", "publication_number").agg(F.count("*").alias("hits"))
+    return per_row.groupBy("sdg_name").agg(
+        F.sum("hits").alias("hits"),
+        F.count("*").alias("patent_rows"),
         F.countDistinct("publication_number").alias("patents"))
 
 

@@ -109,3 +109,8 @@ def test_rule_reports(spark, folder):
     assert {(r["rule_id"], r["term"], r["kind"]) for r in catalogue.rule_terms(spark, folder).collect()} == {
         (1, "water", "word"), (2, "membrane", "word"), (2, "filter", "word"), (3, "sewage", "word"),
         (4, "solar", "word"), (5, "water", "word"), (5, "turbine", "word")}
+
+
+def test_distinct_patents_are_counted_without_copies_of_the_hits(spark, folder):
+    plan = report.distinct_patents_by_goal(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan
