@@ -7,6 +7,8 @@ single join back to the corpus, so each row's words are cut once however many ru
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from goaltag.operators.match import match
 from goaltag.plans.tagging import load_inputs
 
 
-def snippets(docs: DataFrame, rules, width: int = 5) -> DataFrame:
-    """``doc_key, rule_id, tags, term, snippet`` for every hit of ``rules`` in ``docs``.
+def snippets(docs: DataFrame, rules, width: int = 5, carry: Sequence[str] = ()) -> DataFrame:
+    """``doc_key, carry..., rule_id, tags, term, snippet`` for every hit of ``rules`` in ``docs``.
 
     ``snippet`` holds up to ``width`` words either side of the first words that satisfied
     the rule, with the matched words in square brackets; ``term`` is those words.
@@ -27,9 +29,9 @@ def snippets(docs: DataFrame, rules, width: int = 5) -> DataFrame:
     per_doc = first.groupBy("doc_key").agg(
         F.collect_list(F.struct("rule_id", "at")).alias("anchors"))
     words = T.words(T.strip_html(F.col("doctext")))
-    joined = (docs.select("doc_key", words.alias("words"))
+    joined = (docs.select("doc_key", *carry, words.alias("words"))
               .join(per_doc, "doc_key")
-              .select("doc_key", "words", F.inline("anchors")))
+              .select("doc_key", *carry, "words", F.inline("anchors")))
     start, end = F.col("at.start"), F.col("at.end")
     lo = F.greatest(start - width, F.lit(0))
     hi = F.least(end + width, F.size("words") - 1)
@@ -37,7 +39,7 @@ def snippets(docs: DataFrame, rules, width: int = 5) -> DataFrame:
     marked = F.transform(window, lambda w, i: F.when(
         (i + lo >= start) & (i + lo <= end), F.concat(F.lit("["), w, F.lit("]"))).otherwise(w))
     term = F.array_join(F.slice("words", start + 1, end - start + 1), " ")
-    out = joined.select("doc_key", "rule_id", term.alias("term"),
+    out = joined.select("doc_key", *carry, "rule_id", term.alias("term"),
                         F.array_join(marked, " ").alias("snippet"))
     return out.join(F.broadcast(rules.tags.select("rule_id", "tags")), "rule_id")
 
@@ -45,7 +47,5 @@ def snippets(docs: DataFrame, rules, width: int = 5) -> DataFrame:
 def hit_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per patent hit: publication number, year, rule, tag, matched words and snippet."""
     docs, rules = load_inputs(spark, data_dir)
-    found = snippets(docs, rules)
-    keys = docs.select("doc_key", "publication_number", "filing_year")
-    return (found.join(keys, "doc_key")
-            .select("publication_number", "filing_year", "rule_id", "tags", "term", "snippet"))
+    found = snippets(docs, rules, carry=["publication_number", "filing_year"])
+    return found.select("publication_number", "filing_year", "rule_id", "tags", "term", "snippet")

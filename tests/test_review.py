@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from goaltag.plans.review import snippets
+from goaltag.plans.review import hit_snippets, snippets
 from goaltag.plans.tagging import PreparedRules, patent_documents
-from tests.rows import patents
+from tests.rows import folder_of, patents
 
 # Invented rows for the test.
 ROWS = [("S-1", "Solar power", "one two three four five six membrane filtration seven eight "
@@ -29,3 +29,12 @@ def test_snippets(spark):
         (2, "membrane", "five six [membrane] filtration seven"),
         (2, "membrane", "[membrane] units"),
     }
+
+
+def test_hits_are_not_joined_back_to_the_corpus(spark, scratch):
+    data = folder_of(spark, f"{scratch}/data", {6: ["membrane"]}, ROWS + ROWS[1:2])
+    found = hit_snippets(spark, data)
+    assert sorted(tuple(r)[:2] + (r["snippet"],) for r in found.filter("publication_number = 'S-2'").collect()) == [
+        ("S-2", 2021, "[membrane] units")] * 2
+    # The texts are joined to their hits, the tags to the rules, and nothing else.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2
